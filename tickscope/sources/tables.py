@@ -1,9 +1,7 @@
-"""Table scans with declared schemas, and the writable table store.
+"""Table scans with declared schemas.
 
-A table is a Parquet file or folder. Reads bind the declared ``StructType``
-so nothing is inferred. The store keeps tick tables partitioned by ``date``
-(and ``batch_id`` for appended batches) so that trailing windows prune whole
-days and a replayed batch replaces only its own partitions.
+A table is a Parquet file (``<name>.parquet``) or folder (``<name>``) under a
+root folder. Reads bind the declared ``StructType`` so nothing is inferred.
 """
 
 from __future__ import annotations
@@ -30,48 +28,3 @@ def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if schema is None or os.path.isdir(path):
         return spark.read.parquet(path)
     return spark.read.schema(schema).parquet(path)
-
-
-class Store:
-    """A folder of writable tables: ``root/<name>`` each, written only through Spark jobs."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def path(self, name: str) -> str:
-        return os.path.join(self.root, name)
-
-    def exists(self, name: str) -> bool:
-        p = self.path(name)
-        if "://" in p:
-            jvm = self.spark._jvm
-            hp = jvm.org.apache.hadoop.fs.Path(p)
-            fs = hp.getFileSystem(self.spark._jsc.hadoopConfiguration())
-            return fs.exists(hp)
-        return os.path.isdir(p)
-
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
-
-    def create(self, name: str, df: DataFrame, partition_by=()) -> None:
-        """Write ``df`` as the whole table (replacing any earlier content)."""
-        w = df.write.mode("overwrite")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(self.path(name))
-
-    def append(self, name: str, df: DataFrame, partition_by=()) -> None:
-        w = df.write.mode("append")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(self.path(name))
-
-    def replace_partitions(self, name: str, df: DataFrame, partition_by) -> None:
-        """Overwrite only the partitions present in ``df`` (dynamic partition overwrite).
-
-        The write commits atomically at job end, so a failed or retried task
-        leaves the table as it was.
-        """
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_by).parquet(self.path(name)))
