@@ -103,7 +103,7 @@ def load_staged_lines(store: Store, lines: DataFrame, table: str = "price_ticks"
     parsed = parse_staged_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     accepted = parsed.where("accepted").select("batch_id", "line_no", *TICK_COLUMNS)
     ticks = new_ids(accepted.withColumn("created_at", F.current_timestamp()), store.max_id(table))
-    store.append_batches(table, ticks.drop("line_no"))
+    store.append_batches(table, ticks)
     rejects = parsed.where(~F.col("accepted")).select("batch_id", "line_no", "line", "reason")
     store.replace_partitions("staged_rejects", rejects, ["batch_id"])
     logs = _log_rows(parsed, "batch_id", store).withColumn("run_batch", F.col("batch_id"))

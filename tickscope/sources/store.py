@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tickscope.sources.tables import scan_table, table_path
 
 TICK_PARTITIONS = ("date", "batch_id")
-LINEAGE_COLUMNS = {"batch_id": "bigint", "capture_id": "bigint"}
+LINEAGE_COLUMNS = {"batch_id": "bigint", "capture_id": "bigint", "line_no": "int"}
 
 
 def _fs_exists(spark: SparkSession, path: str) -> bool:
@@ -38,10 +38,12 @@ def _fs_exists(spark: SparkSession, path: str) -> bool:
 class Store:
     """Tables under ``root``, layered over the optional read-only ``snapshot`` folder."""
 
-    def __init__(self, spark: SparkSession, root: str, snapshot: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, snapshot: str | None = None,
+                 snapshot_tables: set[str] | None = None):
         self.spark = spark
         self.root = root
         self.snapshot = snapshot
+        self.snapshot_tables = snapshot_tables
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
@@ -50,7 +52,9 @@ class Store:
         return _fs_exists(self.spark, self.path(name))
 
     def _snapshot_has(self, name: str) -> bool:
-        return self.snapshot is not None and _fs_exists(self.spark, table_path(self.snapshot, name))
+        if self.snapshot is None or (self.snapshot_tables is not None and name not in self.snapshot_tables):
+            return False
+        return _fs_exists(self.spark, table_path(self.snapshot, name))
 
     # -- tick tables ----------------------------------------------------------
 
@@ -66,7 +70,11 @@ class Store:
                 base = base.withColumn("date", F.to_date("timestamp"))
             parts.append(base)
         if self.has(name):
-            parts.append(self.spark.read.parquet(self.path(name)))
+            added = self.spark.read.parquet(self.path(name))
+            for c, t in LINEAGE_COLUMNS.items():
+                added = added.withColumn(c, F.col(c).cast(t)) if c in added.columns else added.withColumn(
+                    c, F.lit(None).cast(t))
+            parts.append(added.withColumn("date", F.col("date").cast("date")))
         if not parts:
             raise FileNotFoundError(f"no table {name} in {self.root} or its snapshot")
         out = parts[0]
@@ -112,6 +120,10 @@ class Store:
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(self.path(name)))
 
+    def create(self, name: str, rows: DataFrame) -> None:
+        """Replace the whole (small) table with ``rows``."""
+        rows.write.mode("overwrite").parquet(self.path(name))
+
     def append(self, name: str, rows: DataFrame, partition_by=()) -> None:
         w = rows.write.mode("append")
         if partition_by:
