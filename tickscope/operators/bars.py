@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tickscope.functions.decimals import exact_mean, from_unscaled, ratio_round_half_away
+from tickscope.functions.decimals import with_exact_mean, with_ratio
 from tickscope.functions.timecols import ntz_lit
 from tickscope.operators._common import PRICE, TS, cutoff_of, day_of, keys, on_dates, order_key, since
 from tickscope.schemas import CHANGE, MARKET_CAP_MEAN, MEAN
@@ -28,23 +28,21 @@ from tickscope.schemas import PRICE as PRICE_T
 DEFAULT_SUPPLY = 19_000_000
 
 
-def mean_price(total: Column, count: Column) -> Column:
-    """Mean of prices rounded half up to 12 places, as ``decimal(24,12)``."""
-    return exact_mean(total, count, 8, 12, MEAN)
+def with_mean_price(df: DataFrame, out: str, total: str = "_sum", count: str = "_n") -> DataFrame:
+    """Adds ``out``: mean of prices rounded half up to 12 places, as ``decimal(24,12)``."""
+    return with_exact_mean(df, total, count, 8, 12, MEAN, out)
 
 
-def change_columns(open_: Column, close: Column) -> list[Column]:
-    """``price_change`` and ``price_change_percent`` of a bar, each to 4 places.
+def with_changes(df: DataFrame, open_: str = "opening_price", close: str = "closing_price") -> DataFrame:
+    """Adds ``price_change`` and ``price_change_percent`` of a bar, each to 4 places.
 
     The percent is ``100 * (close - open) / open`` rounded once, half away from
     zero; it is NULL when the open is 0. Either is NULL when it does not fit
     ``decimal(10,4)``.
     """
-    diff = close - open_
-    change = F.round(diff, 4).try_cast(CHANGE)
-    ratio6 = ratio_round_half_away(diff, open_, 8, 6)
-    percent = F.when(open_ != 0, from_unscaled(ratio6, 4, CHANGE))
-    return [change.alias("price_change"), percent.alias("price_change_percent")]
+    diff = F.col(close) - F.col(open_)
+    df = df.withColumn("price_change", F.round(diff, 4).try_cast(CHANGE))
+    return with_ratio(df, diff, F.col(open_), 8, 6, 4, CHANGE, "price_change_percent")
 
 
 def _bar_aggs(order: Sequence[str]) -> list[Column]:
@@ -72,11 +70,12 @@ def daily_summary(ticks: DataFrame, dates=None, by=(), order: Sequence[str] = (T
     src = ticks if dates is None else on_dates(ticks, dates)
     bars = (src.groupBy(*by, day_of().alias("date"))
             .agg(*_bar_aggs(order), F.sum("volume_24h").alias("_vol")))
+    bars = with_changes(with_mean_price(bars, "_mean"))
     return bars.select(
         *by, "date", "opening_price", "closing_price", "highest_price", "lowest_price",
-        mean_price(F.col("_sum"), F.col("_n")).cast(PRICE_T).alias("average_price"),
+        F.col("_mean").cast(PRICE_T).alias("average_price"),
         F.coalesce(F.col("_vol"), F.lit(0)).cast("bigint").alias("total_volume"),
-        *change_columns(F.col("opening_price"), F.col("closing_price")),
+        "price_change", "price_change_percent",
     )
 
 
@@ -91,12 +90,13 @@ def open_close(ticks: DataFrame, by=()) -> DataFrame:
 def price_trends(ticks: DataFrame, by=()) -> DataFrame:
     """Daily low, high, mean, open and close over all ticks, newest date first within a series."""
     by = keys(by)
-    bars = ticks.groupBy(*by, day_of().alias("date")).agg(*_bar_aggs((TS, "id")))
+    bars = with_mean_price(ticks.groupBy(*by, day_of().alias("date")).agg(*_bar_aggs((TS, "id"))),
+                           "daily_average")
     return (bars.select(
         *by, "date",
         F.col("lowest_price").alias("daily_low"),
         F.col("highest_price").alias("daily_high"),
-        mean_price(F.col("_sum"), F.col("_n")).alias("daily_average"),
+        "daily_average",
         "opening_price", "closing_price",
     ).orderBy(*[F.col(c).asc() for c in by], F.col("date").desc()))
 
@@ -119,9 +119,9 @@ def daily_candles(ticks: DataFrame, as_of, lookback="30d", by=()) -> DataFrame:
             .agg(F.min(p_in).alias("lowest_price"), F.max(p_in).alias("highest_price"),
                  F.min_by(PRICE, k).alias("opening_price"), F.max_by(PRICE, k).alias("closing_price"),
                  F.sum(p_in).alias("_sum"), F.count(p_in).alias("_n")))
-    return (bars.where(F.col("_n") > 0)
+    return (with_mean_price(bars.where(F.col("_n") > 0), "average_price")
             .select(*by, "date", "lowest_price", "highest_price", "opening_price", "closing_price",
-                    mean_price(F.col("_sum"), F.col("_n")).alias("average_price"))
+                    "average_price")
             .orderBy(*by, "date"))
 
 
@@ -140,10 +140,8 @@ def daily_market_cap(ticks: DataFrame, as_of, lookback="7d", supply: int = DEFAU
     src = since(ticks, cutoff_of(as_of, lookback))
     cap = F.col(PRICE) * F.lit(supply).cast(DecimalType(len(str(supply)), 0))
     agg = src.groupBy(*by, day_of().alias("date")).agg(F.sum(cap).alias("_sum"), F.count(cap).alias("_n"))
-    return (agg.select(*by, "date",
-                       exact_mean(F.col("_sum"), F.col("_n"), 8, 12, MARKET_CAP_MEAN, total_int_digits=24)
-                       .alias("daily_avg_market_cap"))
-            .orderBy(*by, "date"))
+    agg = with_exact_mean(agg, "_sum", "_n", 8, 12, MARKET_CAP_MEAN, "daily_avg_market_cap", total_int_digits=24)
+    return agg.select(*by, "date", "daily_avg_market_cap").orderBy(*by, "date")
 
 
 def daily_volatility(ticks: DataFrame, as_of, lookback="30d", by=()) -> DataFrame:
@@ -153,7 +151,7 @@ def daily_volatility(ticks: DataFrame, as_of, lookback="30d", by=()) -> DataFram
     agg = (src.groupBy(*by, day_of().alias("date"))
            .agg(F.stddev_pop(F.col(PRICE).cast("double")).alias("volatility"),
                 F.sum(PRICE).alias("_sum"), F.count(PRICE).alias("_n")))
-    return (agg.select(*by, "date", "volatility", mean_price(F.col("_sum"), F.col("_n")).alias("avg_price"))
+    return (with_mean_price(agg, "avg_price").select(*by, "date", "volatility", "avg_price")
             .orderBy(*by, "date"))
 
 
@@ -163,6 +161,6 @@ def hourly_profile(ticks: DataFrame, as_of, lookback="7d", by=()) -> DataFrame:
     src = since(ticks, cutoff_of(as_of, lookback))
     agg = (src.groupBy(*by, F.hour(TS).alias("hour"))
            .agg(F.sum(PRICE).alias("_sum"), F.count(PRICE).alias("count")))
-    return (agg.select(*by, F.col("hour").cast("int").alias("hour"),
-                       mean_price(F.col("_sum"), F.col("count")).alias("avg_price"), "count")
+    agg = with_mean_price(agg, "avg_price", count="count")
+    return (agg.select(*by, F.col("hour").cast("int").alias("hour"), "avg_price", "count")
             .orderBy(*by, "hour"))

@@ -15,18 +15,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickscope.functions.decimals import exact_mean, from_unscaled, ratio_round_half_away
+from tickscope.functions.decimals import with_exact_mean, with_ratio
 from tickscope.operators._common import PRICE, TS, cutoff_of, day_of, keys, order_key, since
 from tickscope.schemas import MEAN_RETURN, RETURN
 
 
-def percent_return(price, prev):
-    """``100 * r`` with ``r = (price - prev) / prev`` rounded half away from zero to 14 places.
+def with_percent_return(df: DataFrame, price: str = PRICE, prev: str = "_prev",
+                        out: str = "price_change") -> DataFrame:
+    """Adds ``100 * r`` with ``r = (price - prev) / prev`` rounded half away from zero to 14 places.
 
     NULL when there is no previous price or it is 0.
     """
-    r14 = ratio_round_half_away(price - prev, prev, 8, 14)
-    return F.when(prev > 0, from_unscaled(r14, 12, RETURN))
+    return with_ratio(df, F.col(price) - F.col(prev), F.col(prev), 8, 14, 12, RETURN, out)
 
 
 def with_previous_price(ticks: DataFrame, by=()) -> DataFrame:
@@ -50,11 +50,12 @@ def tick_returns(ticks: DataFrame, by=()) -> DataFrame:
     """
     by = keys(by)
     prev = with_previous_price(ticks.select("id", *by, TS, PRICE), by)
-    return prev.select("id", *by, TS, PRICE, percent_return(F.col(PRICE), F.col("_prev")).alias("price_change"))
+    return with_percent_return(prev).select("id", *by, TS, PRICE, "price_change")
 
 
-def mean_return(col) -> F.Column:
-    return exact_mean(F.sum(col), F.count(col), 12, 16, MEAN_RETURN, total_int_digits=20)
+def _mean_returns(grouped) -> DataFrame:
+    agg = grouped.agg(F.sum("price_change").alias("_sum"), F.count("price_change").alias("_n"))
+    return with_exact_mean(agg, "_sum", "_n", 12, 16, MEAN_RETURN, "avg_change", total_int_digits=20)
 
 
 def windowed_returns(ticks: DataFrame, as_of, lookback="30d", by=()) -> DataFrame:
@@ -67,16 +68,14 @@ def daily_avg_return(ticks: DataFrame, as_of, lookback="30d", by=()) -> DataFram
     """Mean return per series-day; a return belongs to its later tick's day."""
     by = keys(by)
     r = windowed_returns(ticks, as_of, lookback, by)
-    return (r.groupBy(*by, day_of().alias("date"))
-            .agg(mean_return(F.col("price_change")).alias("avg_change"))
-            .orderBy(*by, "date"))
+    return (_mean_returns(r.groupBy(*by, day_of().alias("date")))
+            .select(*by, "date", "avg_change").orderBy(*by, "date"))
 
 
 def return_heatmap(ticks: DataFrame, as_of, lookback="30d", by=()) -> DataFrame:
     """Mean return per weekday (1 = Sunday) and hour of the later tick; empty cells absent."""
     by = keys(by)
     r = windowed_returns(ticks, as_of, lookback, by)
-    return (r.groupBy(*by, F.dayofweek(TS).alias("day_of_week"), F.hour(TS).alias("hour"))
-            .agg(mean_return(F.col("price_change")).alias("avg_change"))
+    return (_mean_returns(r.groupBy(*by, F.dayofweek(TS).alias("day_of_week"), F.hour(TS).alias("hour")))
             .select(*by, F.col("day_of_week").cast("int"), F.col("hour").cast("int"), "avg_change")
             .orderBy(*by, "day_of_week", "hour"))

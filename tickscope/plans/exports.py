@@ -16,7 +16,7 @@ from tickscope.plans.summaries import weekly_report
 from tickscope.session import new_work_dir
 from tickscope.sources.csv import read_ticks_csv, tick_csv_lines, write_ticks_csv
 from tickscope.sources.tables import scan_table
-from tickscope.sources.tsv import export_tsv
+from tickscope.sources.tsv import export_tsv, tsv_lines
 
 
 def write_ticks_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,11 +37,15 @@ def export_tsv_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> D
     """Export the weekly report ending at ``as_of`` with a header; returns its numbered lines."""
     day = to_date(to_datetime(as_of))
     report = weekly_report(scan_table(spark, data_dir, "daily_summaries"), day - dt.timedelta(days=7), day)
-    return export_tsv(report, new_work_dir(spark, "report-tsv"), ["date"], header=True)
+    return export_tsv(report, new_work_dir(spark, "report-tsv"), ["date"], header=True, bounded=True)
 
 
-def chart_datasets(t: DataFrame, as_of) -> dict[str, tuple[DataFrame, list[str], list[str]]]:
-    """The ten chart datasets: ``name -> (rows, sort order, exported columns)``."""
+def chart_datasets(t: DataFrame, as_of) -> dict[str, tuple[DataFrame, list[str], list[str] | None]]:
+    """The ten chart datasets: ``name -> (rows, sort order, exported columns)``.
+
+    Only the ``price_*`` datasets grow with the ticks; the others have at most
+    one row per day of the window, hour of the day or weekday-hour cell.
+    """
     return {
         "price_series_3d": (series.price_series(t, as_of, "3d"), ["time", "id"], ["time", "price_usd"]),
         "price_series_7d": (series.price_series(t, as_of, "7d"), ["time", "id"], ["time", "price_usd"]),
@@ -61,14 +65,20 @@ def chart_datasets_all(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF)
     """Compute the ten chart datasets in one run and export each as headerless TSV.
 
     The widest window (12 weeks) is scanned once and persisted; every dataset
-    reads that slice. Returns ``(dataset, line_no, line)`` for all exports.
+    reads that slice. All lines are numbered, checkpointed once, and written
+    in a single job into one folder per dataset (``dataset=<name>``), each in
+    line order. Returns ``(dataset, line_no, line)``.
     """
     out_root = new_work_dir(spark, "charts")
     slice_ = since(ticks(spark, data_dir).select("id", "timestamp", "price_usd"), cutoff_of(as_of, "12w"))
     slice_ = slice_.persist(StorageLevel.MEMORY_AND_DISK)
     out = None
     for name, (df, order, columns) in chart_datasets(slice_, as_of).items():
-        lines = export_tsv(df, f"{out_root}/{name}", order, columns=columns)
-        lines = lines.select(F.lit(name).alias("dataset"), "line_no", "line")
+        bounded = not name.startswith("price_")
+        lines = tsv_lines(df, order, columns=columns, bounded=bounded).select(F.lit(name).alias("dataset"), "line_no", "line")
         out = lines if out is None else out.unionByName(lines)
+    out = out.checkpoint(eager=True)
+    slice_.unpersist()
+    (out.repartition("dataset").sortWithinPartitions("dataset", "line_no").select("dataset", "line")
+     .write.partitionBy("dataset").mode("overwrite").text(out_root))
     return out

@@ -86,9 +86,9 @@ def collect_captures(store: Store, captures: DataFrame, batch_id: Column | int |
     rejects = (outcomes.where(~F.col("accepted"))
                .select("capture_id", "url", "fetched_at", "price_raw", "reason")
                .withColumn("batch_id", batch.cast("bigint")))
-    store.replace_partitions("capture_rejects", rejects, ["batch_id"])
+    store.replace_partitions("capture_rejects", rejects.coalesce(1), ["batch_id"])
     logs = _log_rows(outcomes, "capture_id", store).withColumn("run_batch", batch.cast("bigint"))
-    store.replace_partitions("collection_logs", logs, ["run_batch"])
+    store.replace_partitions("collection_logs", logs.coalesce(1), ["run_batch"])
     outcomes.unpersist()
     return (store.read_ticks(table).where(F.col("batch_id") == batch)
             .select("capture_id", *TICK_COLUMNS))
@@ -97,6 +97,9 @@ def collect_captures(store: Store, captures: DataFrame, batch_id: Column | int |
 def load_staged_lines(store: Store, lines: DataFrame, table: str = "price_ticks") -> DataFrame:
     """Parse staged lines, append accepted ticks per staging batch, write rejects and one log row per batch.
 
+    Ticks are appended under their staging batch id, so a batch loaded again
+    replaces its earlier ticks. Rejects and log rows of one run are written
+    together under the run's smallest batch id, which a replayed run reuses.
     Returns the accepted rows with their batch id and line number; repeated
     lines each count.
     """
@@ -104,10 +107,12 @@ def load_staged_lines(store: Store, lines: DataFrame, table: str = "price_ticks"
     accepted = parsed.where("accepted").select("batch_id", "line_no", *TICK_COLUMNS)
     ticks = new_ids(accepted.withColumn("created_at", F.current_timestamp()), store.max_id(table))
     store.append_batches(table, ticks)
-    rejects = parsed.where(~F.col("accepted")).select("batch_id", "line_no", "line", "reason")
-    store.replace_partitions("staged_rejects", rejects, ["batch_id"])
-    logs = _log_rows(parsed, "batch_id", store).withColumn("run_batch", F.col("batch_id"))
-    store.replace_partitions("collection_logs", logs, ["run_batch"])
+    run = lines.select(F.min("batch_id")).scalar().cast("bigint")
+    rejects = (parsed.where(~F.col("accepted")).select("batch_id", "line_no", "line", "reason")
+               .withColumn("run_batch", run))
+    store.replace_partitions("staged_rejects", rejects.coalesce(1), ["run_batch"])
+    logs = _log_rows(parsed, "batch_id", store).withColumn("run_batch", run)
+    store.replace_partitions("collection_logs", logs.coalesce(1), ["run_batch"])
     parsed.unpersist()
     return accepted
 

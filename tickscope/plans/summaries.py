@@ -1,9 +1,10 @@
 """Daily summary table maintenance: upsert, nightly run, full rebuild, late-date repair.
 
-The stored summary table is partitioned by ``date``. An upsert reads only the
-touched dates' stored rows, keeps their ``id`` and ``created_at``, replaces
-the eight measures, gives new dates new ids, and overwrites just the touched
-date partitions. The rows to write are checkpointed first, which cuts their
+The stored summary table is partitioned by ``month`` (the first day of the
+date's month), so a year is twelve small files. An upsert reads only the
+touched months' stored rows, keeps the ``id`` and ``created_at`` of stored
+keys, replaces the eight measures, gives new keys new ids, and overwrites
+just the touched month partitions. The rows to write are checkpointed first, which cuts their
 lineage from the files being replaced. Re-running any job gives the same
 table (the ids of new dates aside, which stay unique).
 """
@@ -29,6 +30,7 @@ from tickscope.sources.tables import scan_table
 from tickscope.sources.tsv import export_tsv
 
 TABLE = "daily_summaries"
+PART = "month"
 SUMMARY_COLUMNS = [f.name for f in DAILY_SUMMARIES.fields if f.name != "created_at"]
 REPORT_COLUMNS = ["date", "opening_price", "closing_price", "highest_price", "lowest_price",
                   "average_price", "price_change", "price_change_percent"]
@@ -43,16 +45,16 @@ def upsert_summaries(store: Store, incoming: DataFrame, keys: Sequence[str] = ("
     touched dates that are not incoming are carried over unchanged.
     """
     keys = list(keys)
-    store.ensure_copied(table, partition_by=["date"])
+    store.ensure_copied(table, partition_by=[PART], transform=_with_month)
     checkpoint_root(store.spark)
-    existing = store.read_table(table) if store.has(table) else None
+    existing = store.read_table(table).drop(PART) if store.has(table) else None
     incoming = incoming.select(*keys, *SUMMARY_MEASURES)
     if existing is None:
         merged = new_ids(incoming.withColumn("created_at", F.current_timestamp()), F.lit(0).cast("bigint"))
         carried = None
     else:
-        touched = incoming.select("date").distinct()
-        stored = existing.join(touched, "date", "left_semi")
+        touched = incoming.select(F.trunc("date", "month").alias("_m")).distinct()
+        stored = existing.join(touched, F.trunc(existing["date"], "month") == touched["_m"], "left_semi")
         old = stored.select(*keys, F.col("id").alias("_old_id"), F.col("created_at").alias("_old_created"))
         joined = incoming.join(old, keys, "left")
         after = existing.select(F.coalesce(F.max("id"), F.lit(0))).scalar().cast("bigint")
@@ -68,8 +70,12 @@ def upsert_summaries(store: Store, incoming: DataFrame, keys: Sequence[str] = ("
     rows = merged.select(*[F.col(c) for c in cols if c in merged.columns])
     if carried is not None:
         rows = rows.unionByName(carried.select(*rows.columns))
-    rows = rows.checkpoint(eager=True)
-    store.replace_partitions(table, rows, ["date"])
+    rows = _with_month(rows).checkpoint(eager=True)
+    store.replace_partitions(table, rows.repartition(PART), [PART])
+
+
+def _with_month(df: DataFrame) -> DataFrame:
+    return df.withColumn(PART, F.trunc("date", "month"))
 
 
 def stored_summaries(store: Store, table: str = TABLE) -> DataFrame:
@@ -106,7 +112,7 @@ def generate_daily_summary(spark: SparkSession, data_dir: str, d="2025-12-15") -
     store = _store(spark, data_dir, "nightly")
     summarize_dates(store, [d])
     row = report_row(store, d)
-    export_tsv(row, store.path(f"reports/daily_summary/{to_date(d)}"), ["date"], header=True)
+    export_tsv(row, store.path(f"reports/daily_summary/{to_date(d)}"), ["date"], header=True, bounded=True)
     return row
 
 
@@ -154,7 +160,7 @@ def summary_and_alerts(spark: SparkSession, data_dir: str, d="2025-12-31") -> Da
     """The nightly action: upsert and report the summary of ``d``, then check alerts on the newest price."""
     store = _store(spark, data_dir, "nightly-alerts")
     summarize_dates(store, [d])
-    export_tsv(report_row(store, d), store.path(f"reports/daily_summary/{to_date(d)}"), ["date"], header=True)
+    export_tsv(report_row(store, d), store.path(f"reports/daily_summary/{to_date(d)}"), ["date"], header=True, bounded=True)
     return alerts.triggered_alerts(scan_table(spark, data_dir, "price_alerts"), store.read_ticks())
 
 
@@ -178,5 +184,5 @@ def weekly_summary_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
     start = start or day - dt.timedelta(days=7)
     end = end or day
     report = weekly_report(scan_table(spark, data_dir, TABLE), start, end)
-    export_tsv(report, new_work_dir(spark, "weekly-report"), ["date"], header=True)
+    export_tsv(report, new_work_dir(spark, "weekly-report"), ["date"], header=True, bounded=True)
     return report

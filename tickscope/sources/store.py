@@ -106,11 +106,16 @@ class Store:
             return scan_table(self.spark, self.snapshot, name)
         raise FileNotFoundError(f"no table {name} in {self.root} or its snapshot")
 
-    def ensure_copied(self, name: str, partition_by=()) -> None:
+    def ensure_copied(self, name: str, partition_by=(), transform=None) -> None:
         """Copy a snapshot table into the store before its first in-place rewrite."""
         if self.has(name) or not self._snapshot_has(name):
             return
-        w = scan_table(self.spark, self.snapshot, name).write.mode("errorifexists")
+        rows = scan_table(self.spark, self.snapshot, name)
+        if transform is not None:
+            rows = transform(rows)
+        if partition_by:
+            rows = rows.repartition(*partition_by)
+        w = rows.write.mode("errorifexists")
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(self.path(name))

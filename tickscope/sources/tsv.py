@@ -28,16 +28,28 @@ def numbered(df: DataFrame, order: Sequence[str], start: int = 1, col: str = "li
             .drop("_pid", "_rn", "_off"))
 
 
+def numbered_small(df: DataFrame, order: Sequence[str], start: int = 1, col: str = "line_no") -> DataFrame:
+    """Row numbers for a result whose size has a fixed bound (days of a window, hours of a day).
+
+    One ordered window; use ``numbered`` for anything that grows with the data.
+    """
+    w = Window.orderBy(*order)
+    return df.withColumn(col, (F.row_number().over(w) + F.lit(start - 1)).cast("int"))
+
+
 def tsv_lines(df: DataFrame, order: Sequence[str], header: bool = False,
-              columns: Sequence[str] | None = None) -> DataFrame:
+              columns: Sequence[str] | None = None, bounded: bool = False) -> DataFrame:
     """``(line_no, line)``: the header (when asked) then one line per row in ``order``.
 
     ``columns`` (default: all) are the fields written; ``order`` may use others.
+    ``bounded`` marks a result whose row count has a fixed bound, which is
+    numbered in one small window instead of the distributed numbering.
     """
     columns = list(columns or df.columns)
     shown = df.select(*columns).schema
-    body = numbered(df.select(*order, join_fields(shown, "\t", "NULL").alias("line")),
-                    order, start=2 if header else 1).select("line_no", "line")
+    number = numbered_small if bounded else numbered
+    body = number(df.select(*order, join_fields(shown, "\t", "NULL").alias("line")),
+                  order, start=2 if header else 1).select("line_no", "line")
     if not header:
         return body
     head = df.sparkSession.range(1).select(F.lit(1).alias("line_no"), F.lit("\t".join(columns)).alias("line"))
@@ -45,9 +57,9 @@ def tsv_lines(df: DataFrame, order: Sequence[str], header: bool = False,
 
 
 def export_tsv(df: DataFrame, path: str, order: Sequence[str], header: bool = False,
-               columns: Sequence[str] | None = None) -> DataFrame:
+               columns: Sequence[str] | None = None, bounded: bool = False) -> DataFrame:
     """Write the lines in order as text files under ``path`` and return them."""
-    lines = tsv_lines(df, order, header, columns)
+    lines = tsv_lines(df, order, header, columns, bounded)
     lines.repartitionByRange("line_no").sortWithinPartitions("line_no").select("line").write.mode(
         "overwrite").text(path)
     return lines

@@ -17,22 +17,23 @@ from tickscope.streaming.runner import file_stream, run_batches
 def stream_latest_price(spark: SparkSession, source_dir: str, store: Store, checkpoint: str, by=(),
                         schema: StructType = PRICE_TICKS, table: str = "latest_price",
                         files_per_batch: int = 1, available_now: bool = True):
-    """Keep each series-day's latest-timestamp ticks in ``table``, partitioned by ``date_only``.
+    """Keep each series-day's latest-timestamp ticks in ``table``, partitioned by month.
 
-    A batch's candidates are merged with the stored rows of the days it
-    touches: a later timestamp replaces them, an equal one joins them. Rows
-    are unique by tick id, so a replayed batch changes nothing.
+    A batch's candidates are merged with the stored rows of the months it
+    touches: a later timestamp replaces a day's rows, an equal one joins them.
+    Rows are unique by tick id, so a replayed batch changes nothing.
     """
     by = key_list(by)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         cand = series.latest_price(batch, by)
         if store.has(table):
-            touched = cand.select(*by, "date_only").distinct()
-            stored = store.read_table(table).join(touched, [*by, "date_only"], "left_semi")
+            touched = cand.select(F.trunc("date_only", "month").alias("month")).distinct()
+            stored = store.read_table(table).join(touched, "month", "left_semi")
             cand = cand.unionByName(stored.select(*cand.columns))
         merged = series.latest_price(cand.drop("date_only"), by).dropDuplicates(["id"])
-        store.replace_partitions(table, merged.checkpoint(eager=True), ["date_only"])
+        merged = merged.withColumn("month", F.trunc("date_only", "month")).checkpoint(eager=True)
+        store.replace_partitions(table, merged.repartition("month"), ["month"])
 
     return run_batches(file_stream(spark, source_dir, schema, files_per_batch), handle, checkpoint,
                        available_now=available_now)
