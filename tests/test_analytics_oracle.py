@@ -1,21 +1,38 @@
-"""Every analytics job against its DuckDB reference SQL, on two table sets."""
+"""Jobs against their DuckDB reference SQL, on the sf0.01 tables and the odd tables."""
 
 import os
 
 import pytest
 
-from tickscope.plans import analytics
-from tickscope.plans.sql import reference_sql
 from tests.oracle import compare
+from tickscope.plans import analytics, summaries
+from tickscope.plans.sql import reference_sql
+
+MODULES = (analytics, summaries)
+ORDERED = {
+    "price_trends", "price_series_3d", "price_series_7d", "price_time_scatter", "daily_candles_30d",
+    "daily_range_12w", "daily_market_cap_7d", "daily_volatility_30d", "hourly_profile_7d",
+    "daily_avg_return_30d", "return_heatmap_30d", "daily_summary", "weekly_summary_report",
+    "venue_price_trends", "venue_price_series_7d", "venue_daily_candles_30d", "venue_daily_range_12w",
+    "venue_daily_volatility_30d", "venue_hourly_profile_7d", "venue_daily_avg_return_30d",
+    "venue_return_heatmap_30d",
+}
 
-ORDERED = {"price_trends", "price_series_3d", "price_series_7d", "price_time_scatter", "daily_candles_30d",
-           "daily_range_12w", "daily_market_cap_7d", "daily_volatility_30d", "hourly_profile_7d",
-           "daily_avg_return_30d", "return_heatmap_30d", "daily_summary"}
 
+def job(name):
+    for m in MODULES:
+        if hasattr(m, name):
+            return getattr(m, name)
+    return None
 
-@pytest.mark.parametrize("name", sorted(n for n in reference_sql() if hasattr(analytics, n)))
+
+@pytest.mark.parametrize("name", sorted(n for n in reference_sql() if job(n) is not None))
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_matches_reference_sql(spark, name, which):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], which)
-    df = getattr(analytics, name)(spark, data_dir)
+    df = job(name)(spark, data_dir)
     compare(df, data_dir, reference_sql()[name], ordered=name in ORDERED)
+
+
+def test_every_reference_sql_has_a_job():
+    assert all(job(n) is not None for n in reference_sql())
