@@ -18,7 +18,8 @@ def plain_decimal(col: Column, dtype: T.DecimalType) -> Column:
         return col.cast("string")
     unscaled = F.abs(col) * F.lit(10 ** dtype.scale).cast(T.DecimalType(dtype.scale + 1, 0))
     digits = unscaled.cast(T.DecimalType(dtype.precision + 1, 0)).cast("string")
-    digits = F.lpad(digits, dtype.scale + 1, "0")
+    # lpad also truncates, so pad only the short ones (values below 1)
+    digits = F.when(F.length(digits) <= dtype.scale, F.lpad(digits, dtype.scale + 1, "0")).otherwise(digits)
     n = F.length(digits)
     whole = F.substring(digits, F.lit(1), n - dtype.scale)
     frac = F.substring(digits, n - dtype.scale + 1, F.lit(dtype.scale))
