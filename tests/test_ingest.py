@@ -104,3 +104,21 @@ def test_append_ticks_replay_replaces_batches(spark, tables):
     assert once == twice
     ids = [r.id for r in store.read_ticks().select("id").collect()]
     assert len(ids) == len(set(ids))
+
+
+def test_quarantine_is_the_complement_of_collected(spark, tables):
+    d, caps = tables
+    rejected = {r.capture_id: r for r in ingest.quarantined_captures(spark, d).collect()}
+    accepted = {k for k, v in caps.items() if B.price_value(B.price_raw(v.html)) is not None}
+    assert set(rejected) == set(caps) - accepted
+    for k, r in rejected.items():
+        assert r.price_raw == B.price_raw(caps[k].html)
+        assert r.reason == ("no price found" if r.price_raw is None else "invalid price text")
+
+
+def test_rejected_lines_are_the_complement_of_loaded(spark, tables):
+    d, _ = tables
+    lines = scan_table(spark, d, "staged_lines").collect()
+    want = Counter((r.batch_id, r.line_no, r.line) for r in lines if not B.staged(r.line)[0])
+    got = Counter((r.batch_id, r.line_no, r.line) for r in ingest.rejected_staged_lines(spark, d).collect())
+    assert got == want

@@ -158,6 +158,20 @@ def append_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read_ticks().select("id", "batch_id", *TICK_COLUMNS)
 
 
+def quarantined_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Captures the collection job rejected, with their raw price text and the reason."""
+    store = _store(spark, data_dir, "quarantine")
+    collect_captures(store, read_captures(spark, data_dir))
+    return store.read_table("capture_rejects").select("capture_id", "url", "fetched_at", "price_raw", "reason")
+
+
+def rejected_staged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged lines the load job rejected, with the raw line and the reason."""
+    store = _store(spark, data_dir, "staged-rejects")
+    load_staged_lines(store, scan_table(spark, data_dir, "staged_lines"))
+    return store.read_table("staged_rejects").select("batch_id", "line_no", "line", "reason")
+
+
 def collection_log(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _store(spark, data_dir, "log")
     load_staged_lines(store, scan_table(spark, data_dir, "staged_lines"))
