@@ -27,6 +27,20 @@ def order_key(order: Sequence[str] = (TS, "id")) -> Column:
     return F.struct(*[F.col(c) for c in order])
 
 
+def first_value(value: str, order: Sequence[str] = (TS, "id")) -> Column:
+    """Aggregate: ``value`` of the row that is first in ``order``.
+
+    The minimum of a struct compares field by field, so the struct
+    ``(order..., value)`` picks the first row and carries its value along.
+    """
+    return F.min(F.struct(*[F.col(c) for c in order], F.col(value).alias("_v")))["_v"]
+
+
+def last_value(value: str, order: Sequence[str] = (TS, "id")) -> Column:
+    """Aggregate: ``value`` of the row that is last in ``order``."""
+    return F.max(F.struct(*[F.col(c) for c in order], F.col(value).alias("_v")))["_v"]
+
+
 def day_of(ts: str = TS) -> Column:
     return F.to_date(F.col(ts))
 

@@ -1,10 +1,10 @@
 """Daily bars: open/high/low/close, means, volume and change per date.
 
-All bars come from one hash-partitioned aggregate on ``(by..., date)``:
-Spark computes partial aggregates before the shuffle, so each task sends at
-most one row per series-day, whatever the tick volume. Open and close are
-``min_by``/``max_by`` over the ``(timestamp, id)`` order, which avoids the
-correlated ``ORDER BY ... LIMIT 1`` subqueries a row store would run.
+All bars come from one aggregate on ``(by..., date)``: Spark computes partial
+aggregates before the shuffle, so each task sends at most one row per
+series-day, whatever the tick volume or skew. Open and close are the minimum
+and maximum of ``(timestamp, id, price)`` structs, which avoids correlated
+``ORDER BY ... LIMIT 1`` subqueries per day.
 
 Means are exact: the sum and count are aggregated and the quotient is rounded
 once with integer arithmetic (see ``tickscope.functions.decimals``).
@@ -21,7 +21,9 @@ from pyspark.sql.types import DecimalType
 
 from tickscope.functions.decimals import with_exact_mean, with_ratio
 from tickscope.functions.timecols import ntz_lit
-from tickscope.operators._common import PRICE, TS, cutoff_of, day_of, keys, on_dates, order_key, since
+from tickscope.operators._common import (
+    PRICE, TS, cutoff_of, day_of, first_value, keys, last_value, on_dates, since,
+)
 from tickscope.schemas import CHANGE, MARKET_CAP_MEAN, MEAN
 from tickscope.schemas import PRICE as PRICE_T
 
@@ -46,11 +48,10 @@ def with_changes(df: DataFrame, open_: str = "opening_price", close: str = "clos
 
 
 def _bar_aggs(order: Sequence[str]) -> list[Column]:
-    k = order_key(order)
     p = F.col(PRICE)
     return [
-        F.min_by(p, k).alias("opening_price"),
-        F.max_by(p, k).alias("closing_price"),
+        first_value(PRICE, order).alias("opening_price"),
+        last_value(PRICE, order).alias("closing_price"),
         F.max(p).alias("highest_price"),
         F.min(p).alias("lowest_price"),
         F.sum(p).alias("_sum"),
@@ -82,9 +83,8 @@ def daily_summary(ticks: DataFrame, dates=None, by=(), order: Sequence[str] = (T
 def open_close(ticks: DataFrame, by=()) -> DataFrame:
     """First and last price of each series-day by ``(timestamp, id)``."""
     by = keys(by)
-    k = order_key()
     return (ticks.groupBy(*by, day_of().alias("date"))
-            .agg(F.min_by(PRICE, k).alias("opening_price"), F.max_by(PRICE, k).alias("closing_price")))
+            .agg(first_value(PRICE).alias("opening_price"), last_value(PRICE).alias("closing_price")))
 
 
 def price_trends(ticks: DataFrame, by=()) -> DataFrame:
@@ -114,10 +114,9 @@ def daily_candles(ticks: DataFrame, as_of, lookback="30d", by=()) -> DataFrame:
     midnight = dt.datetime(cutoff.year, cutoff.month, cutoff.day)
     inside = F.col(TS) >= ntz_lit(cutoff)
     p_in = F.when(inside, F.col(PRICE))
-    k = order_key()
     bars = (since(ticks, midnight).groupBy(*by, day_of().alias("date"))
             .agg(F.min(p_in).alias("lowest_price"), F.max(p_in).alias("highest_price"),
-                 F.min_by(PRICE, k).alias("opening_price"), F.max_by(PRICE, k).alias("closing_price"),
+                 first_value(PRICE).alias("opening_price"), last_value(PRICE).alias("closing_price"),
                  F.sum(p_in).alias("_sum"), F.count(p_in).alias("_n")))
     return (with_mean_price(bars.where(F.col("_n") > 0), "average_price")
             .select(*by, "date", "lowest_price", "highest_price", "opening_price", "closing_price",

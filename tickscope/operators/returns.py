@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickscope.functions.decimals import with_exact_mean, with_ratio
-from tickscope.operators._common import PRICE, TS, cutoff_of, day_of, keys, order_key, since
+from tickscope.operators._common import PRICE, TS, cutoff_of, day_of, keys, last_value, since
 from tickscope.schemas import MEAN_RETURN, RETURN
 
 
@@ -35,7 +35,7 @@ def with_previous_price(ticks: DataFrame, by=()) -> DataFrame:
     t = ticks.withColumn("_day", day_of())
     in_day = t.withColumn(
         "_prev_in_day", F.lag(PRICE).over(Window.partitionBy(*by, "_day").orderBy(TS, "id")))
-    closes = t.groupBy(*by, "_day").agg(F.max_by(PRICE, order_key()).alias("_close"))
+    closes = t.groupBy(*by, "_day").agg(last_value(PRICE).alias("_close"))
     carry = closes.select(
         *by, "_day", F.lag("_close").over(Window.partitionBy(*by).orderBy("_day")).alias("_prev_day_close"))
     joined = in_day.join(carry, on=[*by, "_day"], how="left")
@@ -54,14 +54,21 @@ def tick_returns(ticks: DataFrame, by=()) -> DataFrame:
 
 
 def _mean_returns(grouped) -> DataFrame:
+    """Mean of the non-NULL returns per group; groups without one are dropped.
+
+    ``sum`` and ``count`` skip NULL returns themselves, so no row filter on
+    the return is needed (a filter there would be pushed below, and repeat,
+    the return's arithmetic).
+    """
     agg = grouped.agg(F.sum("price_change").alias("_sum"), F.count("price_change").alias("_n"))
+    agg = agg.where(F.col("_n") > 0)
     return with_exact_mean(agg, "_sum", "_n", 12, 16, MEAN_RETURN, "avg_change", total_int_digits=20)
 
 
 def windowed_returns(ticks: DataFrame, as_of, lookback="30d", by=()) -> DataFrame:
-    """Returns computed only among ticks inside the window, NULL returns dropped."""
+    """Returns computed only among ticks inside the window (the window's first tick has none)."""
     src = since(ticks, cutoff_of(as_of, lookback))
-    return tick_returns(src, by).where(F.col("price_change").isNotNull())
+    return tick_returns(src, by)
 
 
 def daily_avg_return(ticks: DataFrame, as_of, lookback="30d", by=()) -> DataFrame:

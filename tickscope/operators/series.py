@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickscope.functions.timecols import DEFAULT_UTC_OFFSET_HOURS, epoch_seconds
-from tickscope.operators._common import PRICE, TS, cutoff_of, day_of, keys, order_key, since
+from tickscope.operators._common import PRICE, TS, cutoff_of, day_of, keys, since
 
 
 def trailing_window(ticks: DataFrame, as_of, lookback="7d") -> DataFrame:
@@ -70,5 +70,5 @@ def newest_price(ticks: DataFrame) -> F.Column:
 def current_price_by(ticks: DataFrame, by=("exchange_id",)) -> DataFrame:
     """Per series: timestamp and price of its tick with the greatest ``(timestamp, id)``."""
     by = keys(by)
-    last = F.max_by(F.struct(F.col(TS), F.col(PRICE)), order_key()).alias("_last")
+    last = F.max(F.struct(F.col(TS), F.col("id"), F.col(PRICE))).alias("_last")
     return ticks.groupBy(*by).agg(last).select(*by, "_last.timestamp", "_last.price_usd")
