@@ -2,12 +2,12 @@
 
 A return needs the previous tick in ``(timestamp, id)`` order across the whole
 series. A window ordered over the whole series would put every tick of a
-series into one task. Instead the lag runs within ``(series, day)`` windows,
-which shuffle on the day, and the first tick of each day takes the close of
-the series' previous non-empty day from a small per-day table (one row per
-series-day). That table joins back on the same keys the window partitioned
-by, so only the small side moves; Spark broadcasts it when its measured size
-is small enough (adaptive execution) and shuffle-joins it otherwise.
+series into one task. Instead the lag runs within ``(series, hour)`` windows,
+and the first tick of each hour takes the last price of the series' previous
+non-empty hour from a small table with one row per series-hour. That table
+joins back on the same keys the window partitioned by, so only the small
+side moves; Spark broadcasts it when its measured size is small enough
+(adaptive execution) and shuffle-joins it otherwise.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickscope.functions.decimals import with_exact_mean, with_ratio
+from tickscope.functions.timecols import EPOCH_NTZ
 from tickscope.operators._common import PRICE, TS, cutoff_of, day_of, keys, last_value, since
 from tickscope.schemas import MEAN_RETURN, RETURN
 
@@ -29,18 +30,29 @@ def with_percent_return(df: DataFrame, price: str = PRICE, prev: str = "_prev",
     return with_ratio(df, F.col(price) - F.col(prev), F.col(prev), 8, 14, 12, RETURN, out)
 
 
-def with_previous_price(ticks: DataFrame, by=()) -> DataFrame:
-    """Adds ``_prev``: the price of the series' previous tick in ``(timestamp, id)`` order."""
+def time_bucket(seconds: int, ts: str = TS) -> F.Column:
+    """Index of the ``seconds``-wide bucket holding ``ts`` (a long, counted from 1970-01-01)."""
+    return F.floor(F.timestamp_diff("SECOND", F.expr(EPOCH_NTZ), F.col(ts)) / F.lit(seconds)).cast("bigint")
+
+
+def with_previous_price(ticks: DataFrame, by=(), bucket_seconds: int = 3600) -> DataFrame:
+    """Adds ``_prev``: the price of the series' previous tick in ``(timestamp, id)`` order.
+
+    The lag runs inside ``(series, bucket)`` windows (an hour by default, so
+    even a very busy series-day is split 24 ways). The first tick of each
+    bucket takes the last price of the series' previous non-empty bucket from
+    a table with one row per series-bucket, lagged per series.
+    """
     by = keys(by)
-    t = ticks.withColumn("_day", day_of())
-    in_day = t.withColumn(
-        "_prev_in_day", F.lag(PRICE).over(Window.partitionBy(*by, "_day").orderBy(TS, "id")))
-    closes = t.groupBy(*by, "_day").agg(last_value(PRICE).alias("_close"))
+    t = ticks.withColumn("_bucket", time_bucket(bucket_seconds))
+    in_bucket = t.withColumn(
+        "_prev_in", F.lag(PRICE).over(Window.partitionBy(*by, "_bucket").orderBy(TS, "id")))
+    closes = t.groupBy(*by, "_bucket").agg(last_value(PRICE).alias("_close"))
     carry = closes.select(
-        *by, "_day", F.lag("_close").over(Window.partitionBy(*by).orderBy("_day")).alias("_prev_day_close"))
-    joined = in_day.join(carry, on=[*by, "_day"], how="left")
-    return (joined.withColumn("_prev", F.coalesce(F.col("_prev_in_day"), F.col("_prev_day_close")))
-            .drop("_prev_in_day", "_prev_day_close", "_day"))
+        *by, "_bucket", F.lag("_close").over(Window.partitionBy(*by).orderBy("_bucket")).alias("_prev_close"))
+    joined = in_bucket.join(carry, on=[*by, "_bucket"], how="left")
+    return (joined.withColumn("_prev", F.coalesce(F.col("_prev_in"), F.col("_prev_close")))
+            .drop("_prev_in", "_prev_close", "_bucket"))
 
 
 def tick_returns(ticks: DataFrame, by=()) -> DataFrame:
