@@ -51,10 +51,12 @@ def cutoff_of(as_of, lookback) -> dt.datetime:
 
 
 def since(ticks: DataFrame, start: dt.datetime, ts: str = TS) -> DataFrame:
-    """Ticks at or after ``start``; also prunes ``date`` partitions when the table has them."""
+    """Ticks at or after ``start``; also prunes ``date`` or ``month`` partitions when the table has them."""
     out = ticks.where(F.col(ts) >= ntz_lit(start))
     if "date" in ticks.columns:
         out = out.where(F.col("date") >= date_lit(start.date()))
+    if "month" in ticks.columns:
+        out = out.where(F.col("month") >= date_lit(start.date().replace(day=1)))
     return out
 
 
@@ -73,4 +75,6 @@ def on_dates(ticks: DataFrame, dates, ts: str = TS) -> DataFrame:
     out = ticks.where(cond)
     if "date" in ticks.columns:
         out = out.where(F.col("date").isin([date_lit(d) for d in days]))
+    if "month" in ticks.columns:
+        out = out.where(F.col("month").isin([date_lit(d.replace(day=1)) for d in sorted({x.replace(day=1) for x in days})]))
     return out

@@ -4,10 +4,12 @@ A store is a folder of Parquet tables, optionally layered over a read-only
 snapshot folder holding the tables as they were before any job ran:
 
 * Tick tables keep the snapshot's rows as they are and add appended batches
-  in ``root/<table>``, partitioned by ``date`` and ``batch_id``. Appending a
-  batch overwrites exactly that batch's partitions (dynamic partition
-  overwrite), so a replayed batch replaces itself and never doubles, and no
-  other batch is read or rewritten.
+  in ``root/<table>``, partitioned by ``month`` and ``batch_id`` and sorted
+  by time inside each file, so month partitions prune coarsely and Parquet
+  row-group statistics prune finer. Appending a batch overwrites exactly
+  that batch's partitions (dynamic partition overwrite), so a replayed batch
+  replaces itself and never doubles, and no other batch is read or
+  rewritten.
 * Keyed tables (daily summaries, venues) are copied from the snapshot on
   their first write and then rewritten one touched partition at a time.
 
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tickscope.sources.tables import scan_table, table_path
 
-TICK_PARTITIONS = ("date", "batch_id")
+TICK_PARTITIONS = ("month", "batch_id")
 LINEAGE_COLUMNS = {"batch_id": "bigint", "capture_id": "bigint", "line_no": "int"}
 
 
@@ -68,13 +70,15 @@ class Store:
                     base = base.withColumn(c, F.lit(None).cast(t))
             if "date" not in base.columns:
                 base = base.withColumn("date", F.to_date("timestamp"))
+            if "month" not in base.columns:
+                base = base.withColumn("month", F.trunc("date", "month"))
             parts.append(base)
         if self.has(name):
             added = self.spark.read.parquet(self.path(name))
             for c, t in LINEAGE_COLUMNS.items():
                 added = added.withColumn(c, F.col(c).cast(t)) if c in added.columns else added.withColumn(
                     c, F.lit(None).cast(t))
-            parts.append(added.withColumn("date", F.col("date").cast("date")))
+            parts.append(added.withColumn("month", F.col("month").cast("date")))
         if not parts:
             raise FileNotFoundError(f"no table {name} in {self.root} or its snapshot")
         out = parts[0]
@@ -92,7 +96,9 @@ class Store:
         """Write rows carrying ``batch_id``; each batch id present replaces its own partitions."""
         if "date" not in rows.columns:
             rows = rows.withColumn("date", F.to_date("timestamp"))
-        (rows.repartition(*TICK_PARTITIONS).write.mode("overwrite")
+        rows = rows.withColumn("month", F.trunc("date", "month"))
+        (rows.repartition(*TICK_PARTITIONS).sortWithinPartitions(*TICK_PARTITIONS, "timestamp")
+         .write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*TICK_PARTITIONS).parquet(self.path(name)))
 

@@ -34,9 +34,9 @@ def stream_daily_summary(spark: SparkSession, source_dir: str, store: Store, che
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         store.append_batches(tick_table, batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        touched = batch.select(*by, F.to_date("timestamp").alias("date")).distinct()
-        ticks = store.read_ticks(tick_table)
-        ticks = ticks.join(touched, [*by, "date"], "left_semi") if "date" in ticks.columns else ticks
+        day = F.to_date("timestamp")
+        touched = batch.select(*by, day.alias("date"), F.trunc(day, "month").alias("month")).distinct()
+        ticks = store.read_ticks(tick_table).join(touched, [*by, "date", "month"], "left_semi")
         upsert_summaries(store, bars.daily_summary(ticks, by=by), keys=keys, table=summary_table)
         batch.unpersist()
 
