@@ -123,11 +123,16 @@ def rebuild_daily_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resummarize_late_dates(spark: SparkSession, data_dir: str, cutoff="2025-12-20 00:00:00") -> DataFrame:
-    """Re-run the summaries of dates that received ticks inserted after the instant ``cutoff`` (UTC)."""
+    """Re-run the summaries of dates that received ticks inserted after the instant ``cutoff``.
+
+    A ``cutoff`` without a zone is read as UTC; a NULL ``created_at`` never counts.
+    """
     store = _store(spark, data_dir, "late")
     ticks = store.read_ticks()
-    c = F.lit(to_datetime(cutoff).strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
-    late = ticks.where(F.col("created_at") > F.to_utc_timestamp(c, "UTC").cast("timestamp"))
+    instant = to_datetime(cutoff)
+    if instant.tzinfo is None:
+        instant = instant.replace(tzinfo=dt.timezone.utc)
+    late = ticks.where(F.col("created_at") > F.lit(instant))
     touched = late.select(F.to_date("timestamp").alias("_d")).distinct()
     rows = bars.daily_summary(ticks.join(touched, F.to_date(ticks["timestamp"]) == touched["_d"], "left_semi"))
     upsert_summaries(store, rows)

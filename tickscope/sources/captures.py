@@ -15,20 +15,40 @@ def read_captures(spark: SparkSession, root: str) -> DataFrame:
     return scan_table(spark, root, "captures").select("capture_id", "url", "fetched_at", "html")
 
 
+def _list_files(spark: SparkSession, path: str) -> DataFrame:
+    """``(path, modificationTime)`` of every file under ``path``, from the file system listing.
+
+    Only names and times are listed (as Spark's own file index does when it
+    plans a scan); page contents never pass through the driver.
+    """
+    jvm = spark._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    it = fs.listFiles(root, True)
+    rows = []
+    while it.hasNext():
+        st = it.next()
+        name = st.getPath().getName()
+        if not name.startswith((".", "_")):
+            rows.append((st.getPath().toString(), st.getModificationTime()))
+    return spark.createDataFrame(rows, "path string, mtime_ms bigint")
+
+
 def read_page_files(spark: SparkSession, path: str, time_zone: str = PAGE_TIME_ZONE) -> DataFrame:
     """Saved pages under ``path`` as captures: one row per file, read whole.
 
     ``fetched_at`` is the file's modification time as wall-clock time in
-    ``time_zone``, to the microsecond; ``url`` is the file's location and
-    ``capture_id`` a 64-bit hash of location and time. An empty file gives
-    an empty page.
+    ``time_zone``; ``url`` is the file's location and ``capture_id`` a 64-bit
+    hash of location and time. Every file gives a row, an empty file an empty
+    page: file scans skip zero-length files, so the listing supplies them.
     """
-    files = spark.read.option("wholetext", "true").text(path).select(
-        F.col("value").alias("html"),
-        F.col("_metadata.file_path").alias("url"),
-        F.col("_metadata.file_modification_time").alias("_mtime"))
+    listed = _list_files(spark, path)
+    contents = spark.read.format("binaryFile").load(path).select(
+        F.col("path"), F.decode(F.col("content"), "UTF-8").alias("html"))
+    files = listed.join(contents, "path", "left")
+    mtime = F.timestamp_millis(F.col("mtime_ms"))
     session_tz = spark.conf.get("spark.sql.session.timeZone")
-    fetched = F.convert_timezone(F.lit(session_tz), F.lit(time_zone), F.col("_mtime").cast("timestamp_ntz"))
+    fetched = F.convert_timezone(F.lit(session_tz), F.lit(time_zone), mtime.cast("timestamp_ntz"))
     return files.select(
-        F.xxhash64("url", "_mtime").alias("capture_id"), "url", fetched.alias("fetched_at"),
-        F.coalesce(F.col("html"), F.lit("")).alias("html"))
+        F.xxhash64("path", "mtime_ms").alias("capture_id"), F.col("path").alias("url"),
+        fetched.alias("fetched_at"), F.coalesce(F.col("html"), F.lit("")).alias("html"))
