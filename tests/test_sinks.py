@@ -10,7 +10,7 @@ import pytest
 from tickscope.plans import exports
 from tickscope.schemas import TICK_CSV
 from tickscope.session import new_work_dir
-from tickscope.sources.csv import read_ticks_csv, tick_csv_lines, write_ticks_csv
+from tickscope.sources.csv import read_ticks_csv, tick_csv_lines
 from tickscope.sources.tables import scan_table
 from tickscope.sources.tsv import export_tsv, tsv_lines
 

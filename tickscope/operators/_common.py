@@ -22,11 +22,6 @@ def keys(by: Sequence[str] | str | None) -> list[str]:
     return list(by)
 
 
-def order_key(order: Sequence[str] = (TS, "id")) -> Column:
-    """The total order of ticks: a struct compared field by field."""
-    return F.struct(*[F.col(c) for c in order])
-
-
 def first_value(value: str, order: Sequence[str] = (TS, "id")) -> Column:
     """Aggregate: ``value`` of the row that is first in ``order``.
 

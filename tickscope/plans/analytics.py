@@ -9,7 +9,6 @@ the default is the reporting instant of the stored price history.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickscope.operators import alerts, bars, quality, returns, series
 from tickscope.sources.tables import scan_table
