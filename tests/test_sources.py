@@ -33,3 +33,16 @@ def test_stored_ticks_keep_their_declared_types(spark):
 
     n = duckdb.connect().execute(f"select count(*) from '{d}/price_ticks.parquet'").fetchall()[0][0]
     assert df.count() == n
+
+
+def test_create_tables_is_idempotent_and_typed(spark):
+    from tickscope.sources.store import Store
+
+    store = Store(spark, new_work_dir(spark, "declare"))
+    made = store.create_tables()
+    assert set(made) == {"price_ticks", "venue_ticks", "exchanges", "price_alerts", "daily_summaries",
+                         "collection_logs"}
+    assert store.create_tables() == []
+    assert store.read_ticks().count() == 0
+    cols = store.read_ticks().columns
+    assert {"id", "timestamp", "price_usd", "batch_id", "date", "month"} <= set(cols)

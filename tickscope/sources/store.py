@@ -24,13 +24,24 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tickscope.schemas import TABLES
 from tickscope.sources.tables import scan_table, table_path
 
 TICK_PARTITIONS = ("month", "batch_id")
 LINEAGE_COLUMNS = {"batch_id": "bigint", "capture_id": "bigint", "line_no": "int"}
 
 
+def tick_table_schema(name: str) -> T.StructType:
+    """Declared tick columns plus the store's lineage columns and ``date``/``month``."""
+    fields = list(TABLES[name].fields)
+    types = {"bigint": T.LongType(), "int": T.IntegerType()}
+    fields += [T.StructField(c, types[t]) for c, t in LINEAGE_COLUMNS.items()]
+    fields += [T.StructField("date", T.DateType()), T.StructField("month", T.DateType())]
+    return T.StructType([T.StructField(f.name, f.dataType, True) for f in fields])
+
+
 def _fs_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     hp = jvm.org.apache.hadoop.fs.Path(path)
@@ -58,6 +69,31 @@ class Store:
             return False
         return _fs_exists(self.spark, table_path(self.snapshot, name))
 
+    def create_tables(self, names=None) -> list[str]:
+        """Declare empty tables with their schemas, leaving existing ones alone (idempotent).
+
+        Tick tables get the store's lineage and partition columns. Returns the
+        names created.
+        """
+        made = []
+        for name in names or TABLES:
+            if self.has(name) or name in ("captures", "staged_lines"):
+                continue
+            empty = self.spark.createDataFrame([], TABLES[name])
+            if name in ("price_ticks", "venue_ticks"):
+                for c, t in LINEAGE_COLUMNS.items():
+                    empty = empty.withColumn(c, F.lit(None).cast(t))
+                empty = (empty.withColumn("date", F.lit(None).cast("date"))
+                         .withColumn("month", F.lit(None).cast("date")))
+                empty.write.partitionBy(*TICK_PARTITIONS).parquet(self.path(name))
+            elif name == "daily_summaries":
+                empty.withColumn("month", F.lit(None).cast("date")).write.partitionBy("month").parquet(
+                    self.path(name))
+            else:
+                empty.write.parquet(self.path(name))
+            made.append(name)
+        return made
+
     # -- tick tables ----------------------------------------------------------
 
     def read_ticks(self, name: str = "price_ticks") -> DataFrame:
@@ -74,7 +110,7 @@ class Store:
                 base = base.withColumn("month", F.trunc("date", "month"))
             parts.append(base)
         if self.has(name):
-            added = self.spark.read.parquet(self.path(name))
+            added = self.spark.read.schema(tick_table_schema(name)).parquet(self.path(name))
             for c, t in LINEAGE_COLUMNS.items():
                 added = added.withColumn(c, F.col(c).cast(t)) if c in added.columns else added.withColumn(
                     c, F.lit(None).cast(t))
