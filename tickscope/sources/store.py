@@ -4,12 +4,14 @@ A store is a folder of Parquet tables, optionally layered over a read-only
 snapshot folder holding the tables as they were before any job ran:
 
 * Tick tables keep the snapshot's rows as they are and add appended batches
-  in ``root/<table>``, partitioned by ``month`` and ``batch_id`` and sorted
-  by time inside each file, so month partitions prune coarsely and Parquet
-  row-group statistics prune finer. Appending a batch overwrites exactly
-  that batch's partitions (dynamic partition overwrite), so a replayed batch
-  replaces itself and never doubles, and no other batch is read or
-  rewritten.
+  in ``root/<table>``, partitioned by ``month`` and ``batch_group`` (the batch
+  id divided by the group size) and sorted by time inside each file, so
+  month partitions prune coarsely and Parquet row-group statistics prune
+  finer. Grouping keeps small batches (a staging file of a few lines) from
+  each making their own files. Appending batches rewrites only the groups
+  they touch: the stored rows of those groups minus the incoming batch ids,
+  plus the incoming rows. A replayed batch therefore replaces itself and
+  never doubles, and other groups are neither read nor rewritten.
 * Keyed tables (daily summaries, venues) are copied from the snapshot on
   their first write and then rewritten one touched partition at a time.
 
@@ -29,16 +31,20 @@ from pyspark.sql import types as T
 from tickscope.schemas import TABLES
 from tickscope.sources.tables import scan_table, table_path
 
-TICK_PARTITIONS = ("month", "batch_id")
+TICK_PARTITIONS = ("month", "batch_group")
+DEFAULT_GROUP_SIZE = 64
 LINEAGE_COLUMNS = {"batch_id": "bigint", "capture_id": "bigint", "line_no": "int"}
 
 
-def tick_table_schema(name: str) -> T.StructType:
-    """Declared tick columns plus the store's lineage columns and ``date``/``month``."""
+def tick_table_schema(name: str, grouped: bool = False) -> T.StructType:
+    """Declared tick columns plus the store's lineage columns and ``date``/``month``
+    (and the ``batch_group`` partition column when ``grouped``)."""
     fields = list(TABLES[name].fields)
     types = {"bigint": T.LongType(), "int": T.IntegerType()}
     fields += [T.StructField(c, types[t]) for c, t in LINEAGE_COLUMNS.items()]
     fields += [T.StructField("date", T.DateType()), T.StructField("month", T.DateType())]
+    if grouped:
+        fields.append(T.StructField("batch_group", T.LongType()))
     return T.StructType([T.StructField(f.name, f.dataType, True) for f in fields])
 
 
@@ -52,11 +58,12 @@ class Store:
     """Tables under ``root``, layered over the optional read-only ``snapshot`` folder."""
 
     def __init__(self, spark: SparkSession, root: str, snapshot: str | None = None,
-                 snapshot_tables: set[str] | None = None):
+                 snapshot_tables: set[str] | None = None, group_size: int = DEFAULT_GROUP_SIZE):
         self.spark = spark
         self.root = root
         self.snapshot = snapshot
         self.snapshot_tables = snapshot_tables
+        self.group_size = group_size
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
@@ -84,7 +91,8 @@ class Store:
                 for c, t in LINEAGE_COLUMNS.items():
                     empty = empty.withColumn(c, F.lit(None).cast(t))
                 empty = (empty.withColumn("date", F.lit(None).cast("date"))
-                         .withColumn("month", F.lit(None).cast("date")))
+                         .withColumn("month", F.lit(None).cast("date"))
+                         .withColumn("batch_group", F.lit(None).cast("bigint")))
                 empty.write.partitionBy(*TICK_PARTITIONS).parquet(self.path(name))
             elif name == "daily_summaries":
                 empty.withColumn("month", F.lit(None).cast("date")).write.partitionBy("month").parquet(
@@ -110,7 +118,8 @@ class Store:
                 base = base.withColumn("month", F.trunc("date", "month"))
             parts.append(base)
         if self.has(name):
-            added = self.spark.read.schema(tick_table_schema(name)).parquet(self.path(name))
+            added = self.spark.read.schema(tick_table_schema(name, grouped=True)).parquet(
+                self.path(name)).drop("batch_group")
             for c, t in LINEAGE_COLUMNS.items():
                 added = added.withColumn(c, F.col(c).cast(t)) if c in added.columns else added.withColumn(
                     c, F.lit(None).cast(t))
@@ -129,10 +138,30 @@ class Store:
         return self.read_ticks(name).select(F.coalesce(F.max("id"), F.lit(0)).cast("bigint")).scalar()
 
     def append_batches(self, name: str, rows: DataFrame) -> None:
-        """Write rows carrying ``batch_id``; each batch id present replaces its own partitions."""
+        """Append rows carrying ``batch_id``; an incoming batch id replaces its stored rows.
+
+        Only the touched batch groups are rewritten. The rows to write are
+        checkpointed first, which cuts their lineage from the files being
+        replaced.
+        """
+        from tickscope.session import checkpoint_root
+
+        checkpoint_root(self.spark)
         if "date" not in rows.columns:
             rows = rows.withColumn("date", F.to_date("timestamp"))
-        rows = rows.withColumn("month", F.trunc("date", "month"))
+        rows = (rows.withColumn("month", F.trunc("date", "month"))
+                .withColumn("batch_group", F.floor(F.col("batch_id") / F.lit(self.group_size)).cast("bigint")))
+        schema = tick_table_schema(name, grouped=True)
+        cols = [f.name for f in schema.fields]
+        rows = rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                             for f in schema.fields])
+        if self.has(name):
+            stored = self.spark.read.schema(schema).parquet(self.path(name))
+            groups = rows.select("batch_group").distinct()
+            kept = (stored.join(groups, "batch_group", "left_semi")
+                    .join(rows.select("batch_id").distinct(), "batch_id", "left_anti"))
+            rows = rows.unionByName(kept.select(*cols))
+        rows = rows.checkpoint(eager=True)
         (rows.repartition(*TICK_PARTITIONS).sortWithinPartitions(*TICK_PARTITIONS, "timestamp")
          .write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
