@@ -5,10 +5,11 @@ import os
 import pytest
 
 from tests.oracle import compare
-from tickscope.plans import analytics, summaries
+from tickscope.plans import analytics, ingest, summaries
 from tickscope.plans.sql import reference_sql
 
-MODULES = (analytics, summaries)
+MODULES = (analytics, summaries, ingest)
+ALIASES = {"read_captures": "read_captures_job"}
 ORDERED = {
     "price_trends", "price_series_3d", "price_series_7d", "price_time_scatter", "daily_candles_30d",
     "daily_range_12w", "daily_market_cap_7d", "daily_volatility_30d", "hourly_profile_7d",
@@ -20,6 +21,7 @@ ORDERED = {
 
 
 def job(name):
+    name = ALIASES.get(name, name)
     for m in MODULES:
         if hasattr(m, name):
             return getattr(m, name)
