@@ -122,3 +122,24 @@ def test_rejected_lines_are_the_complement_of_loaded(spark, tables):
     want = Counter((r.batch_id, r.line_no, r.line) for r in lines if not B.staged(r.line)[0])
     got = Counter((r.batch_id, r.line_no, r.line) for r in ingest.rejected_staged_lines(spark, d).collect())
     assert got == want
+
+
+def test_captures_to_daily_summary(spark, tables):
+    from tests.test_properties import expected_summary
+    from tickscope.plans import summaries
+
+    d, caps = tables
+    new = []
+    for k, c in caps.items():
+        p = B.price_value(B.price_raw(c.html))
+        if p is not None:
+            new.append(((1, k), c.fetched_at.replace(microsecond=0), p,
+                        B.whole(B.metric_text(c.html, "volume_24h"))))
+    touched = {r[1].date() for r in new}
+    stored = [((0, r.id), r.timestamp, r.price_usd, r.volume_24h)
+              for r in scan_table(spark, d, "price_ticks").collect() if r.timestamp.date() in touched]
+    want = expected_summary(stored + new)
+    got = {r.date: (r.opening_price, r.closing_price, r.highest_price, r.lowest_price, r.average_price,
+                    r.total_volume, r.price_change, r.price_change_percent)
+           for r in summaries.captures_to_daily_summary(spark, d).collect()}
+    assert got == want

@@ -147,9 +147,9 @@ def captures_to_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = _store(spark, data_dir, "capture-rollup")
     captures = read_captures(spark, data_dir)
-    stored = store.read_ticks().select(
-        F.lit(0).alias("_src"), F.col("id").alias("_key"), *TICK_COLUMNS)
     collect_captures(store, captures, batch_id=-1)
+    stored = (store.read_ticks().where(F.col("batch_id").isNull() | (F.col("batch_id") != -1))
+              .select(F.lit(0).alias("_src"), F.col("id").alias("_key"), *TICK_COLUMNS))
     new = (store.read_ticks().where(F.col("batch_id") == -1)
            .select(F.lit(1).alias("_src"), F.col("capture_id").alias("_key"), *TICK_COLUMNS))
     touched = new.select(F.to_date("timestamp").alias("_d")).distinct()
