@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickscope.plans.ingest import TICK_COLUMNS, collect_captures, load_staged_lines
 from tickscope.schemas import CAPTURES, STAGED_LINES
+from tickscope.sources.captures import PAGE_TIME_ZONE
 from tickscope.sources.store import Store
 from tickscope.streaming.runner import file_stream, run_batches
 
@@ -25,6 +26,40 @@ def stream_collect_ticks(spark: SparkSession, source_dir: str, store: Store, che
                        available_now=available_now)
 
 
+# The fixed columns of Spark's binary file source.
+BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def page_file_stream(spark: SparkSession, pages_dir: str, time_zone: str = PAGE_TIME_ZONE,
+                     files_per_batch: int = 100) -> DataFrame:
+    """Saved page files landing in ``pages_dir`` as a stream of captures (one row per file).
+
+    ``fetched_at`` is the file's modification time as wall-clock time in
+    ``time_zone``. File streams skip zero-length files, so an empty page is
+    only seen by the batch reader.
+    """
+    raw = (spark.readStream.format("binaryFile").schema(BINARY_FILE)
+           .option("maxFilesPerTrigger", files_per_batch)
+           .load(pages_dir))
+    session_tz = spark.conf.get("spark.sql.session.timeZone")
+    fetched = F.convert_timezone(F.lit(session_tz), F.lit(time_zone),
+                                 F.col("modificationTime").cast("timestamp_ntz"))
+    return raw.select(
+        F.xxhash64("path", F.unix_millis("modificationTime")).alias("capture_id"),
+        F.col("path").alias("url"), fetched.alias("fetched_at"),
+        F.coalesce(F.decode(F.col("content"), "UTF-8"), F.lit("")).alias("html"))
+
+
+def stream_collect_pages(spark: SparkSession, pages_dir: str, store: Store, checkpoint: str,
+                         files_per_batch: int = 100, available_now: bool = True, batch_base: int = 0):
+    """The hourly collector as a stream over saved page files instead of the captures table."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        collect_captures(store, batch, batch_id=batch_base + batch_id)
+
+    return run_batches(page_file_stream(spark, pages_dir, files_per_batch=files_per_batch), handle, checkpoint,
+                       available_now=available_now)
+
+
 def collected_ticks(store: Store) -> DataFrame:
     """Ticks that came from captures, keyed by capture id."""
     return store.read_ticks().where(F.col("capture_id").isNotNull()).select("capture_id", *TICK_COLUMNS)
