@@ -15,9 +15,14 @@ def numbered(df: DataFrame, order: Sequence[str], start: int = 1, col: str = "li
 
     Rows are range-partitioned by the order, each partition is numbered
     locally, and a per-partition offset (one row per partition, so its size is
-    bounded by the partition count) is added.
+    bounded by the partition count) is added. The partitioned rows are
+    checkpointed once so both uses see the same partition ids, whatever
+    adaptive execution does to later shuffles.
     """
-    parts = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id())
+    from tickscope.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    parts = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
     local = parts.withColumn("_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
     counts = parts.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
