@@ -143,3 +143,14 @@ def test_captures_to_daily_summary(spark, tables):
                     r.total_volume, r.price_change, r.price_change_percent)
            for r in summaries.captures_to_daily_summary(spark, d).collect()}
     assert got == want
+
+
+def test_capture_collection_log(spark, tables):
+    d, caps = tables
+    got = {r.capture_id: (r.status, r.records_processed, r.error_message is None)
+           for r in ingest.capture_collection_log(spark, d).collect()}
+    want = {}
+    for k, c in caps.items():
+        ok = B.price_value(B.price_raw(c.html)) is not None
+        want[k] = ("SUCCESS", 1, True) if ok else ("FAILED", 0, False)
+    assert got == want

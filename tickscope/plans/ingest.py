@@ -158,6 +158,14 @@ def append_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read_ticks().select("id", "batch_id", *TICK_COLUMNS)
 
 
+def capture_collection_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One log row per capture run of the collection job: SUCCESS with 1 record or FAILED with 0."""
+    store = _store(spark, data_dir, "capture-log")
+    collect_captures(store, read_captures(spark, data_dir))
+    return store.read_table("collection_logs").select(
+        F.col("batch_id").alias("capture_id"), "collection_time", "status", "error_message", "records_processed")
+
+
 def quarantined_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Captures the collection job rejected, with their raw price text and the reason."""
     store = _store(spark, data_dir, "quarantine")
