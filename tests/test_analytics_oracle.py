@@ -1,4 +1,4 @@
-"""Jobs against their DuckDB reference SQL, on the sf0.01 tables and the odd tables."""
+"""Jobs against their DuckDB expected-result SQL, on the sf0.01 tables and the odd tables."""
 
 import os
 
@@ -6,7 +6,7 @@ import pytest
 
 from tests.oracle import compare
 from tickscope.plans import analytics, ingest, summaries
-from tickscope.plans.sql import reference_sql
+from tickscope.plans.sql import expected_sql
 
 MODULES = (analytics, summaries, ingest)
 ALIASES = {"read_captures": "read_captures_job"}
@@ -28,13 +28,13 @@ def job(name):
     return None
 
 
-@pytest.mark.parametrize("name", sorted(n for n in reference_sql() if job(n) is not None))
+@pytest.mark.parametrize("name", sorted(n for n in expected_sql() if job(n) is not None))
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, name, which):
+def test_matches_expected_sql(spark, name, which):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], which)
     df = job(name)(spark, data_dir)
-    compare(df, data_dir, reference_sql()[name], ordered=name in ORDERED)
+    compare(df, data_dir, expected_sql()[name], ordered=name in ORDERED)
 
 
-def test_every_reference_sql_has_a_job():
-    assert all(job(n) is not None for n in reference_sql())
+def test_every_expected_sql_has_a_job():
+    assert all(job(n) is not None for n in expected_sql())

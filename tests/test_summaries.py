@@ -7,7 +7,7 @@ import pytest
 from tests.oracle import compare, duck
 from tickscope.operators import bars
 from tickscope.plans import summaries
-from tickscope.plans.sql import reference_sql
+from tickscope.plans.sql import expected_sql
 from tickscope.session import new_work_dir
 from tickscope.sources.store import Store
 from tickscope.sources.tables import scan_table
@@ -28,7 +28,7 @@ def _rows(df):
 def test_rebuild_keeps_ids_and_matches_daily_summary(spark, data_dir):
     out = _rows(summaries.rebuild_daily_summaries(spark, data_dir))
     stored = _rows(scan_table(spark, data_dir, "daily_summaries"))
-    cols, fresh = duck(data_dir, reference_sql()["daily_summary"])
+    cols, fresh = duck(data_dir, expected_sql()["daily_summary"])
     fresh = {r[0]: dict(zip(cols, r)) for r in fresh}
     assert set(out) == set(stored) | set(fresh)
     for d, r in out.items():
@@ -77,4 +77,4 @@ def test_generate_for_a_date_without_ticks_writes_nothing(spark, data_dir):
 
 def test_summary_and_alerts_checks_alerts(spark, data_dir):
     df = summaries.summary_and_alerts(spark, data_dir, d="2025-12-31")
-    compare(df, data_dir, reference_sql()["check_price_alerts"])
+    compare(df, data_dir, expected_sql()["check_price_alerts"])

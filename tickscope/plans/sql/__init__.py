@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return, for testing them.
+"""Expected-result SQL (DuckDB dialect) stating what several jobs return, for testing them.
 
 Each ``<job>.sql`` file computes the job's result with exact 128-bit integer
 arithmetic for rounded decimals, over tables registered as views under
@@ -10,7 +10,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Job name to SQL text, for every ``.sql`` file in this package."""
     out = {}
     for entry in resources.files(__package__).iterdir():
