@@ -98,3 +98,12 @@ def test_empty_input_gives_empty_results(ticks):
     assert bars.daily_summary(empty).collect() == []
     assert returns.tick_returns(empty).collect() == []
     assert series.current_price(empty).collect() == []
+
+
+def test_collection_log_rules(spark):
+    from tickscope.operators import quality
+
+    rows = [(1, T(2025, 1, 1), "SUCCESS", 1), (2, None, "success", 0), (3, T(2025, 1, 1), None, -1)]
+    logs = spark.createDataFrame(rows, "id bigint, collection_time timestamp_ntz, status string, records_processed int")
+    got = {r.id: r.violations for r in quality.check_constraints(logs, quality.collection_log_rules()).collect()}
+    assert got == {2: "collection_time_null,status_domain", 3: "status_null,records_processed_negative"}

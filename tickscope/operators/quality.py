@@ -43,6 +43,17 @@ def exchange_rules(name_max: int = 100, url_max: int = 255) -> list[tuple[str, C
     ]
 
 
+def collection_log_rules() -> list[tuple[str, Column]]:
+    """Declared rules of the collection log: a time, a status of SUCCESS, FAILED or PARTIAL, a non-negative count."""
+    status = F.col("status")
+    return [
+        ("collection_time_null", F.col("collection_time").isNull()),
+        ("status_null", status.isNull()),
+        ("status_domain", status.isNotNull() & ~status.isin("SUCCESS", "FAILED", "PARTIAL")),
+        ("records_processed_negative", F.col("records_processed") < 0),
+    ]
+
+
 def check_unique(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Key values held by more than one row, with the count ``n``; NULL keys are not grouped."""
     keys = list(keys)
