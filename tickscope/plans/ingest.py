@@ -86,9 +86,9 @@ def collect_captures(store: Store, captures: DataFrame, batch_id: Column | int |
     rejects = (outcomes.where(~F.col("accepted"))
                .select("capture_id", "url", "fetched_at", "price_raw", "reason")
                .withColumn("batch_id", batch.cast("bigint")))
-    store.replace_partitions("capture_rejects", rejects.coalesce(1), ["batch_id"])
+    store.replace_partitions("capture_rejects", rejects, ["batch_id"])
     logs = _log_rows(outcomes, "capture_id", store).withColumn("run_batch", batch.cast("bigint"))
-    store.replace_partitions("collection_logs", logs.coalesce(1), ["run_batch"])
+    store.replace_partitions("collection_logs", logs, ["run_batch"])
     outcomes.unpersist()
     return (store.read_ticks(table).where(F.col("batch_id") == batch)
             .select("capture_id", *TICK_COLUMNS))
@@ -110,9 +110,9 @@ def load_staged_lines(store: Store, lines: DataFrame, table: str = "price_ticks"
     run = lines.select(F.min("batch_id")).scalar().cast("bigint")
     rejects = (parsed.where(~F.col("accepted")).select("batch_id", "line_no", "line", "reason")
                .withColumn("run_batch", run))
-    store.replace_partitions("staged_rejects", rejects.coalesce(1), ["run_batch"])
+    store.replace_partitions("staged_rejects", rejects, ["run_batch"])
     logs = _log_rows(parsed, "batch_id", store).withColumn("run_batch", run)
-    store.replace_partitions("collection_logs", logs.coalesce(1), ["run_batch"])
+    store.replace_partitions("collection_logs", logs, ["run_batch"])
     parsed.unpersist()
     return accepted
 

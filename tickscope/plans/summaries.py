@@ -42,7 +42,8 @@ def upsert_summaries(store: Store, incoming: DataFrame, keys: Sequence[str] = ("
 
     A stored key keeps ``id`` and ``created_at`` and takes the incoming
     measures; a new key gets a new id and the run instant. Stored rows of the
-    touched dates that are not incoming are carried over unchanged.
+    touched months that are not incoming are carried over unchanged, since a
+    month is the unit that is rewritten.
     """
     keys = list(keys)
     store.ensure_copied(table, partition_by=[PART], transform=_with_month)
