@@ -41,7 +41,9 @@ def with_previous_price(ticks: DataFrame, by=(), bucket_seconds: int = 3600) ->
     The lag runs inside ``(series, bucket)`` windows (an hour by default, so
     even a very busy series-day is split 24 ways). The first tick of each
     bucket takes the last price of the series' previous non-empty bucket from
-    a table with one row per series-bucket, lagged per series.
+    a table with one row per series-bucket, lagged per series. That table is
+    bounded by the calendar, not by the tick volume: ten years of one series
+    are under 90,000 rows, so ordering one series' buckets in one task is cheap.
     """
     by = keys(by)
     t = ticks.withColumn("_bucket", time_bucket(bucket_seconds))
