@@ -5,11 +5,12 @@ import os
 import pytest
 
 from tests.oracle import compare
-from tickscope.plans import analytics, ingest, summaries
+from tickscope.plans import analytics, exports, ingest, summaries
 from tickscope.plans.sql import expected_sql
 
-MODULES = (analytics, summaries, ingest)
-ALIASES = {"read_captures": "read_captures_job"}
+MODULES = (analytics, summaries, ingest, exports)
+ALIASES = {"read_captures": "read_captures_job", "validate_price": "validate_price_job",
+           "write_ticks_csv": "write_ticks_csv_job"}
 ORDERED = {
     "price_trends", "price_series_3d", "price_series_7d", "price_time_scatter", "daily_candles_30d",
     "daily_range_12w", "daily_market_cap_7d", "daily_volatility_30d", "hourly_profile_7d",
