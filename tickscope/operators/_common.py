@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickscope.functions.timecols import as_lookback, date_lit, ntz_lit, to_datetime
+from tickscope.functions.timecols import as_lookback, date_lit, ntz_lit, to_date, to_datetime
 
 TS = "timestamp"
 PRICE = "price_usd"
@@ -56,20 +56,29 @@ def since(ticks: DataFrame, start: dt.datetime, ts: str = TS) -> DataFrame:
 
 
 def on_dates(ticks: DataFrame, dates, ts: str = TS) -> DataFrame:
-    """Ticks whose calendar date is one of ``dates``, as time ranges the scan can use."""
-    from tickscope.functions.timecols import to_date
+    """Ticks whose calendar date is one of ``dates``, as time ranges the scan can use.
 
+    Consecutive dates merge into one range, so a month of dates is one predicate.
+    """
     days = sorted({to_date(d) for d in dates})
     if not days:
         return ticks.limit(0)
+    runs = [[days[0], days[0]]]
+    for d in days[1:]:
+        if d == runs[-1][1] + dt.timedelta(days=1):
+            runs[-1][1] = d
+        else:
+            runs.append([d, d])
     cond = None
-    for d in days:
-        start = dt.datetime(d.year, d.month, d.day)
-        c = (F.col(ts) >= ntz_lit(start)) & (F.col(ts) < ntz_lit(start + dt.timedelta(days=1)))
+    for first, last in runs:
+        start = dt.datetime(first.year, first.month, first.day)
+        stop = dt.datetime(last.year, last.month, last.day) + dt.timedelta(days=1)
+        c = (F.col(ts) >= ntz_lit(start)) & (F.col(ts) < ntz_lit(stop))
         cond = c if cond is None else cond | c
     out = ticks.where(cond)
     if "date" in ticks.columns:
         out = out.where(F.col("date").isin([date_lit(d) for d in days]))
     if "month" in ticks.columns:
-        out = out.where(F.col("month").isin([date_lit(d.replace(day=1)) for d in sorted({x.replace(day=1) for x in days})]))
+        months = sorted({d.replace(day=1) for d in days})
+        out = out.where(F.col("month").isin([date_lit(m) for m in months]))
     return out
