@@ -107,3 +107,15 @@ def test_collection_log_rules(spark):
     logs = spark.createDataFrame(rows, "id bigint, collection_time timestamp_ntz, status string, records_processed int")
     got = {r.id: r.violations for r in quality.check_constraints(logs, quality.collection_log_rules()).collect()}
     assert got == {2: "collection_time_null,status_domain", 3: "status_null,records_processed_negative"}
+
+
+def test_alerts_per_series_use_each_series_newest_price(spark):
+    rows = [(1, 7, T(2025, 1, 1, 9), Decimal("10")), (2, 7, T(2025, 1, 1, 10), Decimal("12")),
+            (3, 8, T(2025, 1, 1, 11), Decimal("50"))]
+    ticks = spark.createDataFrame(rows, "id bigint, exchange_id bigint, timestamp timestamp_ntz, "
+                                        "price_usd decimal(20,8)")
+    a = spark.createDataFrame(
+        [(1, 7, "ABOVE", Decimal("12"), True), (2, 8, "ABOVE", Decimal("60"), True),
+         (3, 8, "BELOW", Decimal("50"), True), (4, 9, "BELOW", Decimal("99"), True)],
+        "id bigint, exchange_id bigint, alert_type string, target_price decimal(20,8), is_active boolean")
+    assert sorted(r.id for r in alerts.triggered_alerts_by(a, ticks).collect()) == [1, 3]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickscope.functions.text import (
-    DOLLAR_AMOUNT, QUOTED_PRICE, is_valid_price, metric_pattern, parse_change, parse_price,
+    DOLLAR_AMOUNT, METRIC_KEYS, QUOTED_PRICE, is_valid_price, metric_pattern, parse_change, parse_price,
     parse_whole, remove_first_comma,
 )
 
@@ -24,9 +24,9 @@ def price_text(html):
     (it does not fall back), so the page is later rejected.
     """
     primary = F.nullif(F.regexp_extract(html, QUOTED_PRICE, 1), F.lit(""))
-    dollar = F.when(html.rlike(DOLLAR_AMOUNT),
-                    remove_first_comma(F.regexp_extract(html, DOLLAR_AMOUNT, 1)))
-    return F.coalesce(primary, F.nullif(dollar, F.lit("")))
+    # a dollar match always holds its point, so an empty extract means no match
+    dollar = F.nullif(F.regexp_extract(html, DOLLAR_AMOUNT, 1), F.lit(""))
+    return F.coalesce(primary, remove_first_comma(dollar))
 
 
 def extract_price(pages: DataFrame, key: str = "capture_id") -> DataFrame:
@@ -35,9 +35,12 @@ def extract_price(pages: DataFrame, key: str = "capture_id") -> DataFrame:
 
 
 def metric_texts(html):
-    """Raw texts of the optional metrics: from after ``"key":`` to the next comma, colon or line end."""
-    pat = {k: metric_pattern(k) for k in ("percent_change_24h", "market_cap", "volume_24h")}
-    return {k: F.when(html.rlike(p), F.regexp_extract(html, p, 1)) for k, p in pat.items()}
+    """Raw texts of the optional metrics: from after ``"key":`` to the next comma, colon or line end.
+
+    A missing key gives an empty text, which parses to NULL like any other
+    non-number, so one regular-expression pass per key suffices.
+    """
+    return {k: F.regexp_extract(html, metric_pattern(k), 1) for k in METRIC_KEYS}
 
 
 def metric_columns(html):
