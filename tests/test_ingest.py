@@ -154,3 +154,23 @@ def test_capture_collection_log(spark, tables):
         ok = B.price_value(B.price_raw(c.html)) is not None
         want[k] = ("SUCCESS", 1, True) if ok else ("FAILED", 0, False)
     assert got == want
+
+
+def test_ids_stay_unique_over_many_appends(spark, tables):
+    d, _ = tables
+    from tickscope.plans.ingest import load_staged_lines
+    from tickscope.session import new_work_dir
+    from tickscope.sources.store import Store
+
+    store = Store(spark, new_work_dir(spark, "many-appends"), snapshot=d)
+    lines = scan_table(spark, d, "staged_lines")
+    middle = lines.agg({"batch_id": "max"}).first()[0] // 2
+    first, second = lines.where(f"batch_id <= {middle}"), lines.where(f"batch_id > {middle}")
+    load_staged_lines(store, first)
+    load_staged_lines(store, second)
+    load_staged_lines(store, first)
+    ids = [r.id for r in store.read_ticks().select("id").collect()]
+    assert len(ids) == len(set(ids))
+    stored = scan_table(spark, d, "price_ticks").count()
+    accepted = sum(1 for r in lines.collect() if B.staged(r.line)[0])
+    assert len(ids) == stored + accepted

@@ -33,6 +33,7 @@ from tickscope.sources.tables import scan_table, table_path
 
 TICK_PARTITIONS = ("month", "batch_group")
 DEFAULT_GROUP_SIZE = 64
+ID_MARK = "__id_mark"
 LINEAGE_COLUMNS = {"batch_id": "bigint", "capture_id": "bigint", "line_no": "int"}
 
 
@@ -132,7 +133,16 @@ class Store:
         return out
 
     def max_id(self, name: str) -> F.Column:
-        """Greatest stored id as a scalar subquery (0 for an empty table)."""
+        """Greatest stored id as a scalar subquery (0 for an empty table).
+
+        Each append records an upper bound of the table's ids in a small side
+        table (``<name>__id_mark``), so only the first append of a store scans
+        the id column of the whole tick table.
+        """
+        mark = self.path(f"{name}{ID_MARK}")
+        if _fs_exists(self.spark, mark):
+            rows = self.spark.read.schema("max_id bigint").parquet(mark)
+            return rows.select(F.coalesce(F.max("max_id"), F.lit(0)).cast("bigint")).scalar()
         if not self.has(name) and not self._snapshot_has(name):
             return F.lit(0).cast("bigint")
         return self.read_ticks(name).select(F.coalesce(F.max("id"), F.lit(0)).cast("bigint")).scalar()
@@ -166,6 +176,8 @@ class Store:
          .write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*TICK_PARTITIONS).parquet(self.path(name)))
+        mark = rows.select(F.greatest(F.max("id"), self.max_id(name)).alias("max_id")).checkpoint(eager=True)
+        mark.write.mode("append").parquet(self.path(f"{name}{ID_MARK}"))
 
     # -- keyed tables ---------------------------------------------------------
 
