@@ -134,8 +134,8 @@ def resummarize_late_dates(spark: SparkSession, data_dir: str, cutoff="2025-12-2
     if instant.tzinfo is None:
         instant = instant.replace(tzinfo=dt.timezone.utc)
     late = ticks.where(F.col("created_at") > F.lit(instant))
-    touched = late.select(F.to_date("timestamp").alias("_d")).distinct()
-    rows = bars.daily_summary(ticks.join(touched, F.to_date(ticks["timestamp"]) == touched["_d"], "left_semi"))
+    touched = late.select("date", "month").distinct()
+    rows = bars.daily_summary(ticks.join(touched, ["date", "month"], "left_semi"))
     upsert_summaries(store, rows)
     return rows
 
@@ -150,12 +150,11 @@ def captures_to_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     captures = read_captures(spark, data_dir)
     collect_captures(store, captures, batch_id=-1)
     stored = (store.read_ticks().where(F.col("batch_id").isNull() | (F.col("batch_id") != -1))
-              .select(F.lit(0).alias("_src"), F.col("id").alias("_key"), *TICK_COLUMNS))
+              .select(F.lit(0).alias("_src"), F.col("id").alias("_key"), *TICK_COLUMNS, "date", "month"))
     new = (store.read_ticks().where(F.col("batch_id") == -1)
-           .select(F.lit(1).alias("_src"), F.col("capture_id").alias("_key"), *TICK_COLUMNS))
-    touched = new.select(F.to_date("timestamp").alias("_d")).distinct()
-    both = stored.unionByName(new)
-    both = both.join(touched, F.to_date(both["timestamp"]) == touched["_d"], "left_semi")
+           .select(F.lit(1).alias("_src"), F.col("capture_id").alias("_key"), *TICK_COLUMNS, "date", "month"))
+    touched = new.select("date", "month").distinct()
+    both = stored.unionByName(new).join(touched, ["date", "month"], "left_semi")
     rows = bars.daily_summary(both, order=("timestamp", "_src", "_key"))
     rows = rows.checkpoint(eager=True)
     upsert_summaries(store, rows)
