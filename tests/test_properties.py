@@ -81,3 +81,32 @@ def test_returns_match_plain_python(spark, rows, parts):
     got = {r.id: r.price_change for r in returns.tick_returns(df).collect()}
     want = {k: (v if v is None or abs(v) < Decimal(10) ** 18 else None) for k, v in expected_returns(rows).items()}
     assert got == want
+
+
+# Staging-line pieces: valid and deliberately broken values, made up for the test.
+TIMES = ["2025-12-27 12:30:16", "2025-02-30 12:00:00", "2025-12-27 24:00:00", "2025-12-27T12:30:16",
+         "2025-1-05 10:00:00", "", " 2025-12-27 12:30:16", "2024-02-29 23:59:59"]
+PRICES = ["84218.91", "0", "12.", "-5", "1e5", "1,234.50", " 1.5", "", "n/a", "0000000000001.123456789",
+          "9999999999999.5", "999999999999.999999995", "１２"]
+METRICS = ["", "7}", "null", "1.5e12", "1673429698941.5", "-2.28", " 3 ", "+4", "9223372036854775808",
+           "-9223372036854775808", "1e400", "0.00005", "999999.99995", ".5", "12."]
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(TIMES), st.sampled_from(PRICES), st.sampled_from(METRICS),
+                          st.sampled_from(METRICS), st.sampled_from(METRICS), st.integers(1, 7), st.booleans()),
+                min_size=1, max_size=60))
+def test_staged_lines_match_plain_python(spark, pieces):
+    from tests import bruteforce as B
+    from tickscope.operators.staging import parse_staged_lines
+
+    lines = []
+    for i, (t, p, c, m, v, n, cr) in enumerate(pieces):
+        fields = [t, p, c, m, v, "x", "y"][:n]
+        lines.append((1, i, ",".join(fields) + ("\r" if cr else "")))
+    df = spark.createDataFrame(lines, "batch_id bigint, line_no int, line string")
+    got = {r.line_no: (r.accepted, (r.timestamp, r.price_usd, r.change_24h, r.market_cap, r.volume_24h)
+                       if r.accepted else None)
+           for r in parse_staged_lines(df).collect()}
+    want = {i: B.staged(line) for _, i, line in lines}
+    assert got == want
