@@ -119,3 +119,9 @@ def test_alerts_per_series_use_each_series_newest_price(spark):
          (3, 8, "BELOW", Decimal("50"), True), (4, 9, "BELOW", Decimal("99"), True)],
         "id bigint, exchange_id bigint, alert_type string, target_price decimal(20,8), is_active boolean")
     assert sorted(r.id for r in alerts.triggered_alerts_by(a, ticks).collect()) == [1, 3]
+
+
+def test_returns_do_not_depend_on_the_bucket_width(ticks):
+    hourly = {r.id: r.price_change for r in returns.tick_returns(ticks).collect()}
+    for width in (1, 60, 86400, 7 * 86400):
+        assert {r.id: r.price_change for r in returns.tick_returns(ticks, bucket_seconds=width).collect()} == hourly

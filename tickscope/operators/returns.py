@@ -57,13 +57,15 @@ def with_previous_price(ticks: DataFrame, by=(), bucket_seconds: int = 3600) ->
             .drop("_prev_in", "_prev_close", "_bucket"))
 
 
-def tick_returns(ticks: DataFrame, by=()) -> DataFrame:
+def tick_returns(ticks: DataFrame, by=(), bucket_seconds: int = 3600) -> DataFrame:
     """Every tick with ``price_change``, its percent change from the series' previous tick.
 
     Returns cross midnight and empty days; the first tick has none.
+    ``bucket_seconds`` sets the lag windows' width: a narrower bucket splits a
+    very dense series over more tasks, at the price of a larger carry table.
     """
     by = keys(by)
-    prev = with_previous_price(ticks.select("id", *by, TS, PRICE), by)
+    prev = with_previous_price(ticks.select("id", *by, TS, PRICE), by, bucket_seconds)
     return with_percent_return(prev).select("id", *by, TS, PRICE, "price_change")
 
 
@@ -79,10 +81,10 @@ def _mean_returns(grouped) -> DataFrame:
     return with_exact_mean(agg, "_sum", "_n", 12, 16, MEAN_RETURN, "avg_change", total_int_digits=20)
 
 
-def windowed_returns(ticks: DataFrame, as_of, lookback="30d", by=()) -> DataFrame:
+def windowed_returns(ticks: DataFrame, as_of, lookback="30d", by=(), bucket_seconds: int = 3600) -> DataFrame:
     """Returns computed only among ticks inside the window (the window's first tick has none)."""
     src = since(ticks, cutoff_of(as_of, lookback))
-    return tick_returns(src, by)
+    return tick_returns(src, by, bucket_seconds)
 
 
 def daily_avg_return(ticks: DataFrame, as_of, lookback="30d", by=()) -> DataFrame:
