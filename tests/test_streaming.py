@@ -70,3 +70,25 @@ def test_alert_stream_ignores_late_older_ticks(spark):
     _ticks(spark, [(2, T(2025, 1, 1), "5", None)]).coalesce(1).write.mode("append").parquet(src)
     stream_check_alerts(spark, src, alerts, store, ckpt)
     assert [r.id for r in store.read_table("fired_alerts").collect()] == [1]
+
+
+def test_scheduled_flow_on_a_fresh_store(spark):
+    from tickscope.plans.ingest import collect_captures
+    from tickscope.plans.summaries import summarize_dates
+    from tickscope.sources.captures import read_page_files
+
+    work = new_work_dir(spark, "scheduled")
+    pages = os.path.join(work, "pages")
+    os.makedirs(pages)
+    # a made-up quote page for the test
+    with open(os.path.join(pages, "p.html"), "w") as fh:
+        fh.write('<p>"price":"100.5"</p>\n')
+    store = Store(spark, os.path.join(work, "store"))
+    store.create_tables()
+    store.create_tables()
+    collect_captures(store, read_page_files(spark, pages))
+    day = collected_ticks(store).first().timestamp.date()
+    summarize_dates(store, [day])
+    rows = stored_summaries(store).collect()
+    assert [(r.date, r.opening_price) for r in rows] == [(day, Decimal("100.5"))]
+    assert store.read_table("collection_logs").count() == 1

@@ -49,6 +49,21 @@ def tick_table_schema(name: str, grouped: bool = False) -> T.StructType:
     return T.StructType([T.StructField(f.name, f.dataType, True) for f in fields])
 
 
+# Partition column the store adds to each declared keyed table.
+KEYED_PARTITIONS = {"daily_summaries": ("month", T.DateType()), "collection_logs": ("run_batch", T.LongType())}
+
+
+def keyed_table_schema(name: str) -> T.StructType | None:
+    """Declared schema of a keyed store table with its partition column (None when undeclared)."""
+    if name not in TABLES or name in ("price_ticks", "venue_ticks"):
+        return None
+    fields = [T.StructField(f.name, f.dataType, True) for f in TABLES[name].fields]
+    if name in KEYED_PARTITIONS:
+        col, dtype = KEYED_PARTITIONS[name]
+        fields.append(T.StructField(col, dtype, True))
+    return T.StructType(fields)
+
+
 def _fs_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     hp = jvm.org.apache.hadoop.fs.Path(path)
@@ -95,9 +110,9 @@ class Store:
                          .withColumn("month", F.lit(None).cast("date"))
                          .withColumn("batch_group", F.lit(None).cast("bigint")))
                 empty.write.partitionBy(*TICK_PARTITIONS).parquet(self.path(name))
-            elif name == "daily_summaries":
-                empty.withColumn("month", F.lit(None).cast("date")).write.partitionBy("month").parquet(
-                    self.path(name))
+            elif name in KEYED_PARTITIONS:
+                col, dtype = KEYED_PARTITIONS[name]
+                empty.withColumn(col, F.lit(None).cast(dtype)).write.partitionBy(col).parquet(self.path(name))
             else:
                 empty.write.parquet(self.path(name))
             made.append(name)
@@ -182,9 +197,15 @@ class Store:
     # -- keyed tables ---------------------------------------------------------
 
     def read_table(self, name: str) -> DataFrame:
-        """A keyed table: the store's copy once written, else the snapshot's."""
+        """A keyed table: the store's copy once written, else the snapshot's.
+
+        Declared tables are read with their schema plus the store's partition
+        column, so an empty table reads as empty rather than failing.
+        """
         if self.has(name):
-            return self.spark.read.parquet(self.path(name))
+            schema = keyed_table_schema(name)
+            reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+            return reader.parquet(self.path(name))
         if self._snapshot_has(name):
             return scan_table(self.spark, self.snapshot, name)
         raise FileNotFoundError(f"no table {name} in {self.root} or its snapshot")
