@@ -174,3 +174,33 @@ def test_ids_stay_unique_over_many_appends(spark, tables):
     stored = scan_table(spark, d, "price_ticks").count()
     accepted = sum(1 for r in lines.collect() if B.staged(r.line)[0])
     assert len(ids) == stored + accepted
+
+
+def test_redelivered_batch_leaving_a_month_leaves_no_stale_rows(spark):
+    from tickscope.plans.ingest import load_staged_lines
+    from tickscope.session import new_work_dir
+    from tickscope.sources.store import Store
+
+    store = Store(spark, new_work_dir(spark, "redelivery"))
+    first = spark.createDataFrame([(5, 1, "2025-11-30 23:00:00,10.5,,,"), (5, 2, "2025-12-01 01:00:00,11,,,"),
+                                   (6, 1, "2025-11-30 22:00:00,9,,,")], "batch_id bigint, line_no int, line string")
+    load_staged_lines(store, first)
+    # batch 5 is delivered again with its November line corrected into December
+    again = spark.createDataFrame([(5, 1, "2025-12-01 00:30:00,10.5,,,"), (5, 2, "2025-12-01 01:00:00,11,,,")],
+                                  "batch_id bigint, line_no int, line string")
+    load_staged_lines(store, again)
+    got = sorted((r.batch_id, str(r.timestamp)) for r in store.read_ticks().collect())
+    assert got == [(5, "2025-12-01 00:30:00"), (5, "2025-12-01 01:00:00"), (6, "2025-11-30 22:00:00")]
+
+
+def test_redelivered_batch_emptying_a_partition(spark):
+    from tickscope.plans.ingest import load_staged_lines
+    from tickscope.session import new_work_dir
+    from tickscope.sources.store import Store
+
+    store = Store(spark, new_work_dir(spark, "redelivery-empty"))
+    load_staged_lines(store, spark.createDataFrame([(7, 1, "2025-10-05 10:00:00,1,,,")],
+                                                   "batch_id bigint, line_no int, line string"))
+    load_staged_lines(store, spark.createDataFrame([(7, 1, "2025-12-05 10:00:00,2,,,")],
+                                                   "batch_id bigint, line_no int, line string"))
+    assert [(r.batch_id, r.price_usd) for r in store.read_ticks().collect()] == [(7, 2)]

@@ -134,8 +134,8 @@ class Store:
                 base = base.withColumn("month", F.trunc("date", "month"))
             parts.append(base)
         if self.has(name):
-            added = self.spark.read.schema(tick_table_schema(name, grouped=True)).parquet(
-                self.path(name)).drop("batch_group")
+            added = (self.spark.read.schema(tick_table_schema(name, grouped=True)).parquet(self.path(name))
+                     .where(F.col("id").isNotNull()).drop("batch_group"))
             for c, t in LINEAGE_COLUMNS.items():
                 added = added.withColumn(c, F.col(c).cast(t)) if c in added.columns else added.withColumn(
                     c, F.lit(None).cast(t))
@@ -183,9 +183,18 @@ class Store:
         if self.has(name):
             stored = self.spark.read.schema(schema).parquet(self.path(name))
             groups = rows.select("batch_group").distinct()
-            kept = (stored.join(groups, "batch_group", "left_semi")
-                    .join(rows.select("batch_id").distinct(), "batch_id", "left_anti"))
-            rows = rows.unionByName(kept.select(*cols))
+            batches = rows.select("batch_id").distinct()
+            in_groups = stored.join(groups, "batch_group", "left_semi")
+            kept = in_groups.where(F.col("id").isNotNull()).join(batches, "batch_id", "left_anti")
+            # a month of a replaced batch that gets no rows now still has to be overwritten:
+            # a marker row (no id) empties it, and readers skip marker rows
+            parts = ["month", "batch_group"]
+            old_parts = in_groups.join(batches, "batch_id", "left_semi").select(*parts).distinct()
+            covered = rows.select(*parts).unionByName(kept.select(*parts)).distinct()
+            emptied = old_parts.join(covered, parts, "left_anti")
+            markers = emptied.select(*[(F.col(f.name) if f.name in parts else F.lit(None)).cast(f.dataType).alias(f.name)
+                                       for f in schema.fields])
+            rows = rows.unionByName(kept.select(*cols)).unionByName(markers)
         rows = rows.checkpoint(eager=True)
         (rows.repartition(*TICK_PARTITIONS).sortWithinPartitions(*TICK_PARTITIONS, "timestamp")
          .write.mode("overwrite")
