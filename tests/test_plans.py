@@ -43,3 +43,15 @@ def test_latest_price_limits_groups_before_the_shuffle(spark):
 def test_current_price_is_a_top_one(spark):
     p = plan(series.current_price(ticks(spark)))
     assert "TakeOrderedAndProject" in p
+
+
+def test_store_windows_prune_month_partitions(spark):
+    from tickscope.plans.ingest import load_staged_lines
+    from tickscope.session import new_work_dir
+    from tickscope.sources.store import Store
+
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    store = Store(spark, new_work_dir(spark, "prune"))
+    load_staged_lines(store, scan_table(spark, d, "staged_lines"))
+    p = plan(series.price_series(store.read_ticks(), "2025-12-31 12:00:00", "7d"))
+    assert "PartitionFilters: [isnotnull(month" in p and "(month#" in p
