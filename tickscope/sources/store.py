@@ -90,7 +90,7 @@ class Store:
     def _snapshot_has(self, name: str) -> bool:
         if self.snapshot is None or (self.snapshot_tables is not None and name not in self.snapshot_tables):
             return False
-        return _fs_exists(self.spark, table_path(self.snapshot, name))
+        return _fs_exists(self.spark, table_path(self.snapshot, name, self.spark))
 
     def create_tables(self, names=None) -> list[str]:
         """Declare empty tables with their schemas, leaving existing ones alone (idempotent).
