@@ -94,14 +94,14 @@ def drop_repeated_lines(documents: DataFrame, min_chars: int = MIN_CHARS, max_ed
 
 
 def _without_lines(documents: DataFrame, repeated: DataFrame) -> DataFrame:
-    """Adds ``n_removed`` and shortens ``text``. The columns of ``documents`` travel as one, so none can clash."""
-    rows = documents.select("doc_id", F.xxhash64("text").alias("copy"), "text", F.struct("*").alias("row"))
+    """Adds ``n_removed`` and shortens ``text``. The other columns travel as one, so none can clash."""
+    others = [c for c in documents.columns if c not in ("doc_id", "text")]
+    rows = documents.select("doc_id", F.xxhash64("text").alias("copy"), "text",
+                            *([F.struct(*others).alias("row")] if others else []))
     kept = F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains("gone", i))
-    out = _same_document(rows, repeated, "left").select(
-        "row", F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
+    return _same_document(rows, repeated, "left").select(
+        "doc_id", *[F.col("row")[c].alias(c) for c in others], F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
         F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed"))
-    others = [F.col("row")[c].alias(c) for c in documents.columns if c != "text"]
-    return out.select(*others, "text", "n_removed")
 
 
 def dedup_corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:

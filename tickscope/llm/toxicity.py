@@ -101,14 +101,16 @@ def _dictionaries(toxic: list[str], ordinary: list[str]) -> CompressionModel:
     """Fragments and words are counted once per document."""
     words = {True: Counter(), False: Counter()}
     frequent = {True: Counter(), False: Counter()}
+    candidates: set[bytes] = set()
     for label, texts in ((True, toxic), (False, ordinary)):
         for text in texts:
             plain = _plain(text)
             words[label].update(set(plain.split()))
-            frequent[label].update(_fragments(plain))
+            frequent[label].update(_fragments(plain) if label else candidates & _fragments(plain))
+        candidates = {f for f, n in frequent[True].items() if n >= 3}
     most = len(toxic) + 1
-    marked = {f for f, n in frequent[True].items()
-              if n >= 3 and (n + 0.5) / most >= 20 * (frequent[False][f] + 0.5) / (len(ordinary) + 1)}
+    marked = {f for f in candidates if (n := frequent[True][f])
+              and (n + 0.5) / most >= 20 * (frequent[False][f] + 0.5) / (len(ordinary) + 1)}
     pieces = []
     for word, _ in sorted(words[True].items(), key=lambda x: (-x[1], x[0])):
         framed = b" " + word + b" "
