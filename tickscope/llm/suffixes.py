@@ -71,20 +71,26 @@ def _induce(text: np.ndarray, falls: np.ndarray, seeds: list[np.ndarray]) -> np.
     return np.concatenate([part for f, r in zip(falling, rising) for part in (f, r[::-1])])
 
 
-def _ranks_of_names(names: np.ndarray) -> np.ndarray:
-    """Order of the suffixes of the reduced text, whose alphabet is too large for buckets, by doubling."""
-    rank, width, n = names.astype(np.int64), 1, len(names)
-    while True:
-        after = np.zeros(n, np.int64)
-        after[:max(n - width, 0)] = rank[width:] + 1
-        pair = rank * (n + 1) + after
-        order = np.argsort(pair, kind="stable")
-        new = np.concatenate([[0], np.cumsum(np.diff(pair[order]) != 0)])
-        rank = np.empty(n, np.int64)
-        rank[order] = new
-        if new[-1] == n - 1:
-            return order
+def _order_of_names(names: np.ndarray) -> np.ndarray:
+    """Order of the suffixes of the reduced text, whose alphabet is too large for buckets, by doubling.
+
+    A rank is the first place of its group in the order; only groups of several suffixes are sorted again.
+    """
+    n, width = len(names), 1
+    order, slots, rank = np.arange(n), np.arange(n), np.zeros(n, np.int64)
+    pair = names
+    while len(slots):
+        by_pair = np.argsort(pair, kind="stable")
+        order[slots] = at = order[slots][by_pair]
+        pair = pair[by_pair]
+        first = np.append(True, pair[1:] != pair[:-1])
+        rank[at] = np.maximum.accumulate(np.where(first, slots, 0))
+        slots = slots[~(first & np.append(first[1:], True))]
+        at = order[slots]
+        after = np.where(at + width < n, rank[np.minimum(at + width, n - 1)] + 1, 0)
+        pair = rank[at] * (n + 1) + after
         width *= 2
+    return order
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -96,7 +102,12 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     run_falls = np.append(text[run_ends[:-1] + 1] < text[run_ends[:-1]], True)
     falls = np.repeat(run_falls, np.diff(run_ends, prepend=-1))
     lms = np.flatnonzero(falls[:-1] & ~falls[1:]) + 1
-    by_byte = lambda starts: [starts[text[starts] == b] for b in range(256)]
+
+    def by_byte(starts: np.ndarray) -> list[np.ndarray]:
+        keys = text[starts]
+        sizes = np.bincount(keys, minlength=256)
+        return np.split(starts[np.argsort(keys, kind="stable")], np.cumsum(sizes)[:-1])
+
     if len(lms) > 1:
         is_lms = np.zeros(n, bool)
         is_lms[lms] = True
@@ -116,19 +127,19 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
             left = left[equal & (size[left] > step)]
         names = np.empty(len(lms), np.int64)
         names[place[ordered]] = np.concatenate([[0], np.cumsum(~same)])
-        lms = lms[_ranks_of_names(names)]
+        lms = lms[_order_of_names(names)]
     return _induce(text, falls, by_byte(lms))
 
 
 def shares_prefix(text: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
     """By text position: whether the suffix has its first ``length`` (8 at least) bytes in common with the one before it in order."""
     padded = np.concatenate([text, np.zeros(length + 8, np.uint8)])
-    words = np.lib.stride_tricks.sliding_window_view(padded, 8)
+    words = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
     before = np.full(len(text), -1)
     before[order[1:]] = order[:-1]
     left = np.flatnonzero((before >= 0) & (np.maximum(before, np.arange(len(text))) + length <= len(text)))
     for at in (*range(0, length - 8, 8), length - 8):
-        left = left[(words[left + at] == words[before[left] + at]).all(1)]
+        left = left[words[left + at] == words[before[left] + at]]
     shared = np.zeros(len(text), bool)
     shared[left] = True
     return shared
