@@ -45,7 +45,7 @@ def test_current_price_is_a_top_one(spark):
     assert "TakeOrderedAndProject" in p
 
 
-def test_store_windows_prune_month_partitions(spark):
+def test_store_windows_prune_date_partitions(spark):
     from tickscope.plans.ingest import load_staged_lines
     from tickscope.session import new_work_dir
     from tickscope.sources.store import Store
@@ -54,4 +54,4 @@ def test_store_windows_prune_month_partitions(spark):
     store = Store(spark, new_work_dir(spark, "prune"))
     load_staged_lines(store, scan_table(spark, d, "staged_lines"))
     p = plan(series.price_series(store.read_ticks(), "2025-12-31 12:00:00", "7d"))
-    assert "PartitionFilters: [isnotnull(month" in p and "(month#" in p
+    assert "PartitionFilters: [" in p and "(date#" in p.split("PartitionFilters: [", 1)[1].split("]", 1)[0]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickscope.functions.text import is_valid_price, parse_change, parse_price, parse_whole
 
-TIME_TEXT = r'\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z'
+TIME_TEXT = r'\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z'
 
 
 def strict_time(text: Column) -> Column:

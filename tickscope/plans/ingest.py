@@ -1,17 +1,19 @@
 """Ingest jobs: saved pages and staged CSV files into the tick table.
 
 Each job splits its input into accepted ticks and rejects in one pass, then
-writes three outputs: the accepted ticks appended under their batch id (a
-replayed batch replaces itself), the rejects with their raw text and reason,
-and one collection-log row per run or batch. The split is persisted
+writes one run with three outputs: the accepted ticks, the rejects with their
+raw text and reason, and one collection-log row per load. A load (a capture, a
+staging batch, or a stream's micro-batch) that arrives again replaces all three. The split is persisted
 (memory and disk) so the three writes share one pass over the input; if an
 executor is lost its blocks are recomputed from the same deterministic input.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickscope.functions.timecols import truncate_to_second
@@ -39,14 +41,9 @@ def capture_outcomes(captures: DataFrame) -> DataFrame:
     return v.withColumn("reason", reason).withColumn("timestamp", truncate_to_second("fetched_at"))
 
 
-def _tick_rows(accepted: DataFrame, store: Store, table: str, batch_id: Column) -> DataFrame:
-    rows = accepted.withColumn("batch_id", batch_id.cast("bigint")).withColumn("created_at", F.current_timestamp())
-    return new_ids(rows, store.max_id(table))
-
-
-def _log_rows(outcomes: DataFrame, group: str, store: Store) -> DataFrame:
-    """One log row per ``group`` value: SUCCESS when all rows were accepted, FAILED when none, else PARTIAL."""
-    g = outcomes.groupBy(group).agg(
+def _log_rows(outcomes: DataFrame, store: Store, began: float) -> DataFrame:
+    """One log row per load: SUCCESS when all rows were accepted, FAILED when none, else PARTIAL."""
+    g = outcomes.groupBy("load_id").agg(
         F.count(F.lit(1)).alias("_n"),
         F.count_if(F.col("accepted")).alias("_ok"),
         F.min("reason").alias("_reason"))
@@ -56,63 +53,62 @@ def _log_rows(outcomes: DataFrame, group: str, store: Store) -> DataFrame:
     err = F.when(F.col("_ok") < F.col("_n"), F.concat(
         (F.col("_n") - F.col("_ok")).cast("string"), F.lit(" of "), F.col("_n").cast("string"),
         F.lit(" records rejected: "), F.col("_reason")))
-    after = (store.read_table("collection_logs").select(F.coalesce(F.max("id"), F.lit(0))).scalar()
-             if store.has("collection_logs") else F.lit(0))
     rows = g.select(
-        F.col(group).alias("batch_id"),
+        "load_id", F.col("load_id").alias("batch_id"),
         F.localtimestamp().alias("collection_time"),
         status.alias("status"), err.alias("error_message"),
         F.col("_ok").cast("int").alias("records_processed"),
-        F.lit(None).cast("decimal(10,3)").alias("execution_time_seconds"))
-    return new_ids(rows, after.cast("bigint"))
+        F.lit(time.time() - began).cast("decimal(10,3)").alias("execution_time_seconds"))
+    return new_ids(rows, store.max_id("collection_logs"))
 
 
-def collect_captures(store: Store, captures: DataFrame, batch_id: Column | int | None = None,
+def _write(store: Store, source: str, outcomes: DataFrame, order: list[str], table: str,
+           rejects: str, reject_columns: list[str], began: float) -> None:
+    """Write ticks, rejects and log rows of ``outcomes`` (with ``load_id``) as one run; tick ids follow ``order``."""
+    outcomes.count()
+    ticks = outcomes.where("accepted").withColumn("created_at", F.current_timestamp()).orderBy(*order)
+    store.write_run(source, outcomes.select("load_id"), {
+        table: new_ids(ticks, store.max_id(table)),
+        rejects: outcomes.where(~F.col("accepted")).select("load_id", *reject_columns),
+        "collection_logs": _log_rows(outcomes, store, began)})
+
+
+def collect_captures(store: Store, captures: DataFrame, load: tuple[str, int] | None = None,
                      table: str = "price_ticks") -> DataFrame:
-    """Turn saved pages into ticks, append them, quarantine rejects and log each capture.
+    """Turn saved pages into ticks, append them, quarantine rejects and log each run.
 
-    Each capture is one collection run: its log row is SUCCESS with 1 record
-    or FAILED with 0. Accepted ticks are appended under ``batch_id`` (default:
-    the smallest capture id of the input, so re-running the same captures
-    replaces their ticks). Returns the accepted ticks keyed by ``capture_id``.
+    Each capture is a load of its own, so collecting it again, alone or with others,
+    replaces its tick, reject and log row. A stream passes ``load``, its name and
+    micro-batch number, and gets one log row per micro-batch. Returns the accepted
+    ticks keyed by ``capture_id``.
     """
-    outcomes = capture_outcomes(captures).persist(StorageLevel.MEMORY_AND_DISK)
-    if batch_id is None:
-        batch = captures.select(F.min("capture_id")).scalar()
-    else:
-        batch = F.lit(batch_id) if isinstance(batch_id, int) else batch_id
+    began = time.time()
+    source, number = load or ("captures", None)
+    load_id = F.col("capture_id") if number is None else F.lit(number)
+    outcomes = capture_outcomes(captures).withColumn("load_id", load_id.cast("bigint")).persist(StorageLevel.MEMORY_AND_DISK)
+    _write(store, source, outcomes, ["capture_id"], table, "capture_rejects",
+           ["capture_id", "url", "fetched_at", "price_raw", "reason"], began)
     accepted = outcomes.where("accepted").select("capture_id", *TICK_COLUMNS)
-    store.append_batches(table, _tick_rows(accepted, store, table, batch))
-    rejects = (outcomes.where(~F.col("accepted"))
-               .select("capture_id", "url", "fetched_at", "price_raw", "reason")
-               .withColumn("batch_id", batch.cast("bigint")))
-    store.replace_partitions("capture_rejects", rejects, ["batch_id"])
-    logs = _log_rows(outcomes, "capture_id", store).withColumn("run_batch", batch.cast("bigint"))
-    store.replace_partitions("collection_logs", logs, ["run_batch"])
     outcomes.unpersist()
-    return (store.read_ticks(table).where(F.col("batch_id") == batch)
-            .select("capture_id", *TICK_COLUMNS))
+    return accepted
 
 
-def load_staged_lines(store: Store, lines: DataFrame, table: str = "price_ticks") -> DataFrame:
-    """Parse staged lines, append accepted ticks per staging batch, write rejects and one log row per batch.
+def load_staged_lines(store: Store, lines: DataFrame, load: tuple[str, int] | None = None,
+                      table: str = "price_ticks") -> DataFrame:
+    """Parse staged lines, append accepted ticks, and write rejects and one log row per load.
 
-    Ticks are appended under their staging batch id, so a batch loaded again
-    replaces its earlier ticks. Rejects and log rows of one run are written
-    together under the run's smallest batch id, which a replayed run reuses.
-    Returns the accepted rows with their batch id and line number; repeated
-    lines each count.
+    Each staging batch is a load, so a batch loaded again replaces what it left
+    before. A stream passes ``load``, its name and micro-batch number, so a batch
+    that lands in several files keeps all its lines. Returns the accepted rows with
+    their batch id and line number; repeated lines each count.
     """
-    parsed = parse_staged_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    began = time.time()
+    source, number = load or ("staged", None)
+    load_id = F.col("batch_id") if number is None else F.lit(number)
+    parsed = parse_staged_lines(lines).withColumn("load_id", load_id.cast("bigint")).persist(StorageLevel.MEMORY_AND_DISK)
+    _write(store, source, parsed, ["batch_id", "line_no"], table, "staged_rejects",
+           ["batch_id", "line_no", "line", "reason"], began)
     accepted = parsed.where("accepted").select("batch_id", "line_no", *TICK_COLUMNS)
-    ticks = new_ids(accepted.withColumn("created_at", F.current_timestamp()), store.max_id(table))
-    store.append_batches(table, ticks)
-    run = lines.select(F.min("batch_id")).scalar().cast("bigint")
-    rejects = (parsed.where(~F.col("accepted")).select("batch_id", "line_no", "line", "reason")
-               .withColumn("run_batch", run))
-    store.replace_partitions("staged_rejects", rejects, ["run_batch"])
-    logs = _log_rows(parsed, "batch_id", store).withColumn("run_batch", run)
-    store.replace_partitions("collection_logs", logs, ["run_batch"])
     parsed.unpersist()
     return accepted
 

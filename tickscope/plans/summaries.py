@@ -21,7 +21,7 @@ from tickscope.functions.timecols import to_date, to_datetime
 from tickscope.operators import alerts, bars
 from tickscope.operators.defaults import new_ids
 from tickscope.plans.analytics import DEFAULT_AS_OF
-from tickscope.plans.ingest import TICK_COLUMNS, _store, collect_captures
+from tickscope.plans.ingest import _store, collect_captures
 from tickscope.schemas import DAILY_SUMMARIES, SUMMARY_MEASURES
 from tickscope.session import checkpoint_root, new_work_dir
 from tickscope.sources.captures import read_captures
@@ -143,22 +143,13 @@ def resummarize_late_dates(spark: SparkSession, data_dir: str, cutoff="2025-12-2
 def captures_to_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect the captures, then recompute and upsert the summary of every date they touch.
 
-    At equal timestamps stored ticks order before new ones, and new ones by
-    capture id.
+    New ticks get their ids after all stored ones and in capture order, so equal
+    timestamps are decided the same way on every later run.
     """
     store = _store(spark, data_dir, "capture-rollup")
-    captures = read_captures(spark, data_dir)
-    collect_captures(store, captures, batch_id=-1)
-    stored = (store.read_ticks().where(F.col("batch_id").isNull() | (F.col("batch_id") != -1))
-              .select(F.lit(0).alias("_src"), F.col("id").alias("_key"), *TICK_COLUMNS, "date", "month"))
-    new = (store.read_ticks().where(F.col("batch_id") == -1)
-           .select(F.lit(1).alias("_src"), F.col("capture_id").alias("_key"), *TICK_COLUMNS, "date", "month"))
-    touched = new.select("date", "month").distinct()
-    both = stored.unionByName(new).join(touched, ["date", "month"], "left_semi")
-    rows = bars.daily_summary(both, order=("timestamp", "_src", "_key"))
-    rows = rows.checkpoint(eager=True)
-    upsert_summaries(store, rows)
-    return rows
+    collected = collect_captures(store, read_captures(spark, data_dir))
+    dates = [r[0] for r in collected.select(F.to_date("timestamp")).distinct().collect()]
+    return summarize_dates(store, dates)
 
 
 def summary_and_alerts(spark: SparkSession, data_dir: str, d="2025-12-31") -> DataFrame:

@@ -97,6 +97,21 @@ COLLECTION_LOGS = T.StructType([
     _f("execution_time_seconds", T.DecimalType(10, 3)),
 ])
 
+CAPTURE_REJECTS = T.StructType([
+    _f("capture_id", T.LongType()),
+    _f("url", T.StringType()),
+    _f("fetched_at", T.TimestampNTZType()),
+    _f("price_raw", T.StringType()),
+    _f("reason", T.StringType()),
+])
+
+STAGED_REJECTS = T.StructType([
+    _f("batch_id", T.LongType()),
+    _f("line_no", T.IntegerType()),
+    _f("line", T.StringType()),
+    _f("reason", T.StringType()),
+])
+
 # The five positional fields of one staging CSV line.
 TICK_CSV = T.StructType([
     _f("timestamp", T.TimestampNTZType()),
@@ -115,6 +130,8 @@ TABLES: dict[str, T.StructType] = {
     "price_alerts": PRICE_ALERTS,
     "daily_summaries": DAILY_SUMMARIES,
     "collection_logs": COLLECTION_LOGS,
+    "capture_rejects": CAPTURE_REJECTS,
+    "staged_rejects": STAGED_REJECTS,
 }
 
 # The daily measures a summary row carries, in table order.

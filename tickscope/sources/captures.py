@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickscope.sources.tables import scan_table
@@ -15,6 +15,11 @@ def read_captures(spark: SparkSession, root: str) -> DataFrame:
     return scan_table(spark, root, "captures").select("capture_id", "url", "fetched_at", "html")
 
 
+def page_text(content: Column) -> Column:
+    """A page's bytes as text; bytes that are no UTF-8 become replacement characters, no bytes an empty text."""
+    return F.coalesce(F.make_valid_utf8(content.cast("string")), F.lit(""))
+
+
 def _list_files(spark: SparkSession, path: str) -> DataFrame:
     """``(path, modificationTime)`` of every file under ``path``, from the file system listing.
 
@@ -44,7 +49,7 @@ def read_page_files(spark: SparkSession, path: str, time_zone: str = PAGE_TIME_Z
     """
     listed = _list_files(spark, path)
     contents = spark.read.format("binaryFile").load(path).select(
-        F.col("path"), F.decode(F.col("content"), "UTF-8").alias("html"))
+        F.col("path"), page_text(F.col("content")).alias("html"))
     files = listed.join(contents, "path", "left")
     mtime = F.timestamp_millis(F.col("mtime_ms"))
     session_tz = spark.conf.get("spark.sql.session.timeZone")

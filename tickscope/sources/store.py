@@ -3,59 +3,59 @@
 A store is a folder of Parquet tables, optionally layered over a read-only
 snapshot folder holding the tables as they were before any job ran:
 
-* Tick tables keep the snapshot's rows as they are and add appended batches
-  in ``root/<table>``, partitioned by ``month`` and ``batch_group`` (the batch
-  id divided by the group size) and sorted by time inside each file, so
-  month partitions prune coarsely and Parquet row-group statistics prune
-  finer. Grouping keeps small batches (a staging file of a few lines) from
-  each making their own files. Appending batches rewrites only the groups
-  they touch: the stored rows of those groups minus the incoming batch ids,
-  plus the incoming rows. A replayed batch therefore replaces itself and
-  never doubles, and other groups are neither read nor rewritten.
+* Loaded tables (ticks, rejects, collection logs) grow by runs. A run writes its
+  rows to partitions of its own, ticks by date as well, and becomes visible in
+  all its tables at once when its line is added to the list of runs. Every row
+  belongs to a load, known by its source and number: a capture, a staging batch,
+  a micro-batch. A load that arrives again replaces its earlier rows, whether or
+  not any of its new rows were accepted: the run that held it is retired, and
+  what else it held moves to the new run. Other runs are neither read nor
+  rewritten.
 * Keyed tables (daily summaries, venues) are copied from the snapshot on
   their first write and then rewritten one touched partition at a time.
 
-Every write is one Spark job whose output is committed at job end, so a lost
-executor or a retried task leaves either the old or the new table, never a
-mix.
+A run that stops half-way leaves files that no reader looks at.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickscope.schemas import TABLES
 from tickscope.sources.tables import scan_table, table_path
 
-TICK_PARTITIONS = ("month", "batch_group")
-DEFAULT_GROUP_SIZE = 64
-ID_MARK = "__id_mark"
+TICK_TABLES = ("price_ticks", "venue_ticks")
+LOADED_TABLES = (*TICK_TABLES, "collection_logs", "capture_rejects", "staged_rejects")
 LINEAGE_COLUMNS = {"batch_id": "bigint", "capture_id": "bigint", "line_no": "int"}
+RUNS, LOADS = "store_runs", "store_loads"
+RUNS_SCHEMA = "run string, source string, replaces array<string>, max_ids map<string,bigint>"
 
 
-def tick_table_schema(name: str, grouped: bool = False) -> T.StructType:
-    """Declared tick columns plus the store's lineage columns and ``date``/``month``
-    (and the ``batch_group`` partition column when ``grouped``)."""
-    fields = list(TABLES[name].fields)
-    types = {"bigint": T.LongType(), "int": T.IntegerType()}
-    fields += [T.StructField(c, types[t]) for c, t in LINEAGE_COLUMNS.items()]
-    fields += [T.StructField("date", T.DateType()), T.StructField("month", T.DateType())]
-    if grouped:
-        fields.append(T.StructField("batch_group", T.LongType()))
-    return T.StructType([T.StructField(f.name, f.dataType, True) for f in fields])
+def loaded_schema(name: str) -> T.StructType:
+    """Declared columns plus the load's number, lineage columns for ticks, and the partition columns."""
+    fields = [(f.name, f.dataType) for f in TABLES[name].fields]
+    if name in TICK_TABLES:
+        kinds = {"bigint": T.LongType(), "int": T.IntegerType()}
+        fields += [(c, kinds[t]) for c, t in LINEAGE_COLUMNS.items()]
+    fields.append(("load_id", T.LongType()))
+    if name in TICK_TABLES:
+        fields.append(("date", T.DateType()))
+    fields.append(("run", T.StringType()))
+    return T.StructType([T.StructField(c, t, True) for c, t in fields])
 
 
 # Partition column the store adds to each declared keyed table.
-KEYED_PARTITIONS = {"daily_summaries": ("month", T.DateType()), "collection_logs": ("run_batch", T.LongType())}
+KEYED_PARTITIONS = {"daily_summaries": ("month", T.DateType())}
 
 
 def keyed_table_schema(name: str) -> T.StructType | None:
     """Declared schema of a keyed store table with its partition column (None when undeclared)."""
-    if name not in TABLES or name in ("price_ticks", "venue_ticks"):
+    if name not in TABLES or name in LOADED_TABLES:
         return None
     fields = [T.StructField(f.name, f.dataType, True) for f in TABLES[name].fields]
     if name in KEYED_PARTITIONS:
@@ -74,12 +74,11 @@ class Store:
     """Tables under ``root``, layered over the optional read-only ``snapshot`` folder."""
 
     def __init__(self, spark: SparkSession, root: str, snapshot: str | None = None,
-                 snapshot_tables: set[str] | None = None, group_size: int = DEFAULT_GROUP_SIZE):
+                 snapshot_tables: set[str] | None = None):
         self.spark = spark
         self.root = root
         self.snapshot = snapshot
         self.snapshot_tables = snapshot_tables
-        self.group_size = group_size
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
@@ -95,122 +94,107 @@ class Store:
     def create_tables(self, names=None) -> list[str]:
         """Declare empty tables with their schemas, leaving existing ones alone (idempotent).
 
-        Tick tables get the store's lineage and partition columns. Returns the
-        names created.
+        Loaded tables get the store's own columns. Returns the names created.
         """
         made = []
         for name in names or TABLES:
             if self.has(name) or name in ("captures", "staged_lines"):
                 continue
-            empty = self.spark.createDataFrame([], TABLES[name])
-            if name in ("price_ticks", "venue_ticks"):
-                for c, t in LINEAGE_COLUMNS.items():
-                    empty = empty.withColumn(c, F.lit(None).cast(t))
-                empty = (empty.withColumn("date", F.lit(None).cast("date"))
-                         .withColumn("month", F.lit(None).cast("date"))
-                         .withColumn("batch_group", F.lit(None).cast("bigint")))
-                empty.write.partitionBy(*TICK_PARTITIONS).parquet(self.path(name))
-            elif name in KEYED_PARTITIONS:
-                col, dtype = KEYED_PARTITIONS[name]
-                empty.withColumn(col, F.lit(None).cast(dtype)).write.partitionBy(col).parquet(self.path(name))
-            else:
-                empty.write.parquet(self.path(name))
+            schema = loaded_schema(name) if name in LOADED_TABLES else keyed_table_schema(name)
+            parts = [c for c in ("date", "run") if c in schema.names] if name in LOADED_TABLES else (
+                [KEYED_PARTITIONS[name][0]] if name in KEYED_PARTITIONS else [])
+            self.spark.createDataFrame([], schema).write.partitionBy(*parts).parquet(self.path(name))
             made.append(name)
         return made
 
-    # -- tick tables ----------------------------------------------------------
+    # -- loaded tables --------------------------------------------------------
+
+    def _all_runs(self) -> list[Row]:
+        if not self.has(RUNS):
+            return []
+        return self.spark.read.schema(RUNS_SCHEMA).parquet(self.path(RUNS)).collect()
+
+    def _live_runs(self) -> list[Row]:
+        runs = self._all_runs()
+        retired = {run for r in runs for run in r["replaces"]}
+        return [r for r in runs if r["run"] not in retired]
+
+    def _loaded(self, name: str, runs: list[str]) -> DataFrame:
+        return self.spark.read.schema(loaded_schema(name)).parquet(self.path(name)).where(F.col("run").isin(runs))
 
     def read_ticks(self, name: str = "price_ticks") -> DataFrame:
-        """The tick table: snapshot rows (``batch_id`` NULL) plus every appended batch."""
+        """The tick table: snapshot rows (``batch_id`` NULL) plus those of every live run."""
         parts = []
         if self._snapshot_has(name):
             base = scan_table(self.spark, self.snapshot, name)
             for c, t in LINEAGE_COLUMNS.items():
                 if c not in base.columns:
                     base = base.withColumn(c, F.lit(None).cast(t))
-            if "date" not in base.columns:
-                base = base.withColumn("date", F.to_date("timestamp"))
-            if "month" not in base.columns:
-                base = base.withColumn("month", F.trunc("date", "month"))
-            parts.append(base)
+            parts.append(base if "date" in base.columns else base.withColumn("date", F.to_date("timestamp")))
         if self.has(name):
-            added = (self.spark.read.schema(tick_table_schema(name, grouped=True)).parquet(self.path(name))
-                     .where(F.col("id").isNotNull()).drop("batch_group"))
-            for c, t in LINEAGE_COLUMNS.items():
-                added = added.withColumn(c, F.col(c).cast(t)) if c in added.columns else added.withColumn(
-                    c, F.lit(None).cast(t))
-            parts.append(added.withColumn("month", F.col("month").cast("date")))
+            parts.append(self._loaded(name, [r["run"] for r in self._live_runs()]).drop("load_id", "run"))
         if not parts:
             raise FileNotFoundError(f"no table {name} in {self.root} or its snapshot")
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p, allowMissingColumns=True)
-        return out
-
-    def max_id(self, name: str) -> F.Column:
-        """Greatest stored id as a scalar subquery (0 for an empty table).
-
-        Each append records an upper bound of the table's ids in a small side
-        table (``<name>__id_mark``), so only the first append of a store scans
-        the id column of the whole tick table.
-        """
-        mark = self.path(f"{name}{ID_MARK}")
-        if _fs_exists(self.spark, mark):
-            rows = self.spark.read.schema("max_id bigint").parquet(mark)
-            return rows.select(F.coalesce(F.max("max_id"), F.lit(0)).cast("bigint")).scalar()
-        if not self.has(name) and not self._snapshot_has(name):
+        out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1], allowMissingColumns=True)
+        return out.withColumn("month", F.trunc("date", "month"))
+
+    def max_id(self, name: str) -> Column:
+        """Greatest id given so far (0 for an empty table); the table is only scanned before its first run."""
+        known = [r["max_ids"][name] for r in self._all_runs() if r["max_ids"].get(name) is not None]
+        if known:
+            return F.lit(max(known)).cast("bigint")
+        if name not in TICK_TABLES or not self._snapshot_has(name):
             return F.lit(0).cast("bigint")
         return self.read_ticks(name).select(F.coalesce(F.max("id"), F.lit(0)).cast("bigint")).scalar()
 
-    def append_batches(self, name: str, rows: DataFrame) -> None:
-        """Append rows carrying ``batch_id``; an incoming batch id replaces its stored rows.
+    def write_run(self, source: str, loads: DataFrame, outputs: dict[str, DataFrame]) -> None:
+        """Add the rows of ``outputs`` (by table, each with its ``load_id``) as one run.
 
-        Only the touched batch groups are rewritten. The rows to write are
-        checkpointed first, which cuts their lineage from the files being
-        replaced.
+        ``loads`` names every ``load_id`` of ``source`` that arrived, also those without rows.
         """
-        from tickscope.session import checkpoint_root
-
-        checkpoint_root(self.spark)
-        if "date" not in rows.columns:
-            rows = rows.withColumn("date", F.to_date("timestamp"))
-        rows = (rows.withColumn("month", F.trunc("date", "month"))
-                .withColumn("batch_group", F.floor(F.col("batch_id") / F.lit(self.group_size)).cast("bigint")))
-        schema = tick_table_schema(name, grouped=True)
-        cols = [f.name for f in schema.fields]
-        rows = rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-                             for f in schema.fields])
-        if self.has(name):
-            stored = self.spark.read.schema(schema).parquet(self.path(name))
-            groups = rows.select("batch_group").distinct()
-            batches = rows.select("batch_id").distinct()
-            in_groups = stored.join(groups, "batch_group", "left_semi")
-            kept = in_groups.where(F.col("id").isNotNull()).join(batches, "batch_id", "left_anti")
-            # a month of a replaced batch that gets no rows now still has to be overwritten:
-            # a marker row (no id) empties it, and readers skip marker rows
-            parts = ["month", "batch_group"]
-            old_parts = in_groups.join(batches, "batch_id", "left_semi").select(*parts).distinct()
-            covered = rows.select(*parts).unionByName(kept.select(*parts)).distinct()
-            emptied = old_parts.join(covered, parts, "left_anti")
-            markers = emptied.select(*[(F.col(f.name) if f.name in parts else F.lit(None)).cast(f.dataType).alias(f.name)
-                                       for f in schema.fields])
-            rows = rows.unionByName(kept.select(*cols)).unionByName(markers)
-        rows = rows.checkpoint(eager=True)
-        (rows.repartition(*TICK_PARTITIONS).sortWithinPartitions(*TICK_PARTITIONS, "timestamp")
-         .write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*TICK_PARTITIONS).parquet(self.path(name)))
-        mark = rows.select(F.greatest(F.max("id"), self.max_id(name)).alias("max_id")).checkpoint(eager=True)
-        mark.write.mode("append").parquet(self.path(f"{name}{ID_MARK}"))
+        run = f"{source}-{uuid.uuid4().hex}"
+        loads = loads.select("load_id").distinct()
+        own = [r["run"] for r in self._live_runs() if r["source"] == source]
+        replaced: list[str] = []
+        index = self.path(LOADS)
+        if own:
+            known = self.spark.read.schema("load_id bigint, run string").parquet(index).where(F.col("run").isin(own))
+            replaced = [r["run"] for r in known.join(loads, "load_id", "left_semi").select("run").distinct().collect()]
+            if replaced:
+                moved = known.where(F.col("run").isin(replaced)).select("load_id")
+                all_loads = loads.unionByName(moved).distinct()
+            else:
+                all_loads = loads
+        else:
+            all_loads = loads
+        max_ids = {}
+        for name, rows in outputs.items():
+            schema = loaded_schema(name)
+            if "date" in schema.names and "date" not in rows.columns:
+                rows = rows.withColumn("date", F.to_date("timestamp"))
+            rows = rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                                 for f in schema.fields if f.name != "run"])
+            if replaced and self.has(name):
+                rows = rows.unionByName(self._loaded(name, replaced).drop("run").join(loads, "load_id", "left_anti"))
+            by_date = "date" in schema.names
+            rows = rows.hint("rebalance", *(["date"] if by_date else [])).withColumn("run", F.lit(run))
+            rows.write.mode("append").partitionBy(*(["date"] if by_date else []), "run").parquet(self.path(name))
+            if "id" in schema.names:
+                max_ids[name] = self._loaded(name, [run]).agg(F.max("id")).first()[0]
+        all_loads.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(index)
+        line = self.spark.createDataFrame([(run, source, replaced, max_ids)], RUNS_SCHEMA)
+        line.coalesce(1).write.mode("append").parquet(self.path(RUNS))
 
     # -- keyed tables ---------------------------------------------------------
 
     def read_table(self, name: str) -> DataFrame:
-        """A keyed table: the store's copy once written, else the snapshot's.
+        """A table other than ticks: the store's copy once written, else the snapshot's.
 
         Declared tables are read with their schema plus the store's partition
         column, so an empty table reads as empty rather than failing.
         """
+        if name in LOADED_TABLES and self.has(name):
+            return self._loaded(name, [r["run"] for r in self._live_runs()]).drop("load_id", "run")
         if self.has(name):
             schema = keyed_table_schema(name)
             reader = self.spark.read if schema is None else self.spark.read.schema(schema)

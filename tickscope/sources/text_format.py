@@ -33,7 +33,9 @@ def render(col: str, dtype: T.DataType, null_text: str) -> Column:
         s = plain_decimal(c, dtype)
     elif isinstance(dtype, T.DateType):
         s = F.date_format(c, "yyyy-MM-dd")
-    elif isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
+    elif isinstance(dtype, T.TimestampNTZType):
+        s = F.substring(c.cast("string"), 1, 19)
+    elif isinstance(dtype, T.TimestampType):
         s = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
     elif isinstance(dtype, T.BooleanType):
         s = F.when(c, F.lit("1")).when(~c, F.lit("0"))

@@ -7,20 +7,19 @@ from pyspark.sql import functions as F
 
 from tickscope.plans.ingest import TICK_COLUMNS, collect_captures, load_staged_lines
 from tickscope.schemas import CAPTURES, STAGED_LINES
-from tickscope.sources.captures import PAGE_TIME_ZONE
+from tickscope.sources.captures import PAGE_TIME_ZONE, page_text
 from tickscope.sources.store import Store
 from tickscope.streaming.runner import file_stream, run_batches
 
 
 def stream_collect_ticks(spark: SparkSession, source_dir: str, store: Store, checkpoint: str,
-                         files_per_batch: int = 1, available_now: bool = True, batch_base: int = 0):
+                         files_per_batch: int = 1, available_now: bool = True, name: str = "stream-captures"):
     """Ingest capture files as they land: validate, append ticks per micro-batch, quarantine, log.
 
-    Ticks of micro-batch ``n`` are appended under batch id ``batch_base + n``,
-    so a replayed micro-batch replaces its own ticks.
+    A replayed micro-batch replaces its own ticks. Streams into one store need names of their own.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        collect_captures(store, batch, batch_id=batch_base + batch_id)
+        collect_captures(store, batch, load=(name, batch_id))
 
     return run_batches(file_stream(spark, source_dir, CAPTURES, files_per_batch), handle, checkpoint,
                        available_now=available_now)
@@ -47,14 +46,14 @@ def page_file_stream(spark: SparkSession, pages_dir: str, time_zone: str = PAGE_
     return raw.select(
         F.xxhash64("path", F.unix_millis("modificationTime")).alias("capture_id"),
         F.col("path").alias("url"), fetched.alias("fetched_at"),
-        F.coalesce(F.decode(F.col("content"), "UTF-8"), F.lit("")).alias("html"))
+        page_text(F.col("content")).alias("html"))
 
 
 def stream_collect_pages(spark: SparkSession, pages_dir: str, store: Store, checkpoint: str,
-                         files_per_batch: int = 100, available_now: bool = True, batch_base: int = 0):
+                         files_per_batch: int = 100, available_now: bool = True, name: str = "stream-pages"):
     """The hourly collector as a stream over saved page files instead of the captures table."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        collect_captures(store, batch, batch_id=batch_base + batch_id)
+        collect_captures(store, batch, load=(name, batch_id))
 
     return run_batches(page_file_stream(spark, pages_dir, files_per_batch=files_per_batch), handle, checkpoint,
                        available_now=available_now)
@@ -66,10 +65,10 @@ def collected_ticks(store: Store) -> DataFrame:
 
 
 def stream_load_staged_csv(spark: SparkSession, source_dir: str, store: Store, checkpoint: str,
-                           files_per_batch: int = 1, available_now: bool = True):
-    """Load staging files as they land; ticks are appended under their staging batch id."""
+                           files_per_batch: int = 1, available_now: bool = True, name: str = "stream-staged"):
+    """Load staging files as they land; the result does not depend on which files share a micro-batch."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        load_staged_lines(store, batch)
+        load_staged_lines(store, batch, load=(name, batch_id))
 
     return run_batches(file_stream(spark, source_dir, STAGED_LINES, files_per_batch), handle, checkpoint,
                        available_now=available_now)

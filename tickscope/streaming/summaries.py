@@ -1,7 +1,7 @@
 """Keeping daily summaries current while ticks stream in, late ticks included.
 
-Each micro-batch appends its ticks to the store's tick table under its batch
-id, then recomputes the summaries of just the (series, date) keys it touched
+Each micro-batch appends its ticks to the store's tick table as a load of its
+own, then recomputes the summaries of just the (series, date) keys it touched
 from all ticks of those keys, and upserts them. Nothing is dropped for being
 late: a tick for an old date simply touches that date again. Recomputing
 from the stored ticks makes each batch idempotent, so the final table does
@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from tickscope.operators import bars
 from tickscope.operators._common import keys as key_list
+from tickscope.operators._common import on_dates
 from tickscope.plans.summaries import upsert_summaries
 from tickscope.schemas import PRICE_TICKS
 from tickscope.sources.store import Store
@@ -26,17 +27,20 @@ from tickscope.streaming.runner import file_stream, run_batches
 def stream_daily_summary(spark: SparkSession, source_dir: str, store: Store, checkpoint: str,
                          by=(), schema: StructType = PRICE_TICKS, tick_table: str = "price_ticks",
                          summary_table: str = "daily_summaries", files_per_batch: int = 1,
-                         available_now: bool = True):
+                         available_now: bool = True, name: str = "stream-ticks"):
     """Run the streaming rollup over tick files landing in ``source_dir``."""
     by = key_list(by)
     keys = [*by, "date"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        store.append_batches(tick_table, batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        day = F.to_date("timestamp")
-        touched = batch.select(*by, day.alias("date"), F.trunc(day, "month").alias("month")).distinct()
-        ticks = store.read_ticks(tick_table).join(touched, [*by, "date", "month"], "left_semi")
+        load = F.lit(batch_id).cast("bigint").alias("load_id")
+        store.write_run(name, spark.range(1).select(load), {tick_table: batch.select("*", load)})
+        touched = batch.select(*by, F.to_date("timestamp").alias("date")).distinct()
+        dates = [r["date"] for r in touched.select("date").distinct().collect()]
+        ticks = on_dates(store.read_ticks(tick_table), dates)
+        if by:
+            ticks = ticks.join(touched, keys, "left_semi")
         upsert_summaries(store, bars.daily_summary(ticks, by=by), keys=keys, table=summary_table)
         batch.unpersist()
 
