@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["price_ticks", "venue_ticks", "exchanges", "captures", "staged_lines", "price_alerts",
+TABLES = ["price_ticks", "venue_ticks", "exchanges", "captures", "staged_lines", "price_alerts", "venue_alerts",
           "daily_summaries"]
 
 
