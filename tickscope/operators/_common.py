@@ -22,22 +22,6 @@ def keys(by: Sequence[str] | str | None) -> list[str]:
     return list(by)
 
 
-# Largest dimension (rows) that joins broadcast without further checks.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows, else unchanged.
-
-    The count is one small job over the (dimension) table; beyond the limit
-    the join stays a shuffle join, which adaptive execution may still turn
-    into a broadcast from measured sizes.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def first_value(value: str, order: Sequence[str] = (TS, "id")) -> Column:
     """Aggregate: ``value`` of the row that is first in ``order``.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickscope.operators._common import broadcast_if_small, keys
+from tickscope.operators._common import keys
 from tickscope.operators.series import current_price_by, newest_price
 
 ABOVE = "ABOVE"
@@ -38,11 +38,11 @@ def triggered_alerts(alerts: DataFrame, ticks: DataFrame) -> DataFrame:
 def triggered_alerts_by(alerts: DataFrame, ticks: DataFrame, by=("exchange_id",)) -> DataFrame:
     """Alerts keyed by series, matched against each series' newest price (an equi-join on ``by``).
 
-    The newest prices have one row per series and are broadcast when that
-    count is under the broadcast row limit.
+    The newest prices have one row per series; whether they are broadcast is
+    left to their measured size.
     """
     by = keys(by)
     latest = current_price_by(ticks, by).select(*by, F.col("price_usd").alias("_price"))
-    j = alerts.join(broadcast_if_small(latest), on=by, how="inner")
+    j = alerts.join(latest, on=by, how="inner")
     return (j.where(fires(F.col("alert_type"), F.col("target_price"), F.col("is_active"), F.col("_price")))
             .select(*by, "id", "alert_type", "target_price"))

@@ -64,18 +64,18 @@ def daily_summary(ticks: DataFrame, dates=None, by=(), order: Sequence[str] = (T
 
     ``average_price`` is the mean rounded half up to 12 places, then to 8.
     ``total_volume`` adds the non-NULL ``volume_24h`` values, 0 when all are
-    NULL; as those are rolling 24-hour snapshots, the sum overstates traded
-    volume. ``dates`` restricts the days (default: all).
+    NULL, and NULL when the sum exceeds its type; as those are rolling 24-hour
+    snapshots, the sum overstates traded volume. ``dates`` restricts the days (default: all).
     """
     by = keys(by)
     src = ticks if dates is None else on_dates(ticks, dates)
     bars = (src.groupBy(*by, day_of().alias("date"))
-            .agg(*_bar_aggs(order), F.sum("volume_24h").alias("_vol")))
+            .agg(*_bar_aggs(order), F.sum(F.col("volume_24h").cast("decimal(20,0)")).alias("_vol")))
     bars = with_changes(with_mean_price(bars, "_mean"))
     return bars.select(
         *by, "date", "opening_price", "closing_price", "highest_price", "lowest_price",
         F.col("_mean").cast(PRICE_T).alias("average_price"),
-        F.coalesce(F.col("_vol"), F.lit(0)).cast("bigint").alias("total_volume"),
+        F.coalesce(F.col("_vol"), F.lit(0)).try_cast("bigint").alias("total_volume"),
         "price_change", "price_change_percent",
     )
 

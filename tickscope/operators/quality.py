@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickscope.operators._common import broadcast_if_small
 
 
 def check_constraints(df: DataFrame, rules: Sequence[tuple[str, Column]], key: str = "id") -> DataFrame:
@@ -68,10 +67,7 @@ def check_unique(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def check_foreign_key(child: DataFrame, parent: DataFrame, child_col: str, parent_col: str = "id") -> DataFrame:
     """Child rows whose key names no parent row (a left anti join).
 
-    The parent keys are broadcast when their count is under the broadcast
-    row limit (a dimension such as the venue table); otherwise both sides
-    shuffle on the key.
+    Whether the parent keys are broadcast is left to their measured size.
     """
     p = parent.select(F.col(parent_col).alias("_parent_key")).where(F.col("_parent_key").isNotNull()).distinct()
-    p = broadcast_if_small(p)
     return child.join(p, child[child_col] == p["_parent_key"], "left_anti")

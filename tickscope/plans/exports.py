@@ -40,12 +40,13 @@ def export_tsv_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> D
     return export_tsv(report, new_work_dir(spark, "report-tsv"), ["date"], header=True, bounded=True)
 
 
-def chart_datasets(t: DataFrame, as_of) -> dict[str, tuple[DataFrame, list[str], list[str] | None]]:
-    """The ten chart datasets: ``name -> (rows, sort order, exported columns)``.
+# The datasets with a row per tick. The others have at most one row per day of the window,
+# hour of the day or weekday-hour cell.
+TICK_LEVEL = {"price_series_3d", "price_series_7d", "price_time_scatter"}
 
-    Only the ``price_*`` datasets grow with the ticks; the others have at most
-    one row per day of the window, hour of the day or weekday-hour cell.
-    """
+
+def chart_datasets(t: DataFrame, as_of) -> dict[str, tuple[DataFrame, list[str], list[str] | None]]:
+    """The ten chart datasets: ``name -> (rows, sort order, exported columns)``."""
     return {
         "price_series_3d": (series.price_series(t, as_of, "3d"), ["time", "id"], ["time", "price_usd"]),
         "price_series_7d": (series.price_series(t, as_of, "7d"), ["time", "id"], ["time", "price_usd"]),
@@ -66,19 +67,19 @@ def chart_datasets_all(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF)
 
     The widest window (12 weeks) is scanned once and persisted; every dataset
     reads that slice. All lines are numbered, checkpointed once, and written
-    in a single job into one folder per dataset (``dataset=<name>``), each in
-    line order. Returns ``(dataset, line_no, line)``.
+    in a single job into one folder per dataset (``dataset=<name>``), large ones
+    as several files, all in line order. Returns ``(dataset, line_no, line)``.
     """
     out_root = new_work_dir(spark, "charts")
     slice_ = since(ticks(spark, data_dir).select("id", "timestamp", "price_usd"), cutoff_of(as_of, "12w"))
     slice_ = slice_.persist(StorageLevel.MEMORY_AND_DISK)
     out = None
     for name, (df, order, columns) in chart_datasets(slice_, as_of).items():
-        bounded = not name.startswith("price_")
+        bounded = name not in TICK_LEVEL
         lines = tsv_lines(df, order, columns=columns, bounded=bounded).select(F.lit(name).alias("dataset"), "line_no", "line")
         out = lines if out is None else out.unionByName(lines)
     out = out.checkpoint(eager=True)
     slice_.unpersist()
-    (out.repartition("dataset").sortWithinPartitions("dataset", "line_no").select("dataset", "line")
+    (out.repartitionByRange("dataset", "line_no").sortWithinPartitions("dataset", "line_no").select("dataset", "line")
      .write.partitionBy("dataset").mode("overwrite").text(out_root))
     return out

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickscope.operators._common import broadcast_if_small
 from tickscope.operators.defaults import alert_defaults, apply_defaults, exchange_defaults
 from tickscope.schemas import EXCHANGES, PRICE_ALERTS
 from tickscope.sources.store import Store
@@ -25,7 +24,7 @@ def seed_exchanges(store: Store, seed: DataFrame, order_col: str = "seq") -> Dat
     existing = store.read_table("exchanges")
     first = (seed.withColumn("_r", F.row_number().over(Window.partitionBy("name").orderBy(order_col)))
              .where(F.col("_r") == 1))
-    names = broadcast_if_small(existing.select("name").distinct())
+    names = existing.select("name").distinct()
     fresh = first.join(names, "name", "left_anti").select("name", "website_url", "api_endpoint")
     after = existing.select(F.coalesce(F.max("id"), F.lit(0))).scalar().cast("bigint")
     rows = apply_defaults(fresh, EXCHANGES, exchange_defaults(), after).checkpoint(eager=True)

@@ -29,7 +29,7 @@ def numbered(df: DataFrame, order: Sequence[str], start: int = 1, col: str = "li
         "_pid", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
                            F.lit(0)).alias("_off"))
     return (local.join(F.broadcast(offsets), "_pid")
-            .withColumn(col, (F.col("_off") + F.col("_rn") + F.lit(start - 1)).cast("int"))
+            .withColumn(col, (F.col("_off") + F.col("_rn") + F.lit(start - 1)).cast("bigint"))
             .drop("_pid", "_rn", "_off"))
 
 
