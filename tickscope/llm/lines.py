@@ -17,6 +17,7 @@ NULL and empty texts come back unchanged. Rows that repeat both ``doc_id`` and
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tickscope.llm._tables import read
@@ -24,6 +25,7 @@ from tickscope.session import checkpoint_root
 
 MIN_CHARS = 40
 MAX_EDITS = 2
+FREQUENT = 10_000
 
 
 def _segments(line: Column, max_edits: int) -> Column:
@@ -52,17 +54,28 @@ def _lines(documents: DataFrame, min_chars: int) -> DataFrame:
     return lines.where(F.length("line") >= min_chars)
 
 
+def _meeting_lines(lines: DataFrame, firsts: DataFrame, max_edits: int) -> DataFrame:
+    """``id`` and ``key`` of the lines that share a segment with another line.
+
+    Every key is shuffled once. A line that alone makes up over ``1 / FREQUENT`` of all lines offers
+    its keys at its first place only, so it cannot fill a task; there are fewer than ``FREQUENT`` such lines.
+    """
+    total = firsts.agg(F.sum("n")).first()[0] or 0
+    frequent = firsts.where(F.col("n") > max(1, total // FREQUENT)).select("id", F.col("first").alias("only"))
+    offered = lines.join(F.broadcast(frequent), "id", "left").where("only IS NULL OR place = only")
+    keys = offered.select("id", F.explode(_segments(F.col("line"), max_edits)).alias("k")).select("id", "k.*")
+    group = W.partitionBy("key")
+    return (keys.withColumns({"low": F.min("id").over(group), "high": F.max("id").over(group), "any_own": F.max("own").over(group)})
+            .where("any_own AND low <> high").select("id", "key").distinct())
+
+
 def repeated_lines(documents: DataFrame, min_chars: int = MIN_CHARS, max_edits: int = MAX_EDITS) -> DataFrame:
     """``doc_id``, ``copy`` and the positions ``gone`` of the lines that an earlier line repeats."""
     checkpoint_root(documents.sparkSession)
     place = F.struct("doc_id", "copy", "pos")
     lines = _lines(documents, min_chars).withColumn("id", F.xxhash64("line"))
-    firsts = lines.groupBy("id").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-
-    keys = lines.select("id", F.explode(_segments(F.col("line"), max_edits)).alias("k")).select("id", "k.*")
-    shared = (keys.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("b"), F.max("own").alias("own"))
-              .where("own AND a <> b").select("key"))
-    meeting = keys.select("id", "key").join(shared, "key").distinct().checkpoint()
+    firsts = lines.groupBy("id").agg(F.min(place).alias("first"), F.count("*").alias("n")).checkpoint()
+    meeting = _meeting_lines(lines.withColumn("place", place), firsts, max_edits).checkpoint()
 
     wanted = (meeting.select("id").distinct().join(firsts, "id")
               .select("first.doc_id", "first.copy", F.struct(F.col("first.pos").alias("pos"), "id").alias("at"))
