@@ -54,14 +54,14 @@ def _lines(documents: DataFrame, min_chars: int) -> DataFrame:
     return lines.where(F.length("line") >= min_chars)
 
 
-def _meeting_lines(lines: DataFrame, firsts: DataFrame, max_edits: int) -> DataFrame:
+def _meeting_lines(lines: DataFrame, copied: DataFrame, max_edits: int) -> DataFrame:
     """``id`` and ``key`` of the lines that share a segment with another line.
 
-    Every key is shuffled once. A line that alone makes up over ``1 / FREQUENT`` of all lines offers
-    its keys at its first place only, so it cannot fill a task; there are fewer than ``FREQUENT`` such lines.
+    Every key is shuffled once. A line that makes up over ``1 / FREQUENT`` of the copied lines offers its
+    keys at its first place only, so it cannot fill a task. There are fewer than ``FREQUENT`` such lines.
     """
-    total = firsts.agg(F.sum("n")).first()[0] or 0
-    frequent = firsts.where(F.col("n") > max(1, total // FREQUENT)).select("id", F.col("first").alias("only"))
+    total = copied.agg(F.sum("n")).first()[0] or 0
+    frequent = copied.where(F.col("n") > total / FREQUENT).select("id", F.col("first").alias("only"))
     offered = lines.join(F.broadcast(frequent), "id", "left").where("only IS NULL OR place = only")
     keys = offered.select("id", F.explode(_segments(F.col("line"), max_edits)).alias("k")).select("id", "k.*")
     group = W.partitionBy("key")
@@ -72,12 +72,16 @@ def _meeting_lines(lines: DataFrame, firsts: DataFrame, max_edits: int) -> DataF
 def repeated_lines(documents: DataFrame, min_chars: int = MIN_CHARS, max_edits: int = MAX_EDITS) -> DataFrame:
     """``doc_id``, ``copy`` and the positions ``gone`` of the lines that an earlier line repeats."""
     checkpoint_root(documents.sparkSession)
-    place = F.struct("doc_id", "copy", "pos")
-    lines = _lines(documents, min_chars).withColumn("id", F.xxhash64("line"))
-    firsts = lines.groupBy("id").agg(F.min(place).alias("first"), F.count("*").alias("n")).checkpoint()
-    meeting = _meeting_lines(lines.withColumn("place", place), firsts, max_edits).checkpoint()
-
-    wanted = (meeting.select("id").distinct().join(firsts, "id")
+    lines = (_lines(documents, min_chars).withColumn("id", F.xxhash64("line"))
+             .withColumn("place", F.struct("doc_id", "copy", "pos")))
+    places = lines.select("id", "place")
+    copied = (places.groupBy("id").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+              .where("n > 1").checkpoint())
+    meeting = _meeting_lines(lines, copied, max_edits).checkpoint()
+
+    met = meeting.select("id").distinct().join(copied, "id", "left")
+    once = places.join(met.where("first IS NULL").select("id"), "id")
+    wanted = (met.where("first IS NOT NULL").select("id", "first").unionAll(once)
               .select("first.doc_id", "first.copy", F.struct(F.col("first.pos").alias("pos"), "id").alias("at"))
               .groupBy("doc_id", "copy").agg(F.collect_list("at").alias("at")))
     texts = documents.select("doc_id", F.xxhash64("text").alias("copy"), "text")
@@ -89,8 +93,8 @@ def repeated_lines(documents: DataFrame, min_chars: int = MIN_CHARS, max_edits:
     edited = near.join(earlier, (F.col("key") == F.col("other_key")) & (F.col("other_place") < F.col("place"))
                        & (F.levenshtein("line", "other", max_edits) >= 0), "left_semi").select("id").distinct()
 
-    repeats = firsts.join(edited.withColumn("edited", F.lit(True)), "id", "left").where("n > 1 OR edited")
-    return (lines.select("id", place.alias("place")).join(repeats, "id").where("edited OR place <> first")
+    repeats = copied.join(edited.withColumn("edited", F.lit(True)), "id", "full")
+    return (places.join(repeats, "id").where("edited OR place <> first")
             .groupBy("place.doc_id", "place.copy").agg(F.collect_set("place.pos").alias("gone")))
 
 
