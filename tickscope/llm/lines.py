@@ -16,7 +16,7 @@ NULL and empty texts come back unchanged. Rows that repeat both ``doc_id`` and
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -28,24 +28,26 @@ MAX_EDITS = 2
 FREQUENT = 10_000
 
 
-def _segments(line: Column, max_edits: int) -> Column:
-    """Keys of the line's own segments and of the substrings that may be a shorter line's segment.
+def _segment_keys(lines: DataFrame, max_edits: int) -> DataFrame:
+    """``id``, ``key`` and ``own``: each line's segments and the substrings that may be a shorter line's segment.
 
-    A segment's key holds its number, the length of the line it belongs to and its text. The
-    shifts follow from the edits that can lie before and behind a matching segment.
+    A key holds the segment's number, the length of the line it belongs to and its text. The shifts
+    follow from the edits that can lie before and behind a matching segment. They are exploded from a
+    constant, which keeps the generated code small enough for the JVM to compile.
     """
-    count, keys = max_edits + 1, []
-    for shorter in range(max_edits + 1):
-        length = F.length(line) - shorter
-        small, long_ones = F.floor(length / count), length % count
-        for i in range(count):
-            start = i * small + F.greatest(F.lit(0), i - (count - long_ones))
-            size = small + F.when(F.lit(i) >= count - long_ones, 1).otherwise(0)
-            for shift in range(max(-i, shorter - (max_edits - i)), min(i, shorter + (max_edits - i)) + 1):
-                text = F.substring(line, (start + shift + 1).cast("int"), size.cast("int"))
-                own = shorter == 0 and shift == 0
-                keys.append(F.struct(F.xxhash64(F.lit(i), length, text).alias("key"), F.lit(own).alias("own")))
-    return F.array(*keys)
+    count = max_edits + 1
+    places = [F.struct(F.lit(i).alias("i"), F.lit(shorter).alias("shorter"), F.lit(shift).alias("shift"),
+                       F.lit(shorter == 0 and shift == 0).alias("own"))
+              for shorter in range(count) for i in range(count)
+              for shift in range(max(-i, shorter - (max_edits - i)), min(i, shorter + (max_edits - i)) + 1)]
+    length = F.col("size") - F.col("shorter")
+    small = F.floor(length / count).cast("int")
+    longer_before = F.col("i") - count + length % count
+    start = F.col("i") * small + F.greatest(F.lit(0), longer_before) + F.col("shift")
+    size = small + F.when(longer_before >= 0, 1).otherwise(0)
+    return (lines.select("id", "line", F.length("line").alias("size"), F.explode(F.array(*places)).alias("at"))
+            .select("id", "line", "size", "at.*")
+            .select("id", F.xxhash64("i", length, F.substring("line", start + 1, size)).alias("key"), "own"))
 
 
 def _lines(documents: DataFrame, min_chars: int) -> DataFrame:
@@ -63,7 +65,7 @@ def _meeting_lines(lines: DataFrame, copied: DataFrame, max_edits: int) -> DataF
     total = copied.agg(F.sum("n")).first()[0] or 0
     frequent = copied.where(F.col("n") > total / FREQUENT).select("id", F.col("first").alias("only"))
     offered = lines.join(F.broadcast(frequent), "id", "left").where("only IS NULL OR place = only")
-    keys = offered.select("id", F.explode(_segments(F.col("line"), max_edits)).alias("k")).select("id", "k.*")
+    keys = _segment_keys(offered, max_edits)
     group = W.partitionBy("key")
     return (keys.withColumns({"low": F.min("id").over(group), "high": F.max("id").over(group), "any_own": F.max("own").over(group)})
             .where("any_own AND low <> high").select("id", "key").distinct())
