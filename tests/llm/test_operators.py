@@ -90,16 +90,22 @@ def test_lines_equal_brute_force(spark, odd):
     for i, text in docs:
         kept = []
         for line in text.split("\n"):
-            if len(line) < 5 or not any(edit_distance(line, other) <= 2 for other in seen):
+            if not line.strip() or not any(line == other or min(len(line), len(other)) >= 5 and edit_distance(line, other) <= 2
+                                           for other in seen):
                 kept.append(line)
-            if len(line) >= 5:
-                seen.append(line)
+            seen.append(line)
         assert got[i] == "\n".join(kept)
     out = lines.drop_repeated_lines(odd)
     assert out.columns == odd.columns and out.count() == len(ODD)
     assert lines.drop_repeated_lines(odd.limit(0)).count() == 0
 
 
+def test_short_lines_are_compared_too(spark):
+    docs = [(1, "All rights reserved.\n\nOK\n \nIntro"), (2, "All rights reserved.\n\nOK\n \nno"), (3, "All right reserved\n\nIntros\nOutlook")]
+    got = lines.drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == {1: docs[0][1], 2: "\n \nno", 3: "\nOutlook"}
+
+
 def test_simhash_groups_equal_all_pairs(spark, odd):
     rng = random.Random(4)
     values = [rng.getrandbits(64) for _ in range(20)]

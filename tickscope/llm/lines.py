@@ -8,8 +8,11 @@ Each line therefore offers its own segments and looks up the substrings of
 itself that can be a segment of a line of its length or up to ``max_edits``
 shorter. Lines that meet are verified by a banded edit distance.
 
-Lines are judged on the input, not on what is left of it. Lines shorter than
-``min_chars`` are always kept: headings and closing words repeat by nature.
+Lines are judged on the input, not on what is left of it. Exact repeats go
+whatever their length. Lines shorter than ``min_chars`` or too short to be split
+into segments are not compared by edits: any two lines of ``max_edits`` characters
+are within the threshold, whatever they say. Blank lines stay, as they part
+paragraphs.
 NULL and empty texts come back unchanged. Rows that repeat both ``doc_id`` and
 ``text`` are one document.
 """
@@ -23,7 +26,6 @@ from pyspark.sql import functions as F
 from tickscope.llm._tables import read
 from tickscope.session import checkpoint_root
 
-MIN_CHARS = 40
 MAX_EDITS = 2
 FREQUENT = 10_000
 
@@ -50,10 +52,10 @@ def _segment_keys(lines: DataFrame, max_edits: int) -> DataFrame:
             .select("id", F.xxhash64("i", length, F.substring("line", start + 1, size)).alias("key"), "own"))
 
 
-def _lines(documents: DataFrame, min_chars: int) -> DataFrame:
-    """``doc_id, copy, pos, line`` of every line that is long enough; ``copy`` is a hash of the whole text."""
+def _lines(documents: DataFrame) -> DataFrame:
+    """``doc_id, copy, pos, line`` of every line that is not blank; ``copy`` is a hash of the whole text."""
     lines = documents.select("doc_id", F.xxhash64("text").alias("copy"), F.posexplode(F.split("text", "\n", -1)).alias("pos", "line"))
-    return lines.where(F.length("line") >= min_chars)
+    return lines.where(F.col("line").rlike(r"\S"))
 
 
 def _meeting_lines(lines: DataFrame, copied: DataFrame, max_edits: int) -> DataFrame:
@@ -71,15 +73,16 @@ def _meeting_lines(lines: DataFrame, copied: DataFrame, max_edits: int) -> DataF
             .where("any_own AND low <> high").select("id", "key").distinct())
 
 
-def repeated_lines(documents: DataFrame, min_chars: int = MIN_CHARS, max_edits: int = MAX_EDITS) -> DataFrame:
+def repeated_lines(documents: DataFrame, min_chars: int = 0, max_edits: int = MAX_EDITS) -> DataFrame:
     """``doc_id``, ``copy`` and the positions ``gone`` of the lines that an earlier line repeats."""
     checkpoint_root(documents.sparkSession)
-    lines = (_lines(documents, min_chars).withColumn("id", F.xxhash64("line"))
+    lines = (_lines(documents).withColumn("id", F.xxhash64("line"))
              .withColumn("place", F.struct("doc_id", "copy", "pos")))
     places = lines.select("id", "place")
     copied = (places.groupBy("id").agg(F.min("place").alias("first"), F.count("*").alias("n"))
               .where("n > 1").checkpoint())
-    meeting = _meeting_lines(lines, copied, max_edits).checkpoint()
+    divisible = lines.where(F.length("line") >= max(min_chars, max_edits + 1))
+    meeting = _meeting_lines(divisible, copied, max_edits).checkpoint()
 
     met = meeting.select("id").distinct().join(copied, "id", "left")
     once = places.join(met.where("first IS NULL").select("id"), "id")
@@ -107,7 +110,7 @@ def _same_document(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
     return left.join(right, same, how).drop("right_id", "right_copy")
 
 
-def drop_repeated_lines(documents: DataFrame, min_chars: int = MIN_CHARS, max_edits: int = MAX_EDITS) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, min_chars: int = 0, max_edits: int = MAX_EDITS) -> DataFrame:
     """``documents`` with the repeated lines cut out of ``text``; all rows and columns stay."""
     return _without_lines(documents, repeated_lines(documents, min_chars, max_edits)).select(*documents.columns)
 
