@@ -141,6 +141,15 @@ def test_main_text_leaves_out_the_frame():
     assert content.main_text(None, weights) == content.main_text("<html></html>", weights) == ""
 
 
+@pytest.mark.parametrize("wrapper", ["form id=aspnetForm", "body class=no-sidebar", "div class='content-with-sidebar'"])
+@pytest.mark.parametrize("holder", ["article", "main", "div"])
+def test_wrappers_named_like_the_frame_keep_the_main_text(wrapper, holder):
+    body = "<p>" + "</p><p>".join(["Some words of the main text."] * 5) + "</p>"
+    page = (f"<html><nav><a href='/'>home</a></nav><{wrapper}><{holder}>{body}</{holder}><div class=sidebar>Other news</div>"
+            f"</{wrapper.split()[0]}><footer>all rights</footer></html>")
+    assert content.main_text(page, {}) == "\n".join(["Some words of the main text."] * 5)
+
+
 def test_token_counts_equal_plain_dynamic_programming(spark, odd, ranks):
     counter = token_counts.UnigramCounter(ranks)
     words = {" the", " then", " theory", "ß", "aaaaaaaaaa", " rethinking", " rethought", "\n\n"}

@@ -41,45 +41,80 @@ HOLDERS = set("article main section div header footer nav aside form figure body
 # Holders that are never main text, for those that the labelled pages do not show.
 FRAME = re.compile(r"^(nav|header|footer|aside|form|button|select|fieldset)\b|\.(.*[-_])?(ads?|advert\w*|banner|sponsor\w*|"
                    r"cookies?|consent|notice|popup|comments?|menu|nav|sidebar|footer|share|social|related|promo)([-_].*)?$", re.IGNORECASE)
+# Those that never wrap the main text, however much text they hold.
+ALWAYS_FRAME = {"nav", "header", "footer", "aside", "button", "select"}
+
+
+def _frame_parts(keys: list[str], parents: list[int], words: list[int]) -> list[bool]:
+    """By holder, parents first: whether it is a part of the frame. ``words`` counts text outside links.
+
+    A name such as ``form.aspnetForm`` or ``div.with-sidebar`` may also belong to a wrapper of the main
+    text: a holder around the longest article or main element, or with most of the text, is no frame.
+    """
+    frame = [FRAME.search(key) is not None for key in keys]
+    tags = [key.split(".")[0] for key in keys]
+    home = 0
+    for tag in ("main", "article"):
+        longest = max((i for i, t in enumerate(tags) if t == tag and words[i]), key=words.__getitem__, default=None)
+        if longest is not None:
+            home = at = longest
+            while at >= 0:
+                frame[at], at = False, parents[at]
+    within = [False] * len(keys)
+    for i, tag in enumerate(tags):
+        within[i] = i == home or i > 0 and within[parents[i]]
+        if within[i] and 2 * words[i] > words[home] and tag not in ALWAYS_FRAME:
+            frame[i] = False
+    return frame
 
 
 def tokens(page: str | None) -> list[tuple[str, str, int, str]]:
-    """``(kind, key, block, text)`` in page order: kind ``w`` for text, ``t`` for tags.
+    """``(kind, key, block, text)`` in page order: kind ``w`` for text, ``t`` for tags, ``f`` for both in the frame.
 
-    Both are of kind ``x`` in a part of the frame that stands inside the main text, a form say:
+    They are of kind ``x`` in a part of the frame that stands inside the main text, a form say:
     such parts neither count for the region nor go into its text.
     """
-    found, holders, block = [], ["body"], 0
-
-    def place(kind: str, key: str) -> tuple[str, str]:
-        frame = next((i for i, holder in enumerate(holders) if FRAME.search(holder)), None)
-        if frame is None:
-            return kind, key
-        if any(holder.split(".")[0] in ("article", "main") for holder in holders[:frame]):
-            return "x", key
-        return kind, holders[frame] if kind == "w" else key
+    found, block, linked = [], 0, False
+    keys, parents, words = ["body"], [-1], [0]
+    holders = [0]
     for match in TOKEN.finditer(page or ""):
         text, tag = match["text"], (match["tag"] or "").lower()
         if text:
             if text.strip():
-                found.append((*place("w", holders[-1]), block, text))
+                found.append(("w", keys[holders[-1]], block, text, holders[-1]))
+                words[holders[-1]] += 0 if linked else len(text.split())
         elif tag:
+            if tag == "a":
+                linked = not match["close"] and "href" in match["attrs"].lower()
             name = NAMED.search(match["attrs"])
             key = f"{tag}.{name[1]}" if name and tag in HOLDERS else tag
             if tag in BLOCKS:
                 block += 1
             if tag in HOLDERS:
                 if not match["close"]:
-                    holders.append(key)
+                    parents.append(holders[-1])
+                    holders.append(len(keys))
+                    keys.append(key)
+                    words.append(0)
                 else:
-                    at = next((i for i in range(len(holders) - 1, 0, -1) if holders[i].split(".")[0] == tag), None)
+                    at = next((i for i in range(len(holders) - 1, 0, -1) if keys[holders[i]].split(".")[0] == tag), None)
                     if at is not None:
-                        key = holders[at]
-                        found.append((*place("t", "/" + key), block, ""))
+                        found.append(("t", "/" + keys[holders[at]], block, "", holders[-1]))
                         del holders[at:]
                         continue
-            found.append((*place("t", match["close"] + key), block, ""))
-    return found
+            found.append(("t", match["close"] + key, block, "", holders[-1]))
+
+    for i in range(len(keys) - 1, 0, -1):
+        words[parents[i]] += words[i]
+    frame = _frame_parts(keys, parents, words)
+    kinds: list[str] = []
+    content = []
+    for i, parent in enumerate(parents):
+        outer = kinds[parent] if i else ""
+        inside = i > 0 and content[parent]
+        kinds.append(outer or ("x" if inside else "f") * frame[i])
+        content.append(inside or keys[i].split(".")[0] in ("article", "main"))
+    return [(kinds[holder] or kind, key, block, text) for kind, key, block, text, holder in found]
 
 
 def train_weights(pages: list[str]) -> dict[tuple[str, str], float]:
@@ -93,14 +128,14 @@ def train_weights(pages: list[str]) -> dict[tuple[str, str], float]:
                 depth += -1 if key[0] == "/" else 1
                 outside[kind, key] += 1
                 continue
-            (inside if depth > 0 and kind != "x" else outside)[kind, key] += len(text.split()) if text else 1
+            (inside if depth > 0 and kind in "wt" else outside)[kind, key] += len(text.split()) if text else 1
     return {k: log((inside[k] + 0.5) / (outside[k] + 0.5)) for k in inside.keys() | outside.keys()}
 
 
 def _weight(weights: dict[tuple[str, str], float], kind: str, key: str) -> float:
     if kind == "x":
         return 0.0
-    if FRAME.search(key.lstrip("/")):
+    if kind == "f":
         return -8.0
     known = weights.get((kind, key))
     if known is None:
