@@ -150,6 +150,15 @@ def test_wrappers_named_like_the_frame_keep_the_main_text(wrapper, holder):
     assert content.main_text(page, {}) == "\n".join(["Some words of the main text."] * 5)
 
 
+@pytest.mark.parametrize("part", ["div class=ad", "form", "aside"])
+@pytest.mark.parametrize("piece", ["p", "section"])
+def test_frame_parts_between_paragraphs_do_not_end_the_main_text(part, piece):
+    before, after = " ".join(["before"] * 200), " ".join(["after"] * 5)
+    page = (f"<body><nav>home</nav><div class=post><{piece}>{before}</{piece}><{part}>{'buy ' * 30}</{part.split()[0]}>"
+            f"<{piece}>{after}</{piece}></div><footer>all rights</footer></body>")
+    assert content.main_text(page, {}) == f"{before}\n{after}"
+
+
 def test_token_counts_equal_plain_dynamic_programming(spark, odd, ranks):
     counter = token_counts.UnigramCounter(ranks)
     words = {" the", " then", " theory", "ß", "aaaaaaaaaa", " rethinking", " rethought", "\n\n"}

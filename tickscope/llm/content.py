@@ -69,10 +69,11 @@ def _frame_parts(keys: list[str], parents: list[int], words: list[int]) -> list[
 
 
 def tokens(page: str | None) -> list[tuple[str, str, int, str]]:
-    """``(kind, key, block, text)`` in page order: kind ``w`` for text, ``t`` for tags, ``f`` for both in the frame.
+    """``(kind, key, block, text)`` in page order: kind ``w`` for text, ``t`` for tags, ``x`` for both in the frame.
 
-    They are of kind ``x`` in a part of the frame that stands inside the main text, a form say:
-    such parts neither count for the region nor go into its text.
+    Parts of the frame never go into the text. Inside a container of content, an advertisement between
+    paragraphs say, they do not count for the region either. On the level of the page, beside its
+    navigation or footer, such a part starts with a token of kind ``f``, which sets stray words apart.
     """
     found, block, linked = [], 0, False
     keys, parents, words = ["body"], [-1], [0]
@@ -104,17 +105,27 @@ def tokens(page: str | None) -> list[tuple[str, str, int, str]]:
                         continue
             found.append(("t", match["close"] + key, block, "", holders[-1]))
 
+    own = words[:]
     for i in range(len(keys) - 1, 0, -1):
         words[parents[i]] += words[i]
     frame = _frame_parts(keys, parents, words)
-    kinds: list[str] = []
-    content = []
+    tags = [key.split(".")[0] for key in keys]
+    page_level = {i for i, tag in enumerate(tags) if tag == "body"} | {p for p, tag in zip(parents, tags) if tag in ("nav", "header", "footer")}
+    content: list[bool] = []
+    parts: list[int] = []  # by holder: the outermost part of the frame around it, or -1
     for i, parent in enumerate(parents):
-        outer = kinds[parent] if i else ""
-        inside = i > 0 and content[parent]
-        kinds.append(outer or ("x" if inside else "f") * frame[i])
-        content.append(inside or keys[i].split(".")[0] in ("article", "main"))
-    return [(kinds[holder] or kind, key, block, text) for kind, key, block, text, holder in found]
+        content.append(i > 0 and content[parent] or tags[i] in ("article", "main") or own[i] > 0)
+        outer = parts[parent] if i else -1
+        parts.append(i if outer < 0 and frame[i] else outer)
+    apart = {i for i in parts if i >= 0 and parents[i] in page_level and not content[parents[i]]}
+    out = []
+    for kind, key, block, text, holder in found:
+        part = parts[holder]
+        if part >= 0:
+            kind = "f" if part in apart else "x"
+            apart.discard(part)
+        out.append((kind, key, block, text))
+    return out
 
 
 def train_weights(pages: list[str]) -> dict[tuple[str, str], float]:
