@@ -234,3 +234,21 @@ def test_toxicity_generalises_to_unseen_texts(spark, odd):
     assert right >= 190
     assert toxicity.toxicity_scores(odd, model).count() == len(ODD)
     assert toxicity.drop_toxic(odd, model).columns == odd.columns
+
+
+@pytest.mark.parametrize("marked", [["zub", "vex", "qy"], ["tarota milumi sokelu", "rokeso lutami kerolu", "somiro taluke mikeso"]])
+def test_short_words_and_phrases_can_be_toxic(spark, marked):
+    """The marked words are made up for the test; the phrases consist of words that ordinary texts hold too."""
+    rng = random.Random(8)
+    usual = ["".join(rng.choice(["ta", "ro", "mi", "ke", "lu", "so"]) for _ in range(3)) for _ in range(150)]
+    usual += [word for phrase in marked if " " in phrase for word in phrase.split()]
+
+    def text(toxic):
+        words = [rng.choice(usual) for _ in range(60)]
+        for _ in range(5 * toxic):
+            words[rng.randrange(60)] = rng.choice(marked)
+        return " ".join(words)
+
+    rows = [(i, text(i % 4 == 0), int(i % 4 == 0)) for i in range(400)]
+    model = toxicity.train_model(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    assert sum((model.score(text(toxic)) >= 0.5) == toxic for toxic in [True, False] * 100) >= 170

@@ -8,9 +8,9 @@ threshold calibrated on labelled documents that trained neither dictionary
 turns them into a score between 0 and 1.
 
 Both dictionaries share a body of common ordinary words, so everyday text costs
-the same with either. In front of it, the toxic one holds the fragments that
-are far more frequent in toxic documents, the other as many bytes of further
-ordinary words.
+the same with either. In front of it, the toxic one holds the fragments, short
+words and phrases that are far more frequent in toxic documents, the other as many
+bytes of further ordinary words or blanks.
 
 NULL and empty texts have no windows and get the score of a text without any
 difference. Very long texts are scored whole.
@@ -18,6 +18,7 @@ difference. Very long texts are scored whole.
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -38,9 +39,14 @@ STEPS = (2, 3, 4, 5, 6)
 FOLDS = 5
 
 
-def _plain(text: str | None) -> bytes:
-    """Lower case, one space between words and around the text."""
+def _plain(text: str | None, short: frozenset[bytes] = frozenset()) -> bytes:
+    """Lower case, one space between words and around the text.
+
+    The words of ``short`` are repeated up to ``FRAGMENT`` bytes: a match shorter than that saves nothing.
+    """
     words = (text or "").lower().encode().split()
+    if not short.isdisjoint(words):
+        words = [w * (FRAGMENT // len(w)) if w in short else w for w in words]
     return b" " + b" ".join(words) + b" " if words else b""
 
 
@@ -65,6 +71,7 @@ class CompressionModel:
 
     ordinary: bytes
     toxic: bytes
+    short: frozenset[bytes] = frozenset()
     weights: list[float] = field(default_factory=list)
 
     def __getstate__(self):
@@ -85,7 +92,7 @@ class CompressionModel:
 
     def features(self, text: str | None) -> np.ndarray:
         """What the toxic dictionary gains: mean, largest, windows above each step of ``STEPS`` bytes."""
-        plain = _plain(text)
+        plain = _plain(text, self.short)
         if not plain:
             return np.append(np.zeros(2 + len(STEPS)), 1.0)
         by_ordinary, by_toxic = self._compressors()
@@ -97,20 +104,65 @@ class CompressionModel:
         return float(1 / (1 + np.exp(-np.clip(self.features(text) @ np.array(self.weights), -30, 30))))
 
 
+def _short_words(toxic: list[str], ordinary: list[str]) -> frozenset[bytes]:
+    """Words of under four bytes that are far more frequent in toxic texts."""
+    in_toxic, in_ordinary = (Counter(w for t in texts for w in set(_plain(t).split()) if len(w) < 4) for texts in (toxic, ordinary))
+    return frozenset(w for w, n in in_toxic.items() if n >= 3 and _is_marked(n, in_ordinary[w], len(toxic), len(ordinary)))
+
+
+def _phrases(toxic: list[str], ordinary: list[str], short: frozenset[bytes], known: set[bytes]) -> list[bytes]:
+    """Passages of toxic texts in which every pair of neighbouring words is far more frequent there, most frequent first.
+
+    Pairs with a fragment of ``known`` are left out: that fragment marks them already. So are passages that
+    recur between the same words only, which are copies of one text.
+    """
+    def pairs(text: str) -> list[bytes]:
+        words = _plain(text, short).split()
+        return [a + b" " + b for a, b in zip(words, words[1:])]
+
+    least = max(3, len(toxic) / 100)
+    # Most pairs are seen once; counts by hash leave them out before any is held.
+    seen = np.zeros(1 << 22, np.int32)
+    for text in toxic:
+        seen[list({zlib.crc32(p) % len(seen) for p in pairs(text)})] += 1
+    in_toxic: Counter[bytes] = Counter()
+    for text in toxic:
+        in_toxic.update({p for p in pairs(text) if seen[zlib.crc32(p) % len(seen)] >= 3})
+    in_ordinary: Counter[bytes] = Counter()
+    for text in ordinary:
+        in_ordinary.update(in_toxic.keys() & set(pairs(text)))
+    marked = {p for p, n in in_toxic.items() if n >= least and _is_marked(n, in_ordinary[p], len(toxic), len(ordinary))
+              and not any(known & _fragments(b" " + word + b" ") for word in p.split())}
+    around: dict[bytes, set[tuple[bytes, bytes]]] = {}
+    for text in toxic:
+        words, start = [b"", *_plain(text, short).split(), b""], 0
+        for i in range(1, len(words)):
+            if words[i - 1] + b" " + words[i] in marked:
+                start = start or i - 1
+            elif start:
+                around.setdefault(b" " + b" ".join(words[start:i]) + b" ", set()).add((words[start - 1], words[i]))
+                start = 0
+    return sorted((p for p, places in around.items() if len(places) >= least), key=lambda p: (-len(around[p]), p))
+
+
+def _is_marked(in_toxic: int, in_ordinary: int, n_toxic: int, n_ordinary: int) -> bool:
+    return (in_toxic + 0.5) / (n_toxic + 1) >= 20 * (in_ordinary + 0.5) / (n_ordinary + 1)
+
+
 def _dictionaries(toxic: list[str], ordinary: list[str]) -> CompressionModel:
     """Fragments and words are counted once per document."""
+    short = _short_words(toxic, ordinary)
     words = {True: Counter(), False: Counter()}
     frequent = {True: Counter(), False: Counter()}
     candidates: set[bytes] = set()
     for label, texts in ((True, toxic), (False, ordinary)):
         for text in texts:
-            plain = _plain(text)
+            plain = _plain(text, short)
             words[label].update(set(plain.split()))
             frequent[label].update(_fragments(plain) if label else candidates & _fragments(plain))
         candidates = {f for f, n in frequent[True].items() if n >= 3}
-    most = len(toxic) + 1
-    marked = {f for f in candidates if (n := frequent[True][f])
-              and (n + 0.5) / most >= 20 * (frequent[False][f] + 0.5) / (len(ordinary) + 1)}
+    marked = {f for f in candidates if _is_marked(frequent[True][f], frequent[False][f], len(toxic), len(ordinary))}
+    phrases = _phrases(toxic, ordinary, short, marked)
     pieces = []
     for word, _ in sorted(words[True].items(), key=lambda x: (-x[1], x[0])):
         framed = b" " + word + b" "
@@ -119,11 +171,11 @@ def _dictionaries(toxic: list[str], ordinary: list[str]) -> CompressionModel:
             piece = framed[at[0]:at[-1] + FRAGMENT]
             pieces.append(piece)
             marked -= _fragments(piece)
-    marks = b"".join(reversed(pieces))
+    marks, passages = b"".join(reversed(pieces)), b"".join(reversed(phrases))
     common = [w for w, _ in sorted(words[False].items(), key=lambda x: (-x[1], x[0]))]
     body = b" ".join(reversed(common[:COMMON_WORDS])) + b" "
     filler = b" ".join(common[COMMON_WORDS:] or common)[:len(marks)].rjust(len(marks))
-    return CompressionModel(filler + body, marks + body)
+    return CompressionModel(b" " * len(passages) + filler + body, passages + marks + body, short)
 
 
 def _calibrate(model: CompressionModel, texts: list[str], labels: list[int]) -> list[float]:
@@ -147,7 +199,7 @@ def train_model(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Compress
     picked = [(r["toxic"], r["text"] or "") for r in labelled.orderBy(F.xxhash64("doc_id"), "doc_id").collect()]
     toxic, ordinary = [t for y, t in picked if y == 1], [t for y, t in picked if y != 1]
     if len(toxic) < 3 or len(ordinary) < 3:
-        return CompressionModel(b" ", b" ", [0.0] * (2 + len(STEPS)) + [-30.0])
+        return CompressionModel(b" ", b" ", weights=[0.0] * (2 + len(STEPS)) + [-30.0])
     model = _dictionaries([t for i, t in enumerate(toxic) if i % 3], [t for i, t in enumerate(ordinary) if i % 3])
     held = [(t, 1) for t in toxic[::3]] + [(t, 0) for t in ordinary[::3]]
     model.weights = _calibrate(model, [t for t, _ in held], [y for _, y in held])
