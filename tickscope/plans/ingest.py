@@ -2,7 +2,7 @@
 
 Each job splits its input into accepted ticks and rejects in one pass, then
 writes one run with three outputs: the accepted ticks, the rejects with their
-raw text and reason, and one collection-log row per load. A load (a capture, a
+raw text and reason, and one collection-log row per capture run or staging batch. A load (a capture, a
 staging batch, or a stream's micro-batch) that arrives again replaces all three. The split is persisted
 (memory and disk) so the three writes share one pass over the input; if an
 executor is lost its blocks are recomputed from the same deterministic input.
@@ -41,9 +41,9 @@ def capture_outcomes(captures: DataFrame) -> DataFrame:
     return v.withColumn("reason", reason).withColumn("timestamp", truncate_to_second("fetched_at"))
 
 
-def _log_rows(outcomes: DataFrame, store: Store, began: float) -> DataFrame:
-    """One log row per load: SUCCESS when all rows were accepted, FAILED when none, else PARTIAL."""
-    g = outcomes.groupBy("load_id").agg(
+def _log_rows(outcomes: DataFrame, store: Store, number: str, began: float) -> DataFrame:
+    """One log row per load and ``number``: SUCCESS when all rows were accepted, FAILED when none, else PARTIAL."""
+    g = outcomes.groupBy("load_id", F.col(number).alias("_number")).agg(
         F.count(F.lit(1)).alias("_n"),
         F.count_if(F.col("accepted")).alias("_ok"),
         F.min("reason").alias("_reason"))
@@ -54,7 +54,7 @@ def _log_rows(outcomes: DataFrame, store: Store, began: float) -> DataFrame:
         (F.col("_n") - F.col("_ok")).cast("string"), F.lit(" of "), F.col("_n").cast("string"),
         F.lit(" records rejected: "), F.col("_reason")))
     rows = g.select(
-        "load_id", F.col("load_id").alias("batch_id"),
+        "load_id", F.col("_number").alias("batch_id"),
         F.localtimestamp().alias("collection_time"),
         status.alias("status"), err.alias("error_message"),
         F.col("_ok").cast("int").alias("records_processed"),
@@ -63,14 +63,14 @@ def _log_rows(outcomes: DataFrame, store: Store, began: float) -> DataFrame:
 
 
 def _write(store: Store, source: str, outcomes: DataFrame, order: list[str], table: str,
-           rejects: str, reject_columns: list[str], began: float) -> None:
-    """Write ticks, rejects and log rows of ``outcomes`` (with ``load_id``) as one run; tick ids follow ``order``."""
-    outcomes.count()
+           rejects: str, reject_columns: list[str], logged: str, began: float) -> None:
+    """Write ticks, rejects and log rows (one per ``logged``) of ``outcomes`` as one run; tick ids follow ``order``."""
+    size = outcomes.count()
     ticks = outcomes.where("accepted").withColumn("created_at", F.current_timestamp()).orderBy(*order)
     store.write_run(source, outcomes.select("load_id"), {
         table: new_ids(ticks, store.max_id(table)),
         rejects: outcomes.where(~F.col("accepted")).select("load_id", *reject_columns),
-        "collection_logs": _log_rows(outcomes, store, began)})
+        "collection_logs": _log_rows(outcomes, store, logged, began)}, size)
 
 
 def collect_captures(store: Store, captures: DataFrame, load: tuple[str, int] | None = None,
@@ -87,7 +87,7 @@ def collect_captures(store: Store, captures: DataFrame, load: tuple[str, int] |
     load_id = F.col("capture_id") if number is None else F.lit(number)
     outcomes = capture_outcomes(captures).withColumn("load_id", load_id.cast("bigint")).persist(StorageLevel.MEMORY_AND_DISK)
     _write(store, source, outcomes, ["capture_id"], table, "capture_rejects",
-           ["capture_id", "url", "fetched_at", "price_raw", "reason"], began)
+           ["capture_id", "url", "fetched_at", "price_raw", "reason"], "load_id", began)
     accepted = outcomes.where("accepted").select("capture_id", *TICK_COLUMNS)
     outcomes.unpersist()
     return accepted
@@ -95,19 +95,20 @@ def collect_captures(store: Store, captures: DataFrame, load: tuple[str, int] |
 
 def load_staged_lines(store: Store, lines: DataFrame, load: tuple[str, int] | None = None,
                       table: str = "price_ticks") -> DataFrame:
-    """Parse staged lines, append accepted ticks, and write rejects and one log row per load.
+    """Parse staged lines, append accepted ticks, and write rejects and one log row per staging batch.
 
     Each staging batch is a load, so a batch loaded again replaces what it left
     before. A stream passes ``load``, its name and micro-batch number, so a batch
-    that lands in several files keeps all its lines. Returns the accepted rows with
+    that lands in several files keeps all its lines, with a log row for each
+    micro-batch that brought some. Returns the accepted rows with
     their batch id and line number; repeated lines each count.
     """
     began = time.time()
     source, number = load or ("staged", None)
     load_id = F.col("batch_id") if number is None else F.lit(number)
     parsed = parse_staged_lines(lines).withColumn("load_id", load_id.cast("bigint")).persist(StorageLevel.MEMORY_AND_DISK)
-    _write(store, source, parsed, ["batch_id", "line_no"], table, "staged_rejects",
-           ["batch_id", "line_no", "line", "reason"], began)
+    _write(store, source, parsed, ["batch_id", "line_no", "price_usd"], table, "staged_rejects",
+           ["batch_id", "line_no", "line", "reason"], "batch_id", began)
     accepted = parsed.where("accepted").select("batch_id", "line_no", *TICK_COLUMNS)
     parsed.unpersist()
     return accepted

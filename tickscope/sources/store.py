@@ -11,8 +11,10 @@ snapshot folder holding the tables as they were before any job ran:
   not any of its new rows were accepted: the run that held it is retired, and
   what else it held moves to the new run. Other runs are neither read nor
   rewritten.
-* Keyed tables (daily summaries, venues) are copied from the snapshot on
-  their first write and then rewritten one touched partition at a time.
+* Daily summaries are copied from the snapshot on their first write and then
+  rewritten one touched partition at a time.
+* Tables that are replaced whole (venues, alerts) are written as a new version
+  beside the old ones; readers take the newest complete version.
 
 A run that stops half-way leaves files that no reader looks at.
 """
@@ -21,7 +23,9 @@ from __future__ import annotations
 
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +36,7 @@ from tickscope.sources.tables import scan_table, table_path
 TICK_TABLES = ("price_ticks", "venue_ticks")
 LOADED_TABLES = (*TICK_TABLES, "collection_logs", "capture_rejects", "staged_rejects")
 LINEAGE_COLUMNS = {"batch_id": "bigint", "capture_id": "bigint", "line_no": "int"}
+SMALL_RUN = 1_000_000
 RUNS, LOADS = "store_runs", "store_loads"
 RUNS_SCHEMA = "run string, source string, replaces array<string>, max_ids map<string,bigint>"
 
@@ -147,10 +152,12 @@ class Store:
             return F.lit(0).cast("bigint")
         return self.read_ticks(name).select(F.coalesce(F.max("id"), F.lit(0)).cast("bigint")).scalar()
 
-    def write_run(self, source: str, loads: DataFrame, outputs: dict[str, DataFrame]) -> None:
+    def write_run(self, source: str, loads: DataFrame, outputs: dict[str, DataFrame], size: int) -> None:
         """Add the rows of ``outputs`` (by table, each with its ``load_id``) as one run.
 
         ``loads`` names every ``load_id`` of ``source`` that arrived, also those without rows.
+        ``size``, the rows that came in, decides how dates are dealt to tasks: opening a file per
+        date takes longest in a small run, so dates are spread; in a large one Spark balances the bytes.
         """
         run = f"{source}-{uuid.uuid4().hex}"
         loads = loads.select("load_id").distinct()
@@ -168,8 +175,12 @@ class Store:
         else:
             all_loads = loads
         max_ids = {}
-        for name, rows in outputs.items():
-            schema = loaded_schema(name)
+
+        def write(name: str) -> None:
+            if name == LOADS:
+                all_loads.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(index)
+                return
+            schema, rows = loaded_schema(name), outputs[name]
             if "date" in schema.names and "date" not in rows.columns:
                 rows = rows.withColumn("date", F.to_date("timestamp"))
             rows = rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
@@ -177,11 +188,17 @@ class Store:
             if replaced and self.has(name):
                 rows = rows.unionByName(self._loaded(name, replaced).drop("run").join(loads, "load_id", "left_anti"))
             by_date = "date" in schema.names
-            rows = rows.hint("rebalance", *(["date"] if by_date else [])).withColumn("run", F.lit(run))
+            if by_date and size < SMALL_RUN:
+                rows = rows.repartition(int(self.spark.conf.get("spark.sql.shuffle.partitions")), "date")
+            else:
+                rows = rows.hint("rebalance", *(["date"] if by_date else []))
+            rows = rows.withColumn("run", F.lit(run))
             rows.write.mode("append").partitionBy(*(["date"] if by_date else []), "run").parquet(self.path(name))
             if "id" in schema.names:
                 max_ids[name] = self._loaded(name, [run]).agg(F.max("id")).first()[0]
-        all_loads.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(index)
+
+        with ThreadPoolExecutor(len(outputs) + 1) as pool:
+            list(pool.map(inheritable_thread_target(write), [*outputs, LOADS]))
         line = self.spark.createDataFrame([(run, source, replaced, max_ids)], RUNS_SCHEMA)
         line.coalesce(1).write.mode("append").parquet(self.path(RUNS))
 
@@ -198,11 +215,23 @@ class Store:
         if self.has(name):
             schema = keyed_table_schema(name)
             reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-            return reader.parquet(self.path(name))
+            return reader.parquet(self._newest_version(name) or self.path(name))
         if self._snapshot_has(name):
             return scan_table(self.spark, self.snapshot, name)
         raise FileNotFoundError(f"no table {name} in {self.root} or its snapshot")
 
+    def _newest_version(self, name: str) -> str | None:
+        """Folder of the newest version that was written to its end."""
+        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(os.path.join(self.path(name), "version=*", "_SUCCESS"))
+        done = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern)
+        return max((d.getPath().getParent().toString() for d in done or []), default=None)
+
+    def replace_table(self, name: str, rows: DataFrame) -> None:
+        """Make ``rows``, which may come from the table itself, its whole content."""
+        newest = self._newest_version(name)
+        number = int(newest.rpartition("version=")[2].partition("-")[0]) + 1 if newest else 1
+        rows.write.parquet(os.path.join(self.path(name), f"version={number:09d}-{uuid.uuid4().hex}"))
+
     def ensure_copied(self, name: str, partition_by=(), transform=None) -> None:
         """Copy a snapshot table into the store before its first in-place rewrite."""
         if self.has(name) or not self._snapshot_has(name):
@@ -225,9 +254,3 @@ class Store:
     def create(self, name: str, rows: DataFrame) -> None:
         """Replace the whole (small) table with ``rows``."""
         rows.write.mode("overwrite").parquet(self.path(name))
-
-    def append(self, name: str, rows: DataFrame, partition_by=()) -> None:
-        w = rows.write.mode("append")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(self.path(name))

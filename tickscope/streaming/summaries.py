@@ -35,7 +35,7 @@ def stream_daily_summary(spark: SparkSession, source_dir: str, store: Store, che
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         load = F.lit(batch_id).cast("bigint").alias("load_id")
-        store.write_run(name, spark.range(1).select(load), {tick_table: batch.select("*", load)})
+        store.write_run(name, spark.range(1).select(load), {tick_table: batch.select("*", load)}, batch.count())
         touched = batch.select(*by, F.to_date("timestamp").alias("date")).distinct()
         dates = [r["date"] for r in touched.select("date").distinct().collect()]
         ticks = on_dates(store.read_ticks(tick_table), dates)
