@@ -90,7 +90,7 @@ def test_lines_equal_brute_force(spark, odd):
     for i, text in docs:
         kept = []
         for line in text.split("\n"):
-            if not line.strip() or not any(line == other or min(len(line), len(other)) >= 5 and edit_distance(line, other) <= 2
+            if not line.strip() or not any(line == other or edit_distance(line, other) <= min(2, min(len(line), len(other)) // 5)
                                            for other in seen):
                 kept.append(line)
             seen.append(line)
@@ -100,10 +100,12 @@ def test_lines_equal_brute_force(spark, odd):
     assert lines.drop_repeated_lines(odd.limit(0)).count() == 0
 
 
-def test_short_lines_are_compared_too(spark):
-    docs = [(1, "All rights reserved.\n\nOK\n \nIntro"), (2, "All rights reserved.\n\nOK\n \nno"), (3, "All right reserved\n\nIntros\nOutlook")]
+def test_short_lines_go_only_if_they_are_the_same(spark):
+    docs = [(1, "All rights reserved.\n\nMay 3\n12:45\n \nAll rights are reserved by us"),
+            (2, "All rights reserved.\n\nMay 9\n12:00\n \nAll rights are reserved by us."),
+            (3, "May 3\n$95\nAll right are reserved by us!")]
     got = lines.drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
-    assert {r.doc_id: r.text for r in got} == {1: docs[0][1], 2: "\n \nno", 3: "\nOutlook"}
+    assert {r.doc_id: r.text for r in got} == {1: docs[0][1], 2: "\nMay 9\n12:00\n ", 3: "$95\nAll right are reserved by us!"}
 
 
 def test_simhash_groups_equal_all_pairs(spark, odd):

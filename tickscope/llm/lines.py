@@ -1,7 +1,9 @@
 """Removal of repeated and nearly repeated lines across a corpus, in DataFrame functions only.
 
-A line goes if an earlier line (by ``doc_id``, then position) is the same or at
-most ``max_edits`` character edits away. Exact repeats are folded by hash. For
+A line goes if an earlier line (by ``doc_id``, then position) is the same or a few
+character edits away: one edit for every ``chars_per_edit`` characters of the shorter
+line, ``max_edits`` at most. So short lines, in which an edit changes what they say
+("May 3", "May 9"), only go if they are exactly the same. Exact repeats are folded by hash. For
 the others, a line is split into ``max_edits + 1`` segments: two lines within
 the threshold share at least one segment unchanged, at nearly the same place.
 Each line therefore offers its own segments and looks up the substrings of
@@ -9,10 +11,7 @@ itself that can be a segment of a line of its length or up to ``max_edits``
 shorter. Lines that meet are verified by a banded edit distance.
 
 Lines are judged on the input, not on what is left of it. Exact repeats go
-whatever their length. Lines shorter than ``min_chars`` or too short to be split
-into segments are not compared by edits: any two lines of ``max_edits`` characters
-are within the threshold, whatever they say. Blank lines stay, as they part
-paragraphs.
+whatever their length. Blank lines stay, as they part paragraphs.
 NULL and empty texts come back unchanged. Rows that repeat both ``doc_id`` and
 ``text`` are one document.
 """
@@ -27,6 +26,7 @@ from tickscope.llm._tables import read
 from tickscope.session import checkpoint_root
 
 MAX_EDITS = 2
+CHARS_PER_EDIT = 20
 FREQUENT = 10_000
 
 
@@ -61,11 +61,9 @@ def _lines(documents: DataFrame) -> DataFrame:
 def _meeting_lines(lines: DataFrame, copied: DataFrame, max_edits: int) -> DataFrame:
     """``id`` and ``key`` of the lines that share a segment with another line.
 
-    Every key is shuffled once. A line that makes up over ``1 / FREQUENT`` of the copied lines offers its
-    keys at its first place only, so it cannot fill a task. There are fewer than ``FREQUENT`` such lines.
+    Every key is shuffled once. A frequent line offers its keys at its first place only, so it cannot fill a task.
     """
-    total = copied.agg(F.sum("n")).first()[0] or 0
-    frequent = copied.where(F.col("n") > total / FREQUENT).select("id", F.col("first").alias("only"))
+    frequent = copied.where("frequent").select("id", F.col("first").alias("only"))
     offered = lines.join(F.broadcast(frequent), "id", "left").where("only IS NULL OR place = only")
     keys = _segment_keys(offered, max_edits)
     group = W.partitionBy("key")
@@ -73,7 +71,7 @@ def _meeting_lines(lines: DataFrame, copied: DataFrame, max_edits: int) -> DataF
             .where("any_own AND low <> high").select("id", "key").distinct())
 
 
-def repeated_lines(documents: DataFrame, min_chars: int = 0, max_edits: int = MAX_EDITS) -> DataFrame:
+def repeated_lines(documents: DataFrame, chars_per_edit: int = CHARS_PER_EDIT, max_edits: int = MAX_EDITS) -> DataFrame:
     """``doc_id``, ``copy`` and the positions ``gone`` of the lines that an earlier line repeats."""
     checkpoint_root(documents.sparkSession)
     lines = (_lines(documents).withColumn("id", F.xxhash64("line"))
@@ -81,7 +79,10 @@ def repeated_lines(documents: DataFrame, min_chars: int = 0, max_edits: int = MA
     places = lines.select("id", "place")
     copied = (places.groupBy("id").agg(F.min("place").alias("first"), F.count("*").alias("n"))
               .where("n > 1").checkpoint())
-    divisible = lines.where(F.length("line") >= max(min_chars, max_edits + 1))
+    # those that make up over 1 / FREQUENT of the copied lines: fewer than FREQUENT
+    total = copied.agg(F.sum("n")).first()[0] or 0
+    copied = copied.withColumn("frequent", F.col("n") > total / FREQUENT)
+    divisible = lines.where(F.length("line") >= max(chars_per_edit, max_edits + 1))
     meeting = _meeting_lines(divisible, copied, max_edits).checkpoint()
 
     met = meeting.select("id").distinct().join(copied, "id", "left")
@@ -95,11 +96,16 @@ def repeated_lines(documents: DataFrame, min_chars: int = 0, max_edits: int = MA
              .select("at.id", F.struct("doc_id", "copy", "at.pos").alias("place"), F.col("lines")[F.col("at.pos")].alias("line")))
     near = found.join(meeting, "id").select("key", "id", "place", "line")
     earlier = near.select(F.col("key").alias("other_key"), F.col("place").alias("other_place"), F.col("line").alias("other"))
+    allowed = F.least(F.length("line"), F.length("other")) / chars_per_edit
     edited = near.join(earlier, (F.col("key") == F.col("other_key")) & (F.col("other_place") < F.col("place"))
-                       & (F.levenshtein("line", "other", max_edits) >= 0), "left_semi").select("id").distinct()
-
-    repeats = copied.join(edited.withColumn("edited", F.lit(True)), "id", "full")
-    return (places.join(repeats, "id").where("edited OR place <> first")
+                       & F.levenshtein("line", "other", max_edits).between(0, allowed), "left_semi").select("id").distinct()
+
+    repeats = copied.join(edited.withColumn("edited", F.lit(True)), "id", "full").select(
+        "id", "first", F.coalesce("edited", F.lit(False)).alias("edited"), F.coalesce("frequent", F.lit(False)).alias("frequent")).checkpoint()
+    # the places of frequent lines stay where they are; the others meet their line in a shuffle
+    often = places.join(F.broadcast(repeats.where("frequent")), "id")
+    seldom = places.join(F.broadcast(repeats.where("frequent").select("id")), "id", "left_anti").join(repeats.where("NOT frequent"), "id")
+    return (often.unionByName(seldom).where("edited OR place <> first")
             .groupBy("place.doc_id", "place.copy").agg(F.collect_set("place.pos").alias("gone")))
 
 
@@ -110,9 +116,9 @@ def _same_document(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
     return left.join(right, same, how).drop("right_id", "right_copy")
 
 
-def drop_repeated_lines(documents: DataFrame, min_chars: int = 0, max_edits: int = MAX_EDITS) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, chars_per_edit: int = CHARS_PER_EDIT, max_edits: int = MAX_EDITS) -> DataFrame:
     """``documents`` with the repeated lines cut out of ``text``; all rows and columns stay."""
-    return _without_lines(documents, repeated_lines(documents, min_chars, max_edits)).select(*documents.columns)
+    return _without_lines(documents, repeated_lines(documents, chars_per_edit, max_edits)).select(*documents.columns)
 
 
 def _without_lines(documents: DataFrame, repeated: DataFrame) -> DataFrame:
