@@ -2,9 +2,10 @@
 
 A return needs the previous tick in ``(timestamp, id)`` order across the whole
 series. A window ordered over the whole series would put every tick of a
-series into one task. Instead the lag runs within ``(series, hour)`` windows,
-and the first tick of each hour takes the last price of the series' previous
-non-empty hour from a small table with one row per series-hour. That table
+series into one task. Instead the lag runs within windows of one series and
+one span of time: an hour, or a minute or second where some hour or minute of a series holds more
+than ``SPAN_ROWS`` ticks. The first tick of each span takes the last price of the series' previous
+non-empty span from a small table with one row per series and span. That table
 joins back on the same keys the window partitioned by, so only the small
 side moves; Spark broadcasts it when its measured size is small enough
 (adaptive execution) and shuffle-joins it otherwise.
@@ -21,6 +22,9 @@ from tickscope.operators._common import PRICE, TS, cutoff_of, day_of, keys, last
 from tickscope.schemas import MEAN_RETURN, RETURN
 
 
+SPAN_ROWS = 5_000_000
+
+
 def with_percent_return(df: DataFrame, price: str = PRICE, prev: str = "_prev",
                         out: str = "price_change") -> DataFrame:
     """Adds ``100 * r`` with ``r = (price - prev) / prev`` rounded half away from zero to 14 places.
@@ -35,16 +39,30 @@ def time_bucket(seconds: int, ts: str = TS) -> F.Column:
     return F.floor(F.timestamp_diff("SECOND", F.expr(EPOCH_NTZ), F.col(ts)) / F.lit(seconds)).cast("bigint")
 
 
-def with_previous_price(ticks: DataFrame, by=(), bucket_seconds: int = 3600) -> DataFrame:
+def span_seconds(ticks: DataFrame, by=()) -> int:
+    """The widest span of 3600, 60 or 1 seconds in which no series has more than ``SPAN_ROWS`` ticks.
+
+    Counted per minute and then per hour, so tasks send a number per series and minute.
+    """
+    by = keys(by)
+    minutes = ticks.groupBy(*by, time_bucket(60).alias("_minute")).agg(F.count("*").alias("_n"))
+    hours = minutes.groupBy(*by, F.floor(F.col("_minute") / 60).alias("_hour")).agg(
+        F.sum("_n").alias("_hourly"), F.max("_n").alias("_n"))
+    hourly, minutely = hours.agg(F.max("_hourly"), F.max("_n")).first()
+    return 3600 if (hourly or 0) <= SPAN_ROWS else 60 if minutely <= SPAN_ROWS else 1
+
+
+def with_previous_price(ticks: DataFrame, by=(), bucket_seconds: int | None = None) -> DataFrame:
     """Adds ``_prev``: the price of the series' previous tick in ``(timestamp, id)`` order.
 
-    The lag runs inside ``(series, bucket)`` windows (an hour by default, so
-    even a very busy series-day is split 24 ways). The first tick of each
+    The lag runs inside ``(series, bucket)`` windows, as wide as ``span_seconds``
+    finds unless given. The first tick of each
     bucket takes the last price of the series' previous non-empty bucket from
     a table with one row per series-bucket, lagged per series. That table is
     bounded by the calendar, not by the tick volume: ten years of one series
-    are under 90,000 rows, so ordering one series' buckets in one task is cheap.
+    are under 90,000 hours, so ordering one series' buckets in one task is cheap.
     """
+    bucket_seconds = bucket_seconds or span_seconds(ticks, by)
     by = keys(by)
     t = ticks.withColumn("_bucket", time_bucket(bucket_seconds))
     in_bucket = t.withColumn(
@@ -57,12 +75,12 @@ def with_previous_price(ticks: DataFrame, by=(), bucket_seconds: int = 3600) ->
             .drop("_prev_in", "_prev_close", "_bucket"))
 
 
-def tick_returns(ticks: DataFrame, by=(), bucket_seconds: int = 3600) -> DataFrame:
+def tick_returns(ticks: DataFrame, by=(), bucket_seconds: int | None = None) -> DataFrame:
     """Every tick with ``price_change``, its percent change from the series' previous tick.
 
     Returns cross midnight and empty days; the first tick has none.
-    ``bucket_seconds`` sets the lag windows' width: a narrower bucket splits a
-    very dense series over more tasks, at the price of a larger carry table.
+    ``bucket_seconds`` sets the lag windows' width instead of measuring it: a narrower bucket
+    splits a very dense series over more tasks, at the price of a larger carry table.
     """
     by = keys(by)
     prev = with_previous_price(ticks.select("id", *by, TS, PRICE), by, bucket_seconds)
@@ -81,7 +99,7 @@ def _mean_returns(grouped) -> DataFrame:
     return with_exact_mean(agg, "_sum", "_n", 12, 16, MEAN_RETURN, "avg_change", total_int_digits=20)
 
 
-def windowed_returns(ticks: DataFrame, as_of, lookback="30d", by=(), bucket_seconds: int = 3600) -> DataFrame:
+def windowed_returns(ticks: DataFrame, as_of, lookback="30d", by=(), bucket_seconds: int | None = None) -> DataFrame:
     """Returns computed only among ticks inside the window (the window's first tick has none)."""
     src = since(ticks, cutoff_of(as_of, lookback))
     return tick_returns(src, by, bucket_seconds)
