@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -161,6 +162,47 @@ def test_frame_parts_between_paragraphs_do_not_end_the_main_text(part, piece):
     assert content.main_text(page, {}) == f"{before}\n{after}"
 
 
+PROSE = "Some words of the main text."
+
+
+@pytest.mark.parametrize("page, text", [
+    (f"<p title=it's>{PROSE}</p><p>Don't stop.</p><p class=\"a\"\">{PROSE}</p>", f"{PROSE}\nDon't stop.\n{PROSE}"),
+    (f"<article><p>{PROSE * 9}</p><div class='block ad'>{PROSE}</div><div id=reader class=comments>{PROSE}</div></article>", PROSE * 9),
+    (f"<article><p>{PROSE}</p><div class=social-science>Science.</div><div id=related-work>Work.</div></article>", f"{PROSE}\nScience.\nWork."),
+    (f"<nav>home</nav><div class=post><p>{PROSE}</p><table><tr><td>1</td><td>2</td></tr><tr><td>3</td></tr></table></div><footer>x</footer>",
+     f"{PROSE}\n1\n2\n3"),
+    (f"<div class=adSlot2>{PROSE}</div><article><p>{PROSE}</article>", PROSE)])
+def test_whole_article_and_nothing_else(page, text):
+    assert content.main_text(f"<html><body>{page}</body></html>", {}) == text
+
+
+def test_region_has_the_greatest_sum(monkeypatch):
+    rng = random.Random(8)
+    for _ in range(200):
+        scores = {("w", str(i)): rng.choice([-3.0, -1.0, 1.0, 2.0]) for i in range(rng.randint(1, 12))}
+        found = [("w", key, i, key) for i, (_, key) in enumerate(scores)]
+        monkeypatch.setattr(content, "tokens", lambda page, found=found: (found, []))
+        values = list(scores.values())
+        best = max([0, *(sum(values[a:b]) for a in range(len(values)) for b in range(a + 1, len(values) + 1))])
+        kept = [scores["w", line] for line in content.main_text("", scores).splitlines()]
+        regions = [values[a:b] for a in range(len(values)) for b in range(a, len(values) + 1) if sum(values[a:b]) == best]
+        assert kept in [[v for v in region if v > 0] for region in regions]
+
+
+def test_long_pages_take_linear_time():
+    began = time.perf_counter()
+    content.main_text("<div>" * 30000 + "</form>" * 40000 + "</div>" * 30000, {})
+    assert time.perf_counter() - began < 3
+
+
+def test_pages_of_every_kind_give_a_row(spark):
+    schema = "page_id long, url string, html string, text string, n_chars int"
+    pages = spark.createDataFrame([(1, None, None, "x", 0), (2, "u", "", "x", 0), (None, "u", f"<p>{PROSE}", "x", 0), (2, "u", "<", "x", 0)], schema)
+    rows = content.extract_text(pages, {}).collect()
+    assert sorted(((r.page_id or 0), r.text, r.n_chars) for r in rows) == [(0, PROSE, 28), (1, "", 0), (2, "", 0), (2, "<", 1)]
+    assert content.extract_text(pages.limit(0), {}).count() == 0
+
+
 def test_token_counts_equal_plain_dynamic_programming(spark, odd, ranks):
     counter = token_counts.UnigramCounter(ranks)
     words = {" the", " then", " theory", "ß", "aaaaaaaaaa", " rethinking", " rethought", "\n\n"}

@@ -31,27 +31,40 @@ from tickscope.llm._tables import map_batches, read
 SAMPLE_PAGES = 1000
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|title|textarea|svg)\b.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<[!?][^>]*(?:>|\Z)|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)"
+    r"|<[!?][^>]*(?:>|\Z)|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attrs>(?:=\s*+(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))|[^>])*+)(?:>|\Z)"
     r"|(?P<text>[^<]+|<)", re.DOTALL | re.IGNORECASE)
-NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*[\"']?([^\"'>\s]+)", re.IGNORECASE)
+NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)|'([^']*)|([^\s\"'>]+))", re.IGNORECASE)
 # Elements that start a new block of text, and those that can hold a part of the page's frame.
 BLOCKS = set("p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd div section article main header footer nav aside form table tr td th "
              "blockquote pre figure figcaption hr body address fieldset".split())
 HOLDERS = set("article main section div header footer nav aside form figure body table fieldset button select".split())
-# Holders that are never main text, for those that the labelled pages do not show.
-FRAME = re.compile(r"^(nav|header|footer|aside|form|button|select|fieldset)\b|\.(.*[-_])?(ads?|advert\w*|banner|sponsor\w*|"
-                   r"cookies?|consent|notice|popup|comments?|menu|nav|sidebar|footer|share|social|related|promo)([-_].*)?$", re.IGNORECASE)
+# Holders that are never main text, for those that the labelled pages do not show: by element, or by a class, id
+# or role made of words for the frame and words for a place or shape ("left-sidebar", "adSlot2", not "social-science").
+FRAME_TAGS = set("nav header footer aside form button select fieldset".split())
+FRAME_WORDS = set("ad ads advert adverts advertisement advertising banner sponsor sponsored sponsors cookie cookies consent notice popup "
+                  "comment comments menu nav navbar navigation breadcrumb breadcrumbs sidebar footer share sharing social related promo "
+                  "newsletter complementary contentinfo search".split())
+PLAIN_WORDS = set("left right top bottom upper lower inner outer site page global main primary secondary user reader box block wrapper wrap "
+                  "container holder list area section panel widget bar button buttons link links item items row column col module slot unit "
+                  "post posts article articles story stories news icon icons".split())
+WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Those that never wrap the main text, however much text they hold.
 ALWAYS_FRAME = {"nav", "header", "footer", "aside", "button", "select"}
 
 
-def _frame_parts(keys: list[str], parents: list[int], words: list[int]) -> list[bool]:
+def _names_frame(name: str) -> bool:
+    words = {word.lower() for word in WORD.findall(name)}
+    return bool(words & FRAME_WORDS) and words <= FRAME_WORDS | PLAIN_WORDS
+
+
+def _frame_parts(frame: list[bool], keys: list[str], parents: list[int], words: list[int]) -> list[bool]:
     """By holder, parents first: whether it is a part of the frame. ``words`` counts text outside links.
 
+    ``frame`` tells which holders are by their element or names.
+
     A name such as ``form.aspnetForm`` or ``div.with-sidebar`` may also belong to a wrapper of the main
     text: a holder around the longest article or main element, or with most of the text, is no frame.
     """
-    frame = [FRAME.search(key) is not None for key in keys]
     tags = [key.split(".")[0] for key in keys]
     home = 0
     for tag in ("main", "article"):
@@ -68,16 +81,20 @@ def _frame_parts(keys: list[str], parents: list[int], words: list[int]) -> list[
     return frame
 
 
-def tokens(page: str | None) -> list[tuple[str, str, int, str]]:
+def tokens(page: str | None) -> tuple[list[tuple[str, str, int, str]], list[tuple[str, int, int]]]:
     """``(kind, key, block, text)`` in page order: kind ``w`` for text, ``t`` for tags, ``x`` for both in the frame.
 
+    With them come the element, first token and end of every holder but the body.
+
     Parts of the frame never go into the text. Inside a container of content, an advertisement between
     paragraphs say, they do not count for the region either. On the level of the page, beside its
     navigation or footer, such a part starts with a token of kind ``f``, which sets stray words apart.
     """
     found, block, linked = [], 0, False
-    keys, parents, words = ["body"], [-1], [0]
+    keys, parents, words, named = ["body"], [-1], [0], [False]
     holders = [0]
+    starts, ends = [0], [-1]
+    opened: Counter[str] = Counter()
     for match in TOKEN.finditer(page or ""):
         text, tag = match["text"], (match["tag"] or "").lower()
         if text:
@@ -87,8 +104,8 @@ def tokens(page: str | None) -> list[tuple[str, str, int, str]]:
         elif tag:
             if tag == "a":
                 linked = not match["close"] and "href" in match["attrs"].lower()
-            name = NAMED.search(match["attrs"])
-            key = f"{tag}.{name[1]}" if name and tag in HOLDERS else tag
+            names = [n for found_in in NAMES.findall(match["attrs"]) for n in "".join(found_in).split()] if tag in HOLDERS else []
+            key = f"{tag}.{names[0]}" if names else tag
             if tag in BLOCKS:
                 block += 1
             if tag in HOLDERS:
@@ -97,18 +114,24 @@ def tokens(page: str | None) -> list[tuple[str, str, int, str]]:
                     holders.append(len(keys))
                     keys.append(key)
                     words.append(0)
-                else:
-                    at = next((i for i in range(len(holders) - 1, 0, -1) if keys[holders[i]].split(".")[0] == tag), None)
-                    if at is not None:
-                        found.append(("t", "/" + keys[holders[at]], block, "", holders[-1]))
-                        del holders[at:]
-                        continue
+                    named.append(tag in FRAME_TAGS or any(map(_names_frame, names)))
+                    starts.append(len(found))
+                    ends.append(-1)
+                    opened[tag] += 1
+                elif opened[tag]:
+                    at = next(i for i in range(len(holders) - 1, 0, -1) if keys[holders[i]].split(".")[0] == tag)
+                    found.append(("t", "/" + keys[holders[at]], block, "", holders[-1]))
+                    for closed in holders[at:]:
+                        ends[closed] = len(found)
+                        opened[keys[closed].split(".")[0]] -= 1
+                    del holders[at:]
+                    continue
             found.append(("t", match["close"] + key, block, "", holders[-1]))
 
     own = words[:]
     for i in range(len(keys) - 1, 0, -1):
         words[parents[i]] += words[i]
-    frame = _frame_parts(keys, parents, words)
+    frame = _frame_parts(named, keys, parents, words)
     tags = [key.split(".")[0] for key in keys]
     page_level = {i for i, tag in enumerate(tags) if tag == "body"} | {p for p, tag in zip(parents, tags) if tag in ("nav", "header", "footer")}
     content: list[bool] = []
@@ -125,7 +148,7 @@ def tokens(page: str | None) -> list[tuple[str, str, int, str]]:
             kind = "f" if part in apart else "x"
             apart.discard(part)
         out.append((kind, key, block, text))
-    return out
+    return out, [(tag, start, end if end >= 0 else len(found)) for tag, start, end in zip(tags, starts, ends)][1:]
 
 
 def train_weights(pages: list[str]) -> dict[tuple[str, str], float]:
@@ -133,7 +156,7 @@ def train_weights(pages: list[str]) -> dict[tuple[str, str], float]:
     inside, outside = Counter(), Counter()
     for page in pages:
         depth = 0
-        for kind, key, _, text in tokens(page):
+        for kind, key, _, text in tokens(page)[0]:
             name = key.lstrip("/").split(".")[0]
             if kind == "t" and name == "article":
                 depth += -1 if key[0] == "/" else 1
@@ -155,8 +178,12 @@ def _weight(weights: dict[tuple[str, str], float], kind: str, key: str) -> float
 
 
 def main_text(page: str | None, weights: dict[tuple[str, str], float]) -> str:
-    """The text of the highest-scoring region, without its parts that score negative."""
-    found = tokens(page)
+    """The text of the highest-scoring region, without its parts that score negative.
+
+    What is short and full of tags, such as a table of figures, scores low at the region's edge. So the region
+    is extended to the end of the innermost element that holds it, and to the whole of an article.
+    """
+    found, elements = tokens(page)
     best = total = 0.0
     start, region = 0, (0, 0)
     scores = []
@@ -168,6 +195,9 @@ def main_text(page: str | None, weights: dict[tuple[str, str], float]) -> str:
         total += score
         if total > best:
             best, region = total, (start, i + 1)
+    around = min((e for e in elements if e[1] <= region[0] and region[1] <= e[2]), key=lambda e: e[2] - e[1], default=None)
+    if around and best:
+        region = (around[1] if around[0] in ("article", "main") else region[0], around[2])
     blocks: dict[int, list[str]] = {}
     for (kind, key, block, text), score in zip(found[slice(*region)], scores[slice(*region)]):
         if not text:
