@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tickscope.operators import bars, quality, returns, series
 from tickscope.plans.analytics import register_views
+from tickscope.plans.audits import audit_rules
+from tickscope.schemas import PRICE_TICKS
 from tickscope.session import new_work_dir
 
 SCHEMA = "id bigint, timestamp timestamp_ntz, price_usd decimal(20,8), exchange_id bigint"
@@ -95,3 +97,26 @@ def test_unknown_venues_and_repeated_keys(spark, ticks):
     assert rows(quality.check_unique(venues, ["id"])) == [(2, 2)]
     assert rows(quality.check_unique(venues, ["name"])) == [("One", 2)]
     assert rows(quality.check_unique(venues, ["id", "name"])) == []
+
+
+def test_declared_rules_of_price_ticks(spark):
+    """Ticks as another system may deliver them, with text for prices."""
+    delivered = spark.createDataFrame(
+        [(1, at(1, 1), "5.5", None), (1, at(1, 1), "1000000000000", None), (2, None, "x", "1.23456"), (None, at(1, 1), None, "1000000")],
+        "id bigint, timestamp timestamp_ntz, price_usd string, change_24h string").selectExpr(
+        "*", "0L AS market_cap", "0L AS volume_24h", "current_timestamp() AS created_at")
+    assert sorted(rows(quality.violations(delivered, PRICE_TICKS, {})), key=str) == sorted([
+        ("id", "unique", 1), ("id", "unique", 1), ("price_usd", "range", 1), ("timestamp", "not_null", 2), ("price_usd", "range", 2),
+        ("id", "not_null", None), ("price_usd", "not_null", None), ("change_24h", "range", None)], key=str)
+
+
+def test_audit_counts_every_rule(spark, ticks):
+    venues = spark.createDataFrame([(1, "é" * 100, "u" * 256), (2, "é" * 101, None), (2, "One", ""), (None, "One", None)],
+                                   "id bigint, name string, website_url string").selectExpr("*", "'x' AS api_endpoint")
+    folder = f"{new_work_dir(spark, 'audit')}/found"
+    counts = {r[:3]: r[3:] for r in rows(audit_rules({"exchanges": venues, "venue_ticks": ticks}, folder))}
+    assert {k: v[1] for k, v in counts.items() if v[1]} == {
+        ("exchanges", "id", "not_null"): 1, ("exchanges", "id", "unique"): 2, ("exchanges", "name", "unique"): 2,
+        ("exchanges", "name", "length"): 1, ("exchanges", "website_url", "length"): 1, ("venue_ticks", "exchange_id", "foreign_key"): 1}
+    assert len(counts) == 13 and {v[0] for k, v in counts.items() if k[0] == "exchanges"} == {4}
+    assert spark.read.parquet(folder).count() == 8

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
+from pyspark.sql import types as T
 
 
 def check_constraints(df: DataFrame, rules: Sequence[tuple[str, Column]], key: str = "id") -> DataFrame:
@@ -71,3 +71,52 @@ def check_foreign_key(child: DataFrame, parent: DataFrame, child_col: str, paren
     """
     p = parent.select(F.col(parent_col).alias("_parent_key")).where(F.col("_parent_key").isNotNull()).distinct()
     return child.join(p, child[child_col] == p["_parent_key"], "left_anti")
+
+
+# -- rules declared with a schema -----------------------------------------------
+
+def declared_rules(schema: T.StructType, given: T.StructType | None = None) -> list[tuple[str, str]]:
+    """(column, rule) of every rule that ``schema`` declares.
+
+    A decimal column declares its ``range`` as well. As a column of that very type cannot break it,
+    it is listed only for columns that ``given``, the schema of the rows at hand, has in another type.
+    """
+    names = {"unique": "unique", "domain": "domain", "max_length": "length", "references": "foreign_key"}
+    rules = []
+    for f in schema.fields:
+        rules += [(f.name, "not_null")] if not f.nullable else []
+        rules += [(f.name, rule) for key, rule in names.items() if key in f.metadata]
+        if isinstance(f.dataType, T.DecimalType) and given is not None and given[f.name].dataType != f.dataType:
+            rules.append((f.name, "range"))
+    return rules
+
+
+def violations(rows: DataFrame, schema: T.StructType, tables: dict[str, DataFrame], key: str = "id") -> DataFrame:
+    """``column_name``, ``rule`` and ``key`` of every row of ``rows`` that breaks a declared rule.
+
+    Of a repeated value every row is listed. A NULL breaks ``not_null`` only. Text compares exactly and
+    its length counts characters. ``tables`` holds the tables that foreign keys refer to.
+    """
+    rules = declared_rules(schema, rows.schema)
+    broken, found = [], []
+    for column, rule in rules:
+        value, meta = F.col(column), schema[column].metadata
+        named = [F.lit(column).alias("column_name"), F.lit(rule).alias("rule")]
+        present = rows.where(value.isNotNull())
+        if rule == "unique":
+            repeated = present.groupBy(column).count().where("count > 1")
+            found.append(rows.join(repeated, column, "left_semi").select(*named, key))
+        elif rule == "foreign_key":
+            found.append(check_foreign_key(present, tables[meta["references"]], column).select(*named, key))
+        else:
+            breaks = {"not_null": value.isNull(),
+                      "domain": ~value.isin(meta.get("domain", [])),
+                      "length": F.char_length(value) > meta.get("max_length", 0),
+                      "range": value.isNotNull() & value.try_cast(schema[column].dataType).isNull()}[rule]
+            broken.append(F.when(breaks, F.struct(*named)))
+    if broken:
+        found.append(rows.select(F.explode(F.array_compact(F.array(*broken))).alias("_b"), key).select("_b.*", key))
+    out = rows.select(F.lit("").alias("column_name"), F.lit("").alias("rule"), key).limit(0)
+    for part in found:
+        out = out.unionByName(part)
+    return out

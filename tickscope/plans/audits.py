@@ -1,4 +1,4 @@
-"""Checks of the collected data and comparisons across venues."""
+"""Checks of the collected data against its history, its declared rules and other venues."""
 
 from __future__ import annotations
 
@@ -10,7 +10,9 @@ from tickscope.functions.decimals import with_ratio
 from tickscope.operators import bars
 from tickscope.operators._common import last_value
 from tickscope.operators.alerts import fires
-from tickscope.schemas import SUMMARY_MEASURES
+from tickscope.operators.quality import declared_rules, violations
+from tickscope.schemas import SUMMARY_MEASURES, TABLES
+from tickscope.session import new_work_dir
 from tickscope.sources.tables import scan_table
 
 
@@ -71,3 +73,32 @@ def venue_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = with_ratio(joined, wide(F.col("price_usd") - F.col("market_price")), wide(F.col("market_price")), 9, 6, 4,
                         T.DecimalType(10, 4), "deviation_percent")
     return joined.select(_hour("h").alias("hour"), "exchange_id", "name", "price_usd", "market_price", "deviation_percent")
+
+
+AUDITED = ("price_ticks", "daily_summaries", "price_alerts", "exchanges", "venue_ticks")
+
+
+def audit_rules(tables: dict[str, DataFrame], folder: str) -> DataFrame:
+    """Rows checked and violations of every rule that the schemas of ``tables`` declare, also where none breaks it.
+
+    The violations themselves (table_name, column_name, rule, id) are written to ``folder`` first and counted there.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    found = checked = None
+    for name, rows in tables.items():
+        table = F.lit(name).alias("table_name")
+        listed = violations(rows, TABLES[name], tables).select(table, "column_name", "rule", "id")
+        total = rows.agg(F.count("*").alias("rows_checked")).select(table, "rows_checked")
+        found = listed if found is None else found.unionAll(listed)
+        checked = total if checked is None else checked.unionAll(total)
+    found.write.parquet(folder)
+    counts = spark.read.parquet(folder).groupBy("table_name", "column_name", "rule").agg(F.count("*").alias("violations"))
+    rules = spark.createDataFrame([(name, *rule) for name, rows in tables.items() for rule in declared_rules(TABLES[name], rows.schema)],
+                                  "table_name string, column_name string, rule string")
+    return (rules.join(checked, "table_name").join(counts, ["table_name", "column_name", "rule"], "left")
+            .select("table_name", "column_name", "rule", "rows_checked", F.coalesce("violations", F.lit(0)).cast("long").alias("violations")))
+
+
+def check_declared_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit the stored tables against their declared schemas."""
+    return audit_rules({name: scan_table(spark, data_dir, name) for name in AUDITED}, new_work_dir(spark, "violations"))

@@ -4,6 +4,10 @@ One ``StructType`` per table, so every read binds columns by name and type
 instead of inferring them. Event times are zoneless wall-clock times
 (``timestamp_ntz``); audit instants (``created_at``, ``updated_at``,
 ``triggered_at``) are ``timestamp``. Prices are ``decimal(20,8)``.
+
+A column that may not be NULL is declared so; its metadata holds the other rules:
+``unique``, ``domain`` (the values allowed), ``max_length`` in characters and
+``references`` (the table whose ``id`` it names). ``operators.quality`` checks them.
 """
 
 from __future__ import annotations
@@ -18,12 +22,12 @@ MEAN_RETURN = T.DecimalType(34, 16)
 MARKET_CAP_MEAN = T.DecimalType(33, 12)
 
 
-def _f(name: str, dtype: T.DataType, nullable: bool = True) -> T.StructField:
-    return T.StructField(name, dtype, nullable)
+def _f(name: str, dtype: T.DataType, nullable: bool = True, **rules: object) -> T.StructField:
+    return T.StructField(name, dtype, nullable, rules or None)
 
 
 PRICE_TICKS = T.StructType([
-    _f("id", T.LongType(), False),
+    _f("id", T.LongType(), False, unique=True),
     _f("timestamp", T.TimestampNTZType(), False),
     _f("price_usd", PRICE, False),
     _f("change_24h", CHANGE),
@@ -33,8 +37,8 @@ PRICE_TICKS = T.StructType([
 ])
 
 VENUE_TICKS = T.StructType([
-    _f("id", T.LongType(), False),
-    _f("exchange_id", T.LongType(), False),
+    _f("id", T.LongType(), False, unique=True),
+    _f("exchange_id", T.LongType(), False, references="exchanges"),
     _f("timestamp", T.TimestampNTZType(), False),
     _f("price_usd", PRICE, False),
     _f("volume_24h", T.LongType()),
@@ -42,10 +46,10 @@ VENUE_TICKS = T.StructType([
 ])
 
 EXCHANGES = T.StructType([
-    _f("id", T.LongType(), False),
-    _f("name", T.StringType(), False),
-    _f("website_url", T.StringType()),
-    _f("api_endpoint", T.StringType()),
+    _f("id", T.LongType(), False, unique=True),
+    _f("name", T.StringType(), False, unique=True, max_length=100),
+    _f("website_url", T.StringType(), max_length=255),
+    _f("api_endpoint", T.StringType(), max_length=255),
     _f("is_active", T.BooleanType()),
     _f("created_at", T.TimestampType()),
     _f("updated_at", T.TimestampType()),
@@ -65,8 +69,8 @@ STAGED_LINES = T.StructType([
 ])
 
 PRICE_ALERTS = T.StructType([
-    _f("id", T.LongType(), False),
-    _f("alert_type", T.StringType(), False),
+    _f("id", T.LongType(), False, unique=True),
+    _f("alert_type", T.StringType(), False, domain=["ABOVE", "BELOW"]),
     _f("target_price", PRICE, False),
     _f("is_active", T.BooleanType()),
     _f("created_at", T.TimestampType()),
@@ -74,8 +78,8 @@ PRICE_ALERTS = T.StructType([
 ])
 
 DAILY_SUMMARIES = T.StructType([
-    _f("id", T.LongType(), False),
-    _f("date", T.DateType(), False),
+    _f("id", T.LongType(), False, unique=True),
+    _f("date", T.DateType(), False, unique=True),
     _f("opening_price", PRICE, False),
     _f("closing_price", PRICE, False),
     _f("highest_price", PRICE, False),
