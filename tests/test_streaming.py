@@ -4,10 +4,14 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pytest
+
+from tickscope.plans.ingest import collect_captures, uncollected
 from tickscope.plans.summaries import stored_summaries
 from tickscope.session import new_work_dir
+from tickscope.sources.captures import read_page_files
 from tickscope.sources.store import Store
-from tickscope.streaming.ingest import collected_ticks, stream_collect_pages
+from tickscope.streaming.ingest import collected_ticks, stream_collect_pages, stream_load_staged_csv
 from tickscope.streaming.latest import stream_check_alerts
 from tickscope.streaming.summaries import stream_daily_summary
 
@@ -40,6 +44,40 @@ def test_page_stream_collects_new_files_after_a_restart(spark):
     assert {r.market_cap for r in collected_ticks(store).collect()} == {13, None}
 
 
+def test_pages_stream_as_they_are_read(spark):
+    """Made-up pages, two of them empty and one in a folder of its own."""
+    work = new_work_dir(spark, "every-page")
+    pages = os.path.join(work, "pages")
+    os.makedirs(os.path.join(pages, "late night"))
+    texts = {"p1.html": '"price":"5.5"', "p2.html": "", "late night/p 3%.html": "$7.25", "late night/é.html": "", "_hidden": "$1.5"}
+    for name, text in texts.items():
+        with open(os.path.join(pages, name), "w") as fh:
+            fh.write(text)
+    batch, stream = Store(spark, os.path.join(work, "batch")), Store(spark, os.path.join(work, "stream"))
+    for _ in range(2):
+        collect_captures(batch, uncollected(batch, read_page_files(spark, pages)))
+        stream_collect_pages(spark, pages, stream, os.path.join(work, "ckpt"))
+    for table in ("price_ticks", "capture_rejects"):
+        columns = ["capture_id", "timestamp", "price_usd"] if table == "price_ticks" else ["capture_id", "url", "fetched_at", "reason"]
+        rows = [sorted((s.read_ticks() if table == "price_ticks" else s.read_table(table)).select(*columns).collect()) for s in (batch, stream)]
+        assert rows[0] == rows[1] and len(rows[0]) == 2
+    assert sum(r.records_processed for r in batch.read_table("collection_logs").collect()) == 2
+    assert spark.read.parquet(batch.path("price_ticks")).count() == 2
+
+
+@pytest.mark.parametrize("files", [1, 9])
+def test_staged_batches_have_a_log_row_each(spark, files):
+    """Made-up staging batches, a file each."""
+    work = new_work_dir(spark, "staged-logs")
+    for batch, lines in enumerate((["2025-01-01 09:00:00,5,,,"], ["x", "2025-01-01 10:00:00,6,,,"], ["y"])):
+        rows = [(batch, i, line) for i, line in enumerate(lines)]
+        spark.createDataFrame(rows, "batch_id bigint, line_no int, line string").coalesce(1).write.mode("append").parquet(f"{work}/in")
+    store = Store(spark, f"{work}/store")
+    stream_load_staged_csv(spark, f"{work}/in", store, f"{work}/ckpt", files_per_batch=files)
+    logs = {(r.batch_id, r.status, r.records_processed) for r in store.read_table("collection_logs").collect()}
+    assert logs == {(0, "SUCCESS", 1), (1, "PARTIAL", 1), (2, "FAILED", 0)}
+
+
 def test_late_ticks_update_old_dates(spark):
     work = new_work_dir(spark, "late-stream")
     src, ckpt = os.path.join(work, "in"), os.path.join(work, "ckpt")

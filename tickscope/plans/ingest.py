@@ -73,8 +73,16 @@ def _write(store: Store, source: str, outcomes: DataFrame, order: list[str], tab
         "collection_logs": _log_rows(outcomes, store, logged, began)}, size)
 
 
+def uncollected(store: Store, captures: DataFrame, source: str = "captures") -> DataFrame:
+    """The captures that ``source`` has not brought yet.
+
+    A folder of saved pages that is collected every hour thus adds its new pages only, and storage grows with them.
+    """
+    return captures.join(store.loads(source).withColumnRenamed("load_id", "capture_id"), "capture_id", "left_anti")
+
+
 def collect_captures(store: Store, captures: DataFrame, load: tuple[str, int] | None = None,
-                     table: str = "price_ticks") -> DataFrame:
+                     table: str = "price_ticks", source: str = "captures") -> DataFrame:
     """Turn saved pages into ticks, append them, quarantine rejects and log each run.
 
     Each capture is a load of its own, so collecting it again, alone or with others,
@@ -83,7 +91,7 @@ def collect_captures(store: Store, captures: DataFrame, load: tuple[str, int] |
     ticks keyed by ``capture_id``.
     """
     began = time.time()
-    source, number = load or ("captures", None)
+    source, number = load or (source, None)
     load_id = F.col("capture_id") if number is None else F.lit(number)
     outcomes = capture_outcomes(captures).withColumn("load_id", load_id.cast("bigint")).persist(StorageLevel.MEMORY_AND_DISK)
     _write(store, source, outcomes, ["capture_id"], table, "capture_rejects",

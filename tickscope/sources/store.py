@@ -143,6 +143,14 @@ class Store:
         out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1], allowMissingColumns=True)
         return out.withColumn("month", F.trunc("date", "month"))
 
+    def loads(self, source: str) -> DataFrame:
+        """``load_id`` of every load that ``source`` has brought."""
+        runs = [r["run"] for r in self._live_runs() if r["source"] == source]
+        if not runs:
+            return self.spark.createDataFrame([], "load_id bigint")
+        return self.spark.read.schema("load_id bigint, run string").parquet(self.path(LOADS)).where(
+            F.col("run").isin(runs)).select("load_id").distinct()
+
     def max_id(self, name: str) -> Column:
         """Greatest id given so far (0 for an empty table); the table is only scanned before its first run."""
         known = [r["max_ids"][name] for r in self._all_runs() if r["max_ids"].get(name) is not None]

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickscope.plans.ingest import TICK_COLUMNS, collect_captures, load_staged_lines
+from tickscope.plans.ingest import TICK_COLUMNS, collect_captures, load_staged_lines, uncollected
 from tickscope.schemas import CAPTURES, STAGED_LINES
-from tickscope.sources.captures import PAGE_TIME_ZONE, page_text
+from tickscope.session import checkpoint_root
+from tickscope.sources.captures import PAGE_TIME_ZONE, page_captures, read_page_files
 from tickscope.sources.store import Store
 from tickscope.streaming.runner import file_stream, run_batches
 
@@ -31,32 +32,40 @@ BINARY_FILE = "path string, modificationTime timestamp, length bigint, content b
 
 def page_file_stream(spark: SparkSession, pages_dir: str, time_zone: str = PAGE_TIME_ZONE,
                      files_per_batch: int = 100) -> DataFrame:
-    """Saved page files landing in ``pages_dir`` as a stream of captures (one row per file).
+    """Saved page files landing in ``pages_dir`` as a stream of captures, as ``read_page_files`` gives them.
 
-    ``fetched_at`` is the file's modification time as wall-clock time in
-    ``time_zone``. File streams skip zero-length files, so an empty page is
-    only seen by the batch reader.
+    File streams skip zero-length files; ``stream_collect_pages`` adds those.
     """
     raw = (spark.readStream.format("binaryFile").schema(BINARY_FILE)
-           .option("maxFilesPerTrigger", files_per_batch)
+           .option("maxFilesPerTrigger", files_per_batch).option("recursiveFileLookup", "true")
            .load(pages_dir))
-    session_tz = spark.conf.get("spark.sql.session.timeZone")
-    fetched = F.convert_timezone(F.lit(session_tz), F.lit(time_zone),
-                                 F.col("modificationTime").cast("timestamp_ntz"))
-    return raw.select(
-        F.xxhash64("path", F.unix_millis("modificationTime")).alias("capture_id"),
-        F.col("path").alias("url"), fetched.alias("fetched_at"),
-        page_text(F.col("content")).alias("html"))
+    return page_captures(raw, F.col("modificationTime"), time_zone)
 
 
 def stream_collect_pages(spark: SparkSession, pages_dir: str, store: Store, checkpoint: str,
                          files_per_batch: int = 100, available_now: bool = True, name: str = "stream-pages"):
-    """The hourly collector as a stream over saved page files instead of the captures table."""
+    """The hourly collector as a stream over saved page files instead of the captures table.
+
+    Empty pages are collected as well, so every file is accounted for: each is a load of its own, taken with
+    the next micro-batch, and with ``available_now`` also at the end.
+    """
+    def collect_empty_pages() -> None:
+        source = f"{name}-empty"
+        fresh = uncollected(store, read_page_files(spark, pages_dir, only_empty=True), source).checkpoint()
+        if not fresh.isEmpty():
+            collect_captures(store, fresh, source=source)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         collect_captures(store, batch, load=(name, batch_id))
-
-    return run_batches(page_file_stream(spark, pages_dir, files_per_batch=files_per_batch), handle, checkpoint,
-                       available_now=available_now)
+        if not available_now:
+            collect_empty_pages()
+
+    checkpoint_root(spark)
+    query = run_batches(page_file_stream(spark, pages_dir, files_per_batch=files_per_batch), handle, checkpoint,
+                        available_now=available_now)
+    if available_now:
+        collect_empty_pages()
+    return query
 
 
 def collected_ticks(store: Store) -> DataFrame:
