@@ -2,18 +2,20 @@
 
 import datetime as dt
 import os
+import random
 from decimal import Decimal
 
 import pytest
 
+from tickscope.operators.bars import daily_summary, day_states, summaries_of
 from tickscope.plans.ingest import collect_captures, uncollected
-from tickscope.plans.summaries import stored_summaries
+from tickscope.plans.summaries import stored_summaries, summarize_dates
 from tickscope.session import new_work_dir
 from tickscope.sources.captures import read_page_files
 from tickscope.sources.store import Store
 from tickscope.streaming.ingest import collected_ticks, stream_collect_pages, stream_load_staged_csv
 from tickscope.streaming.latest import stream_check_alerts
-from tickscope.streaming.summaries import stream_daily_summary
+from tickscope.streaming.summaries import _renew_states, stream_daily_summary
 
 SCHEMA = ("id bigint, timestamp timestamp_ntz, price_usd decimal(20,8), change_24h decimal(10,4), "
           "market_cap bigint, volume_24h bigint, created_at timestamp")
@@ -94,6 +96,36 @@ def test_late_ticks_update_old_dates(spark):
     assert rows["2025-01-02"].opening_price == 20
 
 
+def test_states_give_the_daily_summary(spark):
+    """Random made-up ticks in parts, a part replayed, and ticks that another job adds."""
+    rng = random.Random(6)
+    store = Store(spark, new_work_dir(spark, "states"))
+
+    def part(seed):
+        return _ticks(spark, [(seed * 1000 + i, dt.datetime(2025, 1, rng.randint(30, 31)) + dt.timedelta(hours=rng.randint(0, 60)),
+                               str(rng.randint(0, 99999) / 100), rng.choice([None, 7])) for i in range(30)])
+
+    def add(source, load, ticks):
+        rows = ticks.selectExpr("*", f"{load}L AS load_id")
+        store.write_run(source, rows, {"price_ticks": rows}, 30)
+
+    parts = [part(n) for n in range(4)]
+    for batch_id, n in enumerate([0, 1, 1, 2]):
+        batch_id -= n == 1 and batch_id == 2
+        add("stream", batch_id, parts[n])
+        if n == 2:
+            add("other", 0, parts[3])
+        states = _renew_states(store, "states", day_states(parts[n]), batch_id, store.other_runs("stream"), "price_ticks", [])
+        touched = states.select("date").distinct()
+        expected = daily_summary(store.read_ticks()).join(touched, "date", "left_semi")
+        assert sorted(summaries_of(states).collect()) == sorted(expected.collect())
+    # without loads of other jobs, known dates are not read again
+    add("stream", 4, parts[0].limit(1))
+    unread = Store(spark, store.root)
+    unread.read_ticks = None
+    assert _renew_states(unread, "states", day_states(parts[0].limit(1)), 4, store.other_runs("stream"), "price_ticks", []).count() == 1
+
+
 def test_alert_stream_ignores_late_older_ticks(spark):
     work = new_work_dir(spark, "alert-stream")
     src, ckpt = os.path.join(work, "in"), os.path.join(work, "ckpt")
@@ -111,10 +143,6 @@ def test_alert_stream_ignores_late_older_ticks(spark):
 
 
 def test_scheduled_flow_on_a_fresh_store(spark):
-    from tickscope.plans.ingest import collect_captures
-    from tickscope.plans.summaries import summarize_dates
-    from tickscope.sources.captures import read_page_files
-
     work = new_work_dir(spark, "scheduled")
     pages = os.path.join(work, "pages")
     os.makedirs(pages)

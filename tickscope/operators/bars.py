@@ -71,6 +71,10 @@ def daily_summary(ticks: DataFrame, dates=None, by=(), order: Sequence[str] = (T
     src = ticks if dates is None else on_dates(ticks, dates)
     bars = (src.groupBy(*by, day_of().alias("date"))
             .agg(*_bar_aggs(order), F.sum(F.col("volume_24h").cast("decimal(20,0)")).alias("_vol")))
+    return _summary_rows(bars, by)
+
+
+def _summary_rows(bars: DataFrame, by: list[str]) -> DataFrame:
     bars = with_changes(with_mean_price(bars, "_mean"))
     return bars.select(
         *by, "date", "opening_price", "closing_price", "highest_price", "lowest_price",
@@ -80,6 +84,34 @@ def daily_summary(ticks: DataFrame, dates=None, by=(), order: Sequence[str] = (T
     )
 
 
+def day_states(ticks: DataFrame, by=()) -> DataFrame:
+    """What a series-day's ticks add to its summary: first and last tick, extremes, sums and count.
+
+    States of parts of a day merge into the state of the whole (``merge_states``), in any order.
+    """
+    tick = F.struct(TS, "id", PRICE)
+    return ticks.groupBy(*keys(by), day_of().alias("date")).agg(
+        F.min(tick).alias("first"), F.max(tick).alias("last"), F.min(PRICE).alias("low"), F.max(PRICE).alias("high"),
+        F.sum(PRICE).cast("decimal(38,8)").alias("total"), F.count(PRICE).alias("ticks"),
+        F.sum(F.col("volume_24h").cast("decimal(20,0)")).cast("decimal(38,0)").alias("volume"))
+
+
+def merge_states(states: DataFrame, by=()) -> DataFrame:
+    return states.groupBy(*keys(by), "date").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.min("low").alias("low"), F.max("high").alias("high"),
+        F.sum("total").cast("decimal(38,8)").alias("total"), F.sum("ticks").alias("ticks"),
+        F.sum("volume").cast("decimal(38,0)").alias("volume"))
+
+
+def summaries_of(states: DataFrame, by=()) -> DataFrame:
+    """The rows of ``daily_summary`` for the ticks that ``states`` stand for."""
+    by = keys(by)
+    return _summary_rows(states.select(
+        *by, "date", F.col(f"first.{PRICE}").alias("opening_price"), F.col(f"last.{PRICE}").alias("closing_price"),
+        F.col("high").alias("highest_price"), F.col("low").alias("lowest_price"), F.col("total").alias("_sum"),
+        F.col("ticks").alias("_n"), F.col("volume").alias("_vol")), by)
+
+
 def open_close(ticks: DataFrame, by=()) -> DataFrame:
     """First and last price of each series-day by ``(timestamp, id)``."""
     by = keys(by)

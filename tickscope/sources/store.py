@@ -24,6 +24,7 @@ from __future__ import annotations
 import os
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from hashlib import md5
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -151,6 +152,10 @@ class Store:
         return self.spark.read.schema("load_id bigint, run string").parquet(self.path(LOADS)).where(
             F.col("run").isin(runs)).select("load_id").distinct()
 
+    def other_runs(self, source: str) -> str:
+        """A digest of the live runs of all sources but ``source``: it changes when another job adds ticks."""
+        return md5(" ".join(sorted(r["run"] for r in self._live_runs() if r["source"] != source)).encode()).hexdigest()
+
     def max_id(self, name: str) -> Column:
         """Greatest id given so far (0 for an empty table); the table is only scanned before its first run."""
         known = [r["max_ids"][name] for r in self._all_runs() if r["max_ids"].get(name) is not None]
