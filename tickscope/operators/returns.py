@@ -42,14 +42,14 @@ def time_bucket(seconds: int, ts: str = TS) -> F.Column:
 def span_seconds(ticks: DataFrame, by=()) -> int:
     """The widest span of 3600, 60 or 1 seconds in which no series has more than ``SPAN_ROWS`` ticks.
 
-    Counted per minute and then per hour, so tasks send a number per series and minute.
+    Mostly no hour has that many ticks in all series together, which takes one number per hour to tell.
     """
-    by = keys(by)
-    minutes = ticks.groupBy(*by, time_bucket(60).alias("_minute")).agg(F.count("*").alias("_n"))
-    hours = minutes.groupBy(*by, F.floor(F.col("_minute") / 60).alias("_hour")).agg(
-        F.sum("_n").alias("_hourly"), F.max("_n").alias("_n"))
-    hourly, minutely = hours.agg(F.max("_hourly"), F.max("_n")).first()
-    return 3600 if (hourly or 0) <= SPAN_ROWS else 60 if minutely <= SPAN_ROWS else 1
+    for seconds in (3600, 60):
+        for series in ([], keys(by)):
+            spans = ticks.groupBy(*series, time_bucket(seconds).alias("_span")).agg(F.count("*").alias("_n"))
+            if (spans.agg(F.max("_n")).first()[0] or 0) <= SPAN_ROWS:
+                return seconds
+    return 1
 
 
 def with_previous_price(ticks: DataFrame, by=(), bucket_seconds: int | None = None) -> DataFrame:

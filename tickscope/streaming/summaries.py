@@ -36,28 +36,28 @@ def _renew_states(store: Store, table: str, batch_states: DataFrame, batch_id: i
     ``others`` names the loads of other jobs that the tick table holds; states made before these don't count.
     """
     keys = [*by, "date"]
-    fresh = batch_states.withColumn("month", F.trunc("date", "month")).checkpoint()
-    months = [r[0] for r in fresh.select("month").distinct().collect()]
-    newest = Window.partitionBy(*keys).orderBy(F.desc("load_id"))
-    stored = None
+    fresh = batch_states.persist(StorageLevel.MEMORY_AND_DISK)
+    dates = [r[0] for r in fresh.select("date").distinct().collect()]
+    unknown, stored, renewed = fresh.select(*keys), None, None
     if store.has(table):
-        earlier = store.read_table(table).where(F.col("month").isin(months) & (F.col("load_id") < batch_id) & (F.col("others") == others))
-        stored = earlier.withColumn("_n", F.row_number().over(newest)).where("_n = 1").drop("_n").checkpoint()
-    known = stored.select(*keys) if stored is not None else fresh.select(*keys).limit(0)
-    unknown = fresh.join(known, keys, "left_anti").select(*keys).checkpoint()
-    touched = fresh.join(known, keys, "left_semi").drop("month")
-    dates = [r[0] for r in unknown.select("date").distinct().collect()]
-    if stored is not None:
-        touched = touched.unionByName(stored.join(fresh.select(*keys), keys, "left_semi").drop("month", "load_id", "others"))
-    renewed = bars.merge_states(touched, by)
+        months = {d.replace(day=1) for d in dates}
+        newest = Window.partitionBy(*keys).orderBy(F.desc("load_id"))
+        stored = (store.read_table(table).where(F.col("month").isin(months) & (F.col("load_id") < batch_id) & (F.col("others") == others))
+                  .withColumn("_n", F.row_number().over(newest)).where("_n = 1").drop("_n"))
+        unknown = unknown.join(stored.select(*keys), keys, "left_anti")
+        dates = [r[0] for r in unknown.select("date").distinct().collect()]
+        touched = stored.join(fresh.select(*keys), keys, "left_semi").drop("month", "load_id", "others")
+        renewed = bars.merge_states(fresh.join(stored.select(*keys), keys, "left_semi").unionByName(touched), by)
     if dates:
-        whole = on_dates(store.read_ticks(tick_table), dates).join(unknown, keys, "left_semi")
-        renewed = renewed.unionByName(bars.day_states(whole, by))
-    renewed = renewed.select("*", F.lit(batch_id).cast("bigint").alias("load_id"), F.lit(others).alias("others"),
-                             F.trunc("date", "month").alias("month")).checkpoint()
-    rows = renewed if stored is None else renewed.unionByName(stored)
+        whole = bars.day_states(on_dates(store.read_ticks(tick_table), dates).join(unknown, keys, "left_semi"), by)
+        renewed = whole if renewed is None else renewed.unionByName(whole)
+    rows = renewed.select("*", F.lit(batch_id).cast("bigint").alias("load_id"), F.lit(others).alias("others"),
+                          F.trunc("date", "month").alias("month"))
+    # cut from the files that are about to be replaced
+    rows = (rows if stored is None else rows.unionByName(stored)).checkpoint()
     store.replace_partitions(table, rows.repartition("month"), ["month"])
-    return renewed
+    fresh.unpersist()
+    return rows.where(F.col("load_id") == batch_id)
 
 
 def stream_daily_summary(spark: SparkSession, source_dir: str, store: Store, checkpoint: str,
