@@ -10,7 +10,7 @@ from tickscope.plans.ingest import collect_captures, load_staged_lines
 from tickscope.plans.summaries import upsert_summaries
 from tickscope.session import new_work_dir
 from tickscope.sources.captures import read_captures
-from tickscope.sources.store import Store
+from tickscope.sources.store import RUNS, Store
 from tickscope.sources.tables import scan_table
 
 
@@ -25,8 +25,8 @@ def restore(store: Store, captures: DataFrame, staged_lines: DataFrame) -> DataF
     use stay as they are until then, and a restore that stops half-way is
     started again in another folder.
     """
-    if store.has("price_ticks"):
-        raise ValueError(f"{store.root} already holds ticks; restore into a new folder")
+    if store.has(RUNS):
+        raise ValueError(f"{store.root} already holds loads; restore into a new folder")
     collect_captures(store, captures)
     load_staged_lines(store, staged_lines)
     ticks = store.read_ticks()
