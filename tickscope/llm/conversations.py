@@ -31,7 +31,7 @@ gives an empty result.
 
 Only digests of the turns are sorted per conversation, some 60 bytes a turn; texts
 meet their repaired turns in a join that also spreads a very long conversation.
-Alignment takes time in proportion to turns times cost: milliseconds for hundreds of turns.
+Alignment takes time in proportion to turns times cost: a tenth of a second for 400 turns.
 """
 
 from __future__ import annotations
