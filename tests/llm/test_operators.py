@@ -60,16 +60,22 @@ def test_suffix_array_and_string_removal(spark, odd):
         assert suffixes.suffix_array(np.frombuffer(raw, np.uint8)).tolist() == sorted(range(len(raw)), key=lambda i: raw[i:])
     parts = ["".join(rng.choice("abcdefé ") for _ in range(70)) for _ in range(6)]
     docs = [(i, "".join(rng.choice(parts)[rng.randint(0, 9):] for _ in range(3))) for i in range(30)]
+    docs += [(i, "".join(rng.choice("xyz") for _ in range(30)) + "- " * 40 + parts[i % 6][:40]) for i in range(30, 60)]
     first = {}
     for i, text in docs:
         for at in range(len(raw := text.encode()) - 49):
             first.setdefault(raw[at:at + 50], i)
-    got = {r.doc_id: (r.n_removed, bytes(r.kept)) for r in
-           suffixes.drop_repeated_strings(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
-    for i, text in docs:
-        raw = text.encode()
-        cut = {b for at in range(len(raw) - 49) if first[raw[at:at + 50]] < i for b in range(at, at + 50)}
-        assert got[i] == (len(cut), bytes(b for at, b in enumerate(raw) if at not in cut))
+    frame = spark.createDataFrame(docs, "doc_id long, text string").repartition(5)
+    for split in (suffixes.SPLIT_SEGMENTS, 2):
+        got = {r.doc_id: r for r in suffixes.drop_repeated_strings(frame, split=split).collect()}
+        for i, text in docs:
+            raw = text.encode()
+            cut = {b for at in range(len(raw) - 49) if first[raw[at:at + 50]] < i for b in range(at, at + 50)}
+            kept = bytes(b for at, b in enumerate(raw) if at not in cut)
+            assert (got[i].n_bytes, got[i].n_removed, got[i].n_spans) == (len(raw), len(cut), sum(b - 1 not in cut for b in cut))
+            assert (bytes(got[i].kept), got[i].kept_sha256) == (kept, hashlib.sha256(kept).hexdigest())
+    names = spark.createDataFrame([("a", "word " * 30), ("b", "word " * 30)], "doc_id string, text string")
+    assert [r.n_removed for r in suffixes.drop_repeated_strings(names).collect()] == [0, 0]
     assert suffixes.drop_repeated_strings(odd).count() == len(ODD)
     assert suffixes.drop_repeated_strings(odd.limit(0)).count() == 0
 
