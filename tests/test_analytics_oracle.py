@@ -5,10 +5,10 @@ import os
 import pytest
 
 from tests.oracle import compare
-from tickscope.plans import alerts, analytics, audits, exports, ingest, summaries
+from tickscope.plans import alerts, analytics, audits, exports, ingest, market, repairs, summaries
 from tickscope.plans.sql import expected_sql
 
-MODULES = (alerts, analytics, audits, summaries, ingest, exports)
+MODULES = (alerts, analytics, audits, summaries, ingest, exports, market, repairs)
 ALIASES = {"read_captures": "read_captures_job", "validate_price": "validate_price_job",
            "write_ticks_csv": "write_ticks_csv_job"}
 ORDERED = {

@@ -24,18 +24,22 @@ def _hour(text: str) -> Column:
     return F.to_timestamp_ntz(F.concat(F.col(text), F.lit(":00:00")))
 
 
-def collection_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def find_gaps(ticks: DataFrame) -> DataFrame:
     """Outages of the collector: runs of clock hours without any tick, between the first tick and the last.
 
     The window orders hours, not ticks, so it is bounded by the calendar.
     """
-    hours = scan_table(spark, data_dir, "price_ticks").select(_hour_text().alias("h")).distinct().select(_hour("h").alias("gap_end"))
+    hours = ticks.select(_hour_text().alias("h")).distinct().select(_hour("h").alias("gap_end"))
     before = F.lag("gap_end").over(Window.orderBy("gap_end"))
     missed = 24 * F.date_diff("gap_end", "before") + F.hour("gap_end") - F.hour("before") - 1
     return (hours.withColumn("before", before).withColumn("missed_hours", missed.cast("bigint")).where("missed_hours > 0")
             .select((F.col("before") + F.expr("INTERVAL 1 HOUR")).alias("gap_start"), "gap_end", "missed_hours"))
 
 
+def collection_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return find_gaps(scan_table(spark, data_dir, "price_ticks"))
+
+
 def audit_daily_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dates whose stored summary is missing, differs from the ticks, or has no ticks."""
     expected = bars.daily_summary(scan_table(spark, data_dir, "price_ticks")).select(
@@ -56,13 +60,13 @@ def venue_check_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("id", "exchange_id", "alert_type", "target_price", "price_usd"))
 
 
-def venue_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_venues(ticks: DataFrame, venues: DataFrame) -> DataFrame:
     """Each venue's last price of every hour against the exact median of all venues.
 
     The median sorts one price per venue, so its list is bounded by the venue table.
     """
-    ticks = scan_table(spark, data_dir, "venue_ticks").withColumn("h", _hour_text())
-    venues = scan_table(spark, data_dir, "exchanges").select(F.col("id").alias("exchange_id"), "name")
+    ticks = ticks.withColumn("h", _hour_text())
+    venues = venues.select(F.col("id").alias("exchange_id"), "name")
     last = ticks.groupBy("h", "exchange_id").agg(last_value("price_usd").alias("price_usd")).join(venues, "exchange_id")
     prices, n = F.col("prices"), F.size("prices")
     middle = (prices[F.floor((n - 1) / 2).cast("int")] + prices[F.floor(n / 2).cast("int")]) * F.lit("0.5").cast("decimal(2,1)")
@@ -75,6 +79,10 @@ def venue_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select(_hour("h").alias("hour"), "exchange_id", "name", "price_usd", "market_price", "deviation_percent")
 
 
+def venue_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return compare_venues(scan_table(spark, data_dir, "venue_ticks"), scan_table(spark, data_dir, "exchanges"))
+
+
 AUDITED = ("price_ticks", "daily_summaries", "price_alerts", "exchanges", "venue_ticks")
 
 
