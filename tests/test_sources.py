@@ -41,7 +41,7 @@ def test_create_tables_is_idempotent_and_typed(spark):
     store = Store(spark, new_work_dir(spark, "declare"))
     made = store.create_tables()
     assert set(made) == {"price_ticks", "venue_ticks", "exchanges", "price_alerts", "daily_summaries",
-                         "collection_logs", "capture_rejects", "staged_rejects"}
+                         "collection_logs", "capture_rejects", "staged_rejects", "removed_ticks"}
     assert store.create_tables() == []
     assert store.read_ticks().count() == 0
     cols = store.read_ticks().columns

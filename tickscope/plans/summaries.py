@@ -75,6 +75,20 @@ def upsert_summaries(store: Store, incoming: DataFrame, keys: Sequence[str] = ("
     store.replace_partitions(table, rows.repartition(PART), [PART])
 
 
+def delete_summaries(store: Store, dates: Sequence[dt.date]) -> None:
+    """Take the rows of ``dates`` out of the stored summaries; only their months are written again."""
+    if not dates:
+        return
+    store.ensure_copied(TABLE, partition_by=[PART], transform=_with_month)
+    checkpoint_root(store.spark)
+    months = sorted({d.replace(day=1) for d in dates})
+    kept = (store.read_table(TABLE).where(F.col(PART).isin(months) & ~F.col("date").isin(list(dates)))
+            .coalesce(1).checkpoint())
+    for month in months:
+        # by folder, since a month left without rows is no partition of the rows to write
+        kept.where(F.col(PART) == month).drop(PART).write.mode("overwrite").parquet(store.path(f"{TABLE}/{PART}={month}"))
+
+
 def _with_month(df: DataFrame) -> DataFrame:
     return df.withColumn(PART, F.trunc("date", "month"))
 

@@ -116,6 +116,14 @@ STAGED_REJECTS = T.StructType([
     _f("reason", T.StringType()),
 ])
 
+REMOVED_TICKS = T.StructType([
+    *[T.StructField(f.name, f.dataType) for f in PRICE_TICKS.fields],
+    _f("batch_id", T.LongType()),
+    _f("capture_id", T.LongType()),
+    _f("line_no", T.IntegerType()),
+    _f("reason", T.StringType()),
+])
+
 # The five positional fields of one staging CSV line.
 TICK_CSV = T.StructType([
     _f("timestamp", T.TimestampNTZType()),
@@ -136,6 +144,7 @@ TABLES: dict[str, T.StructType] = {
     "collection_logs": COLLECTION_LOGS,
     "capture_rejects": CAPTURE_REJECTS,
     "staged_rejects": STAGED_REJECTS,
+    "removed_ticks": REMOVED_TICKS,
 }
 
 # The daily measures a summary row carries, in table order.

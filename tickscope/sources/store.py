@@ -11,6 +11,8 @@ snapshot folder holding the tables as they were before any job ran:
   not any of its new rows were accepted: the run that held it is retired, and
   what else it held moves to the new run. Other runs are neither read nor
   rewritten.
+* Ticks are removed by writing the runs that hold them again without them; a
+  snapshot's ticks become a run of the store then.
 * Daily summaries are copied from the snapshot on their first write and then
   rewritten one touched partition at a time.
 * Tables that are replaced whole (venues, alerts) are written as a new version
@@ -35,7 +37,7 @@ from tickscope.schemas import TABLES
 from tickscope.sources.tables import scan_table, table_path
 
 TICK_TABLES = ("price_ticks", "venue_ticks")
-LOADED_TABLES = (*TICK_TABLES, "collection_logs", "capture_rejects", "staged_rejects")
+LOADED_TABLES = (*TICK_TABLES, "collection_logs", "capture_rejects", "staged_rejects", "removed_ticks")
 LINEAGE_COLUMNS = {"batch_id": "bigint", "capture_id": "bigint", "line_no": "int"}
 SMALL_RUN = 1_000_000
 RUNS, LOADS = "store_runs", "store_loads"
@@ -97,6 +99,16 @@ class Store:
             return False
         return _fs_exists(self.spark, table_path(self.snapshot, name, self.spark))
 
+    def _snapshot_ticks(self, name: str) -> DataFrame | None:
+        """The snapshot's ticks, unless a run of the store took their place."""
+        if not self._snapshot_has(name) or any(r["source"] == f"snapshot_{name}" for r in self._all_runs()):
+            return None
+        base = scan_table(self.spark, self.snapshot, name)
+        for c, t in LINEAGE_COLUMNS.items():
+            if c not in base.columns:
+                base = base.withColumn(c, F.lit(None).cast(t))
+        return base if "date" in base.columns else base.withColumn("date", F.to_date("timestamp"))
+
     def create_tables(self, names=None) -> list[str]:
         """Declare empty tables with their schemas, leaving existing ones alone (idempotent).
 
@@ -130,13 +142,7 @@ class Store:
 
     def read_ticks(self, name: str = "price_ticks") -> DataFrame:
         """The tick table: snapshot rows (``batch_id`` NULL) plus those of every live run."""
-        parts = []
-        if self._snapshot_has(name):
-            base = scan_table(self.spark, self.snapshot, name)
-            for c, t in LINEAGE_COLUMNS.items():
-                if c not in base.columns:
-                    base = base.withColumn(c, F.lit(None).cast(t))
-            parts.append(base if "date" in base.columns else base.withColumn("date", F.to_date("timestamp")))
+        parts = [base] if (base := self._snapshot_ticks(name)) is not None else []
         if self.has(name):
             parts.append(self._loaded(name, [r["run"] for r in self._live_runs()]).drop("load_id", "run"))
         if not parts:
@@ -193,27 +199,68 @@ class Store:
             if name == LOADS:
                 all_loads.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(index)
                 return
-            schema, rows = loaded_schema(name), outputs[name]
-            if "date" in schema.names and "date" not in rows.columns:
-                rows = rows.withColumn("date", F.to_date("timestamp"))
-            rows = rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-                                 for f in schema.fields if f.name != "run"])
+            rows = outputs[name]
             if replaced and self.has(name):
-                rows = rows.unionByName(self._loaded(name, replaced).drop("run").join(loads, "load_id", "left_anti"))
-            by_date = "date" in schema.names
-            if by_date and size < SMALL_RUN:
-                rows = rows.repartition(int(self.spark.conf.get("spark.sql.shuffle.partitions")), "date")
-            else:
-                rows = rows.hint("rebalance", *(["date"] if by_date else []))
-            rows = rows.withColumn("run", F.lit(run))
-            rows.write.mode("append").partitionBy(*(["date"] if by_date else []), "run").parquet(self.path(name))
-            if "id" in schema.names:
+                rows = self._as_loaded(name, rows).unionByName(
+                    self._loaded(name, replaced).drop("run").join(loads, "load_id", "left_anti"))
+            self._append(name, rows, run, size)
+            if "id" in TABLES[name].names:
                 max_ids[name] = self._loaded(name, [run]).agg(F.max("id")).first()[0]
 
         with ThreadPoolExecutor(len(outputs) + 1) as pool:
             list(pool.map(inheritable_thread_target(write), [*outputs, LOADS]))
-        line = self.spark.createDataFrame([(run, source, replaced, max_ids)], RUNS_SCHEMA)
-        line.coalesce(1).write.mode("append").parquet(self.path(RUNS))
+        self._commit([(run, source, replaced, max_ids)])
+
+    def _as_loaded(self, name: str, rows: DataFrame) -> DataFrame:
+        """``rows`` with the columns of the loaded table, but for its ``run``; those they lack are NULL."""
+        if name in TICK_TABLES and "date" not in rows.columns:
+            rows = rows.withColumn("date", F.to_date("timestamp"))
+        return rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                             for f in loaded_schema(name).fields if f.name != "run"])
+
+    def _append(self, name: str, rows: DataFrame, run: str, size: int) -> None:
+        """Write ``rows`` as partitions of ``run``, which nobody reads before it is committed."""
+        rows, by = self._as_loaded(name, rows), ["date"] if name in TICK_TABLES else []
+        if by and size < SMALL_RUN:
+            rows = rows.repartition(int(self.spark.conf.get("spark.sql.shuffle.partitions")), *by)
+        else:
+            rows = rows.hint("rebalance", *by)
+        rows.withColumn("run", F.lit(run)).write.mode("append").partitionBy(*by, "run").parquet(self.path(name))
+
+    def _commit(self, runs: list[tuple]) -> None:
+        """Add lines to the list of runs, all in one file, so that they count at the same moment."""
+        self.spark.createDataFrame(runs, RUNS_SCHEMA).coalesce(1).write.mode("append").parquet(self.path(RUNS))
+
+    def remove_ticks(self, removed: DataFrame, name: str = "price_ticks") -> None:
+        """Take the ticks ``removed`` (ticks as read, with a ``reason``) out of the table and keep them in ``removed_ticks``.
+
+        Only runs that hold such a tick are written again; their loads, logs and rejects move along, so a load
+        that arrives again still replaces its rows.
+        """
+        ids, size = removed.select("id"), removed.count()
+        last = self.spark.range(1).select(self.max_id(name)).first()[0]
+        live = {r["run"]: r["source"] for r in self._live_runs()}
+        without = lambda rows: rows.join(ids, "id", "left_anti")
+        lines = [(f"removal-{uuid.uuid4().hex}", "removal", [], {name: last})]
+        self._append("removed_ticks", removed, lines[0][0], size)
+        if self.has(name):
+            held = self._loaded(name, list(live)).join(ids, "id", "left_semi").select("run").distinct().collect()
+            for source in sorted({live[r["run"]] for r in held}):
+                old, run = [r["run"] for r in held if live[r["run"]] == source], f"{source}-{uuid.uuid4().hex}"
+                for table in filter(self.has, LOADED_TABLES):
+                    rows = self._loaded(table, old).drop("run")
+                    self._append(table, without(rows) if table == name else rows, run, SMALL_RUN)
+                if self.has(LOADS):
+                    loads = self.spark.read.schema("load_id bigint, run string").parquet(self.path(LOADS))
+                    (loads.where(F.col("run").isin(old)).withColumn("run", F.lit(run))
+                     .write.mode("append").partitionBy("run").parquet(self.path(LOADS)))
+                lines.append((run, source, old, {}))
+        base = self._snapshot_ticks(name)
+        if base is not None and not base.join(ids, "id", "left_semi").isEmpty():
+            run = f"snapshot_{name}-{uuid.uuid4().hex}"
+            self._append(name, without(base), run, SMALL_RUN)
+            lines.append((run, f"snapshot_{name}", [], {}))
+        self._commit(lines)
 
     # -- keyed tables ---------------------------------------------------------
 
