@@ -250,6 +250,40 @@ def test_shards_are_exact_and_uniform(spark, odd):
     assert sharding.shuffle_into_shards(rows.limit(0), ["doc_id"]).count() == 0
 
 
+def test_sharding_keeps_odd_rows_and_replaces_its_own_columns(spark, odd, monkeypatch):
+    monkeypatch.setattr(sharding, "BLOCK_ROWS", 2)
+    monkeypatch.setattr(sharding, "MAX_BLOCKS", 3)
+    got = sharding.shuffle_into_shards(odd, ["doc_id", "text"], 4).collect()
+    assert Counter((r.doc_id, r.text, r.key) for r in got) == Counter((i, t, "y") for i, t in ODD)
+    assert sorted((r.shard, r.slot) for r in got) == [(0, 0), (0, 1), (0, 2)] + [(s, i) for s in (1, 2, 3) for i in (0, 1)]
+
+
+def test_alignment_score_equals_a_plain_table():
+    rng = random.Random(11)
+    for _ in range(200):
+        a, b = ([rng.randrange(4) for _ in range(rng.randint(1, 9))] for _ in range(2))
+        table = [[0.0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a, 1):
+            for j, y in enumerate(b, 1):
+                table[i][j] = max(0, table[i - 1][j - 1] + (1 if x == y else -0.5), table[i - 1][j] - 0.5, table[i][j - 1] - 0.5)
+        assert contamination.alignment_score(np.array(a), np.array(b)) == max(map(max, table))
+
+
+def test_copies_with_every_third_word_edited_are_found(spark):
+    """The items are made-up words; their ids are texts."""
+    rng = random.Random(12)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(6))
+    items = [(f"item {i}", [word() for _ in range(31)]) for i in range(30)]
+    changed = lambda words: [word() if i % 3 == 2 else w for i, w in enumerate(words)]
+    added = lambda words: [w for i, old in enumerate(words) for w in ([word(), old] if i % 3 == 2 else [old])]
+    dropped = lambda words: [w for i, w in enumerate(words) if i % 4 != 3]
+    docs = [(10 * i + k, " ".join([word() for _ in range(40)] + edit(words) + [word()]))
+            for i, (_, words) in enumerate(items) for k, edit in enumerate((changed, added, dropped))]
+    found = contamination.contaminated(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(
+        [(i, " ".join(words)) for i, words in items], "item_id string, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(d, f"item {d // 10}") for d, _ in docs}
+
+
 def test_edited_benchmark_passages_are_found(spark, odd):
     rng = random.Random(6)
     word = lambda: "".join(rng.choice("abcdefghij") for _ in range(5))

@@ -1,9 +1,10 @@
 """Benchmark passages in training documents, edited copies included.
 
-Short word sequences of the benchmark items that are rare in the corpus are the
-seeds. Where a document holds a seed, the passage around it is aligned with the
-item by Smith-Waterman local alignment, so changed, missing and added words only
-lower the score. The score is the alignment's share of a perfect one; from
+Three words of a benchmark item that are rare in the corpus are a seed. They stand
+side by side or with one word left out before the last (``SHAPES``), in the item as in
+the document, so a copy keeps seeds even if every third word was changed, added or
+dropped. Where a document holds a seed, the passage around it is aligned with the
+item by Smith-Waterman local alignment, so edits only lower the score. The score is the alignment's share of a perfect one; from
 ``MIN_SCORE`` on, the document counts as contaminated.
 
 Rarity is measured on the corpus itself: a sequence is no seed if more
@@ -12,7 +13,7 @@ item that leaked into many documents keeps its seeds and everyday phrases are
 left out.
 
 Case and ASCII punctuation do not matter. NULL and empty texts match nothing,
-nor do items of fewer than ``SEED_WORDS`` words. Items are held in memory in
+nor do items of fewer than three words. Items are held in memory in
 blocks of at most ``BLOCK_ITEMS``; larger benchmarks take several passes.
 """
 
@@ -26,10 +27,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from tickscope.llm._tables import map_batches, per_text, read
 
-SEED_WORDS = 3
+SHAPES = ((0, 1, 2), (0, 1, 3))
 MIN_SCORE = 0.5
 COMMON_DOCUMENTS = 10
 BLOCK_ITEMS = 5000
@@ -41,8 +43,13 @@ def _words(text: str | None) -> list[bytes]:
     return (text or "").lower().encode().translate(_TO_SPACE).split()
 
 
-def _sequences(words: list[bytes]) -> Iterator[tuple[bytes, ...]]:
-    return zip(*(words[i:] for i in range(SEED_WORDS)))
+def _sequences(words: list[bytes], shape: tuple[int, ...]) -> Iterator[tuple[bytes, ...]]:
+    return zip(*(words[i:] for i in shape))
+
+
+def _placed(words: list[bytes]) -> list[tuple[int, tuple[bytes, ...]]]:
+    """Every possible seed with the place of its first word."""
+    return [placed for shape in SHAPES for placed in enumerate(_sequences(words, shape))]
 
 
 def alignment_score(item: np.ndarray, passage: np.ndarray) -> float:
@@ -61,22 +68,24 @@ class PassageFinder:
     """Finds the items of one benchmark block in a text."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.items = [(item_id, words) for item_id, text in items if len(words := _words(text)) >= SEED_WORDS]
+        self.items = [(item_id, words) for item_id, text in items if len(words := _words(text)) >= 3]
         self.seeds: dict[tuple[bytes, ...], list[tuple[int, int]]] = defaultdict(list)
         for k, (_, words) in enumerate(self.items):
-            for offset, seed in enumerate(_sequences(words)):
+            for offset, seed in _placed(words):
                 self.seeds[seed].append((k, offset))
 
     def held_by(self, text: str | None) -> set[tuple[bytes, ...]]:
-        return self.seeds.keys() & set(_sequences(_words(text)))
+        words = _words(text)
+        return {seed for shape in SHAPES for seed in _sequences(words, shape) if seed in self.seeds}
 
     def keep_rare(self, documents_with: dict[tuple[bytes, ...], int]) -> None:
         """Drop each item's sequences that are common in the corpus."""
         seeds = defaultdict(list)
         for k, (_, words) in enumerate(self.items):
-            counts = [documents_with.get(s, 0) for s in _sequences(words)]
+            placed = _placed(words)
+            counts = [documents_with.get(seed, 0) for _, seed in placed]
             limit = max(COMMON_DOCUMENTS, float(np.quantile(counts, 0.75)))
-            for offset, (seed, n) in enumerate(zip(_sequences(words), counts)):
+            for (offset, seed), n in zip(placed, counts):
                 if n <= limit:
                     seeds[seed].append((k, offset))
         self.seeds = seeds
@@ -84,13 +93,12 @@ class PassageFinder:
     def find(self, text: str | None, min_score: float = MIN_SCORE) -> list[tuple[int, float]]:
         """Ids of the items in ``text`` with their alignment scores, best passage each."""
         words = _words(text)
-        if self.seeds.keys().isdisjoint(_sequences(words)):
-            return []
         starts = defaultdict(set)
-        for at, seed in enumerate(_sequences(words)):
-            if seed in self.seeds:
-                for k, offset in self.seeds[seed]:
-                    starts[k].add(at - offset)
+        for shape in SHAPES:
+            for at, seed in enumerate(_sequences(words, shape)):
+                if seed in self.seeds:
+                    for k, offset in self.seeds[seed]:
+                        starts[k].add(at - offset)
         found = []
         for k, places in sorted(starts.items()):
             item_id, item = self.items[k]
@@ -140,12 +148,13 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, min_score: float =
     """``doc_id``, ``item_id`` and ``score`` of every benchmark item found in a document."""
     kinds = documents.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()
     schema = f"doc_id {kinds[0]}, item_id {kinds[1]}, score double"
+    item_kind = to_arrow_type(benchmark.schema["item_id"].dataType)
 
     def matches(finder: PassageFinder) -> DataFrame:
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
             found = [(i, *hit) for i, text in enumerate(batch.column(1).to_pylist()) for hit in finder.find(text, min_score)]
             rows, items, scores = zip(*found) if found else ((), (), ())
-            return pa.record_batch([batch.column(0).take(pa.array(rows, pa.int64())), pa.array(items, pa.int64()),
+            return pa.record_batch([batch.column(0).take(pa.array(rows, pa.int64())), pa.array(items, item_kind),
                                     pa.array(scores, pa.float64())], ["doc_id", "item_id", "score"])
 
         return map_batches(documents.select("doc_id", "text"), step, schema)

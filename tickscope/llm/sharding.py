@@ -7,9 +7,10 @@ and permuted again within their shard. Every arrangement is equally likely, and
 shard sizes differ by one row at most.
 
 Blocks and permutations come from hashes of the row's id and content, so a task
-that runs again deals the same. Only the matrix passes through the driver: its
-size is blocks times shards, whatever the number of rows. Rows with a NULL id or
-text take part like any other; equal rows are interchangeable.
+that runs again deals the same. Only the matrix passes through the driver. It has
+one line per block, ``MAX_BLOCKS`` at most: beyond that, blocks grow with the rows
+and are sorted in their tasks. Rows with a NULL id or text take part like any other;
+equal rows are interchangeable. Input columns named ``shard`` or ``slot`` are replaced.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from tickscope.session import checkpoint_root
 
 N_SHARDS = 40
 BLOCK_ROWS = 20_000
+MAX_BLOCKS = 5_000
 SEED = 42
 
 
@@ -66,9 +68,9 @@ def shuffle_into_shards(rows: DataFrame, key: list[str], n_shards: int = N_SHARD
     """
     spark = rows.sparkSession
     checkpoint_root(spark)
-    n_blocks = max(1, -(-rows.count() // BLOCK_ROWS))
+    n_blocks = min(MAX_BLOCKS, max(1, -(-rows.count() // BLOCK_ROWS)))
     draw = lambda purpose: F.xxhash64(F.lit(seed), F.lit(purpose), *key)
-    placed = rows.select(F.struct("*").alias("row"), F.pmod(draw("block"), F.lit(n_blocks)).alias("block"),
+    placed = rows.select(F.struct(*[F.col(f"`{c}`") for c in rows.columns if c not in ("shard", "slot")]).alias("row"), F.pmod(draw("block"), F.lit(n_blocks)).alias("block"),
                          draw("deal").alias("deal"), draw("slot").alias("order"))
     sizes = {r["block"]: r["count"] for r in placed.groupBy("block").count().collect()}
     blocks = sorted(sizes)
