@@ -107,16 +107,22 @@ def windowed_returns(ticks: DataFrame, as_of, lookback="30d", by=(), bucket_seco
 
 def daily_avg_return(ticks: DataFrame, as_of, lookback="30d", by=()) -> DataFrame:
     """Mean return per series-day; a return belongs to its later tick's day."""
+    return daily_means(windowed_returns(ticks, as_of, lookback, by), by)
+
+
+def daily_means(returns: DataFrame, by=()) -> DataFrame:
     by = keys(by)
-    r = windowed_returns(ticks, as_of, lookback, by)
-    return (_mean_returns(r.groupBy(*by, day_of().alias("date")))
+    return (_mean_returns(returns.groupBy(*by, day_of().alias("date")))
             .select(*by, "date", "avg_change").orderBy(*by, "date"))
 
 
 def return_heatmap(ticks: DataFrame, as_of, lookback="30d", by=()) -> DataFrame:
     """Mean return per weekday (1 = Sunday) and hour of the later tick; empty cells absent."""
+    return weekday_hour_means(windowed_returns(ticks, as_of, lookback, by), by)
+
+
+def weekday_hour_means(returns: DataFrame, by=()) -> DataFrame:
     by = keys(by)
-    r = windowed_returns(ticks, as_of, lookback, by)
-    return (_mean_returns(r.groupBy(*by, F.dayofweek(TS).alias("day_of_week"), F.hour(TS).alias("hour")))
+    return (_mean_returns(returns.groupBy(*by, F.dayofweek(TS).alias("day_of_week"), F.hour(TS).alias("hour")))
             .select(*by, F.col("day_of_week").cast("int"), F.col("hour").cast("int"), "avg_change")
             .orderBy(*by, "day_of_week", "hour"))

@@ -47,18 +47,19 @@ TICK_LEVEL = {"price_series_3d", "price_series_7d", "price_time_scatter"}
 
 def chart_datasets(t: DataFrame, as_of) -> dict[str, tuple[DataFrame, list[str], list[str] | None]]:
     """The ten chart datasets: ``name -> (rows, sort order, exported columns)``."""
+    changes = returns.windowed_returns(t, as_of, "30d")
     return {
         "price_series_3d": (series.price_series(t, as_of, "3d"), ["time", "id"], ["time", "price_usd"]),
         "price_series_7d": (series.price_series(t, as_of, "7d"), ["time", "id"], ["time", "price_usd"]),
         "daily_candles_30d": (bars.daily_candles(t, as_of, "30d"), ["date"], None),
-        "daily_avg_return_30d": (returns.daily_avg_return(t, as_of, "30d"), ["date"], None),
+        "daily_avg_return_30d": (returns.daily_means(changes), ["date"], None),
         "price_time_scatter": (series.price_time_scatter(t, as_of, "7d"), ["time_indicator", "id"],
                                ["price_usd", "time_indicator"]),
         "daily_range_12w": (bars.daily_range(t, as_of, "12w"), ["date"], None),
         "daily_market_cap_7d": (bars.daily_market_cap(t, as_of, "7d"), ["date"], None),
         "daily_volatility_30d": (bars.daily_volatility(t, as_of, "30d"), ["date"], None),
         "hourly_profile_7d": (bars.hourly_profile(t, as_of, "7d"), ["hour"], None),
-        "return_heatmap_30d": (returns.return_heatmap(t, as_of, "30d"), ["day_of_week", "hour"], None),
+        "return_heatmap_30d": (returns.weekday_hour_means(changes), ["day_of_week", "hour"], None),
     }
 
 

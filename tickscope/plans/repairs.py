@@ -77,6 +77,7 @@ def clean_ticks(store: Store, venue_ticks: DataFrame, venues: DataFrame, max_per
 
     Removed ticks are kept in ``removed_ticks`` with the reason. A date left without ticks loses its summary.
     Returns one row per such date: what it lost, and the summary of what remains. A second run finds nothing.
+    Should a run stop between the two steps, the audit of the daily summaries lists the dates left stale.
     """
     checkpoint_root(store.spark)
     bad = find_bad_ticks(store.read_ticks(), hourly_market(venue_ticks, venues), max_percent).checkpoint()
